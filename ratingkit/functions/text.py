@@ -107,7 +107,8 @@ def clean_text(c) -> Column:
 
 def word_count(c) -> Column:
     """Number of maximal runs of non-white-space characters; 0 for null."""
-    return F.coalesce(F.regexp_count(_col(c), F.lit(r"(?U)\S+")), F.lit(0)).cast("long")
+    pattern = "[^" + PY_SPACE_CLASS[1:] + "+"
+    return F.coalesce(F.regexp_count(_col(c), F.lit(pattern)), F.lit(0)).cast("long")
 
 
 def char_count(c) -> Column:
