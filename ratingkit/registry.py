@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .plans import cleaning, profiling
+from .plans import cleaning, ensemble, modeling, profiling, scoring
 
 JOBS = {
     # readers and books
@@ -51,4 +51,26 @@ JOBS = {
     "top_k_per_user": profiling.top_k_per_user,
     "ecdf": profiling.ecdf,
     "cumulative_coverage": profiling.cumulative_coverage,
+    # model inputs
+    "context_join": modeling.context_join,
+    "build_vocab": modeling.build_vocab,
+    "label_encode": modeling.label_encode,
+    "field_offsets": modeling.field_offsets,
+    "sparse_user_vectors": modeling.sparse_user_vectors,
+    "holdout_split": modeling.holdout_split,
+    "kfold_assign": modeling.kfold_assign,
+    "sample_users": modeling.sample_users,
+    # predictions and blending
+    "regression_metrics": ensemble.regression_metrics,
+    "masked_rmse": ensemble.masked_rmse,
+    "fold_average_submission": ensemble.fold_average_submission,
+    "weighted_blend_submission": ensemble.weighted_blend_submission,
+    "align_oof": ensemble.align_oof,
+    "prediction_corr": ensemble.prediction_corr,
+    "blend_weights": ensemble.blend_weights,
+    "blend_search": ensemble.blend_search,
+    "smart_round": ensemble.smart_round,
+    # scoring with stored weights
+    "score_gmf": scoring.score_gmf,
+    "score_fm": scoring.score_fm,
 }
