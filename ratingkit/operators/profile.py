@@ -16,6 +16,7 @@ from ..functions import numeric as N
 from ..functions import text as X
 from .aggregates import describe_aggs, global_rank, mode_table
 
+
 def _n(c=None):
     return F.count(F.lit(1) if c is None else F.col(c))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .plans import cleaning, ensemble, modeling, profiling, scoring
+from .plans import cleaning, ensemble, modeling, profiling, scoring, text, training
 
 JOBS = {
     # readers and books
@@ -73,4 +73,24 @@ JOBS = {
     # scoring with stored weights
     "score_gmf": scoring.score_gmf,
     "score_fm": scoring.score_fm,
+    # text features
+    "book_prompt": text.book_prompt,
+    "user_prompt": text.user_prompt,
+    "embed_text": text.embed_text,
+    "vector_store": text.vector_store,
+    "text_clusters": text.text_clusters,
+    "impute_category": text.impute_category,
+    "processed_books": text.processed_books,
+    # models
+    "context_feature_table": training.context_feature_table,
+    "fit_mf": training.fit_mf,
+    "fit_fm": training.fit_fm,
+    "fit_gbt_categorical": training.fit_gbt_categorical,
+    "fit_gbt_ordinal": training.fit_gbt_ordinal,
+    "train_predict_submission": training.train_predict_submission,
+    "kfold_oof_run": training.kfold_oof_run,
+    "score_saved_model": training.score_saved_model,
+    "feature_importance": training.feature_importance,
+    "validation_curve": training.validation_curve,
+    "tune_search": training.tune_search,
 }
