@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .plans import cleaning, ensemble, modeling, profiling, scoring, text, training
+from .plans import cleaning, ensemble, ingest, modeling, profiling, scoring, text, training
 
 JOBS = {
     # readers and books
@@ -93,4 +93,11 @@ JOBS = {
     "feature_importance": training.feature_importance,
     "validation_curve": training.validation_curve,
     "tune_search": training.tune_search,
+    # ingestion
+    "ingest_ratings_feed": ingest.ingest_ratings_feed,
+    "ingest_catalog": ingest.ingest_catalog,
+    "ingest_readers": ingest.ingest_readers,
+    "rating_upsert_merge": ingest.rating_upsert_merge,
+    "cover_image_ingest": ingest.cover_image_ingest,
+    "cover_image_tensors": ingest.cover_image_tensors,
 }
