@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from .plans import cleaning, ensemble, ingest, modeling, profiling, scoring, text, training
+from .plans import (cleaning, ensemble, ingest, modeling, networks, profiling, scoring, text,
+                    training)
 
 JOBS = {
     # readers and books
@@ -100,4 +101,9 @@ JOBS = {
     "rating_upsert_merge": ingest.rating_upsert_merge,
     "cover_image_ingest": ingest.cover_image_ingest,
     "cover_image_tensors": ingest.cover_image_tensors,
+    # neural network scoring
+    "score_ncf": networks.score_ncf,
+    "score_deepfm": networks.score_deepfm,
+    "score_vae": networks.score_vae,
+    "vae_loss": networks.vae_loss,
 }
