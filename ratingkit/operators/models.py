@@ -224,9 +224,16 @@ class TargetEncoding:
             F.sum("y").alias("s"), F.count(F.lit(1)).alias("n")).checkpoint()
         self.totals = per_fold.groupBy("field", "value").agg(
             F.sum("s").alias("s_all"), F.sum("n").alias("n_all")).checkpoint()
-        stats = per_fold.join(self.totals, ["field", "value"])
+        # The prior of each fold also comes from the other folds only (k rows).
+        fold_sums = labelled.groupBy("_fold").agg(F.sum("y").alias("_fs"),
+                                                  F.count(F.lit(1)).alias("_fn"))
+        total = labelled.agg(F.struct(F.sum("y").alias("s"), F.count(F.lit(1)).alias("n"))).scalar()
+        fold_prior = fold_sums.select(
+            "_fold", ((total["s"] - F.col("_fs")) / (total["n"] - F.col("_fn"))).alias("_prior"))
+        stats = (per_fold.join(self.totals, ["field", "value"])
+                 .join(F.broadcast(fold_prior), "_fold"))
         enc = stats.select("field", "value", "_fold",
-                           ((F.col("s_all") - F.col("s") + self.m * self.prior)
+                           ((F.col("s_all") - F.col("s") + self.m * F.col("_prior"))
                             / (F.col("n_all") - F.col("n") + self.m)).alias("enc"))
         encoded = (long.join(enc, ["field", "value", "_fold"], "left")
                    .groupBy("row_id").pivot("field", self.fields).agg(F.first("enc")))
