@@ -52,18 +52,21 @@ def _num(field: str):
     return F.col(field).cast("long") if field in NUMERIC_FIELDS else F.lit(None).cast("long")
 
 
-def build_vocab(rows: DataFrame, fields: list[str] = FIELDS) -> DataFrame:
-    """Dense 0-based codes per field over the sorted distinct values.
-
-    Text fields sort labels ('unknown' included) by code point; numeric
-    fields sort by number with 'unknown' last.  The sort is one distributed
-    range-partitioned rank over all fields, not one task per field.
-    """
+def _stacked(rows: DataFrame, fields: list[str]) -> DataFrame:
     dtypes = dict(rows.dtypes)
-    stacked = rows.select(F.explode(F.array(*[
+    return rows.select(F.explode(F.array(*[
         F.struct(F.lit(f).alias("field"), _label(f, dtypes[f]).alias("label"),
                  _num(f).alias("num"))
-        for f in fields])).alias("s")).select("s.*").distinct()
+        for f in fields])).alias("s")).select("s.*")
+
+
+def vocab_from_parts(parts: list[tuple[DataFrame, list[str]]]) -> DataFrame:
+    """Vocabulary over several (table, fields) parts, ranked in one distributed pass."""
+    stacked = None
+    for df, fields in parts:
+        one = _stacked(df, fields)
+        stacked = one if stacked is None else stacked.unionByName(one)
+    stacked = stacked.distinct()
     ranked = global_rank(stacked, [F.asc("field"), F.asc_nulls_last("num"), F.asc("label")])
     starts = ranked.groupBy("field").agg(F.min("rank").alias("_start"))
     # One row per field: a fixed, tiny broadcast.
@@ -71,18 +74,89 @@ def build_vocab(rows: DataFrame, fields: list[str] = FIELDS) -> DataFrame:
             .select("field", "label", (F.col("rank") - F.col("_start")).alias("idx")))
 
 
+def build_vocab(rows: DataFrame, fields: list[str] = FIELDS) -> DataFrame:
+    """Dense 0-based codes per field over the sorted distinct values.
+
+    Text fields sort labels ('unknown' included) by code point; numeric
+    fields sort by number with 'unknown' last.  The sort is one distributed
+    range-partitioned rank over all fields, not one task per field.
+    """
+    return vocab_from_parts([(rows, fields)])
+
+
+# Vocabularies with at most this many labels are broadcast to the joins that use them.
+BROADCAST_LABELS = 1_000_000
+
+
+def field_sizes(vocab: DataFrame) -> dict[str, int]:
+    """Labels per field (one row per field reaches the driver)."""
+    return {r[0]: r[1] for r in vocab.groupBy("field").count().collect()}
+
+
 def label_encode(rows: DataFrame, vocab: DataFrame, fields: list[str] = FIELDS,
-                 keep: list[str] = ("row_id", "split", "rating")) -> DataFrame:
-    """Replace each field by its code; a null value takes the code of 'unknown'."""
+                 keep: list[str] = ("row_id", "split", "rating"),
+                 sizes: dict[str, int] | None = None) -> DataFrame:
+    """Replace each field by its code; a null value takes the code of 'unknown'.
+
+    A field's vocabulary is broadcast when its label count is known to be
+    under ``BROADCAST_LABELS``; larger ones go through a shuffle join.
+    """
+    sizes = sizes if sizes is not None else field_sizes(vocab)
     dtypes = dict(rows.dtypes)
     out = rows.select(*keep, *[_label(f, dtypes[f]).alias(f) for f in fields])
     for f in fields:
         codes = vocab.where(F.col("field") == f).select(
             F.col("label").alias(f), F.col("idx").alias(f"_{f}"))
+        if sizes.get(f, BROADCAST_LABELS + 1) <= BROADCAST_LABELS:
+            codes = F.broadcast(codes)
         out = out.join(codes, f, "left").drop(f).withColumnRenamed(f"_{f}", f)
     return out.select(*keep, *fields)
 
 
+def dimension_rows(facts: DataFrame, users: DataFrame, books: DataFrame,
+                   user_cols: list[str], book_cols: list[str]):
+    """The readers and books the facts use, with their columns (null when unmatched)."""
+    used_u = facts.select("user_id").distinct()
+    used_b = facts.select("isbn").distinct()
+    us = used_u.join(users.select("user_id", *user_cols), "user_id", "left")
+    bs = used_b.join(books.select("isbn", *book_cols), "isbn", "left")
+    return us, bs
+
+
+def dimension_vocab(us: DataFrame, bs: DataFrame, user_fields: list[str],
+                    book_fields: list[str]) -> DataFrame:
+    """Vocabulary of the fact rows, computed on the readers and books they use.
+
+    Every field is an attribute of the reader or of the book, so the distinct
+    values over the fact rows are the distinct values over those dimension
+    rows (an unmatched key gives 'unknown' in both).
+    """
+    return vocab_from_parts([(us, ["user_id", *user_fields]), (bs, ["isbn", *book_fields])])
+
+
+def encode_by_dimension(facts: DataFrame, users: DataFrame, books: DataFrame,
+                        user_fields: list[str], book_fields: list[str], keep: list[str],
+                        user_carry: list[str] = (), book_carry: list[str] = ()):
+    """Codes of reader and book fields for fact rows, with two fact-sized joins.
+
+    Codes are computed on the dimension rows the facts use and joined to
+    the facts once per side, instead of once per field; ``*_carry`` columns
+    of the dimensions ride along.  Returns (coded facts, vocabulary).
+    """
+    us, bs = dimension_rows(facts, users, books, [*user_fields, *user_carry],
+                            [*book_fields, *book_carry])
+    us, bs = us.checkpoint(), bs.checkpoint()
+    vocab = dimension_vocab(us, bs, user_fields, book_fields).checkpoint()
+    sizes = field_sizes(vocab)
+    uc = label_encode(us.withColumn("_uk", F.col("user_id")), vocab, ["user_id", *user_fields],
+                      keep=["_uk", *user_carry], sizes=sizes)
+    bc = label_encode(bs.withColumn("_bk", F.col("isbn")), vocab, ["isbn", *book_fields],
+                      keep=["_bk", *book_carry], sizes=sizes)
+    coded = (facts.select(*keep, F.col("user_id").alias("_uk"), F.col("isbn").alias("_bk"))
+             .join(uc, "_uk", "left").join(bc, "_bk", "left").drop("_uk", "_bk"))
+    return coded, vocab
+
+
 def label_decode(codes: DataFrame, vocab: DataFrame, fields: list[str] = FIELDS,
                  keep: list[str] = ("row_id", "split", "rating")) -> DataFrame:
     """Replace codes by their labels."""

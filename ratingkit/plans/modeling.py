@@ -28,9 +28,23 @@ def context_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return context_rows(spark, data_dir)
 
 
-def vocabulary(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
-    rows = rows if rows is not None else context_rows(spark, data_dir)
-    return E.build_vocab(rows)
+USER_FIELDS = ["location_country", "location_state", "location_city", "age_range"]
+BOOK_FIELDS = ["publication_range", "book_title", "book_author", "publisher", "language",
+               "category"]
+
+
+def _dimensions(spark: SparkSession, data_dir: str):
+    facts = E.union_splits(C.train(spark, data_dir), C.requests(spark, data_dir))
+    users = K.prepare_users(C.readers(spark, data_dir))
+    books = K.prepare_books(C.catalog(spark, data_dir))
+    return facts, users, books
+
+
+def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vocabulary of the twelve context fields over training and request rows."""
+    facts, users, books = _dimensions(spark, data_dir)
+    us, bs = E.dimension_rows(facts, users, books, USER_FIELDS, BOOK_FIELDS)
+    return E.dimension_vocab(us, bs, USER_FIELDS, BOOK_FIELDS)
 
 
 def build_vocab(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -39,9 +53,9 @@ def build_vocab(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = context_rows(spark, data_dir).checkpoint()
-    vocab = E.build_vocab(rows).checkpoint()
-    coded = E.label_encode(rows, vocab)
+    facts, users, books = _dimensions(spark, data_dir)
+    coded, _ = E.encode_by_dimension(facts, users, books, USER_FIELDS, BOOK_FIELDS,
+                                     keep=["row_id", "split", "rating"])
     return coded.select("row_id", "split", "rating", *ENCODED_ORDER)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import numeric as N
+from ..operators import clean as K
 from ..operators import encode as E
 from ..operators import features as FE
 from ..operators import models as M
@@ -19,7 +20,7 @@ from ..session import run_folder
 from ..sources.tables import read_table
 from . import common as C
 from .ensemble import submission_name, write_submission
-from .modeling import ENCODED_ORDER, context_rows
+from .modeling import BOOK_FIELDS, ENCODED_ORDER, USER_FIELDS
 
 EXTRA_FIELDS = ["title_norm", "author_norm", "canonical_id"]
 CODE_ORDER = ENCODED_ORDER + EXTRA_FIELDS
@@ -30,35 +31,37 @@ COUNT_COLS = ["publisher_book_count", "publisher_review_count", "author_book_cou
               "author_review_count", "title_count"]
 
 
-def feature_rows(spark: SparkSession, data_dir: str, validate: bool = False) -> DataFrame:
-    """Context rows with the processed-book columns the models use."""
-    if validate:
-        for name in ["book_ratings", "rating_requests", "readers", "book_catalog"]:
-            read_table(spark, data_dir, name, validate=True)
+def book_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared book columns plus the processed-book columns the models use."""
     catalog = C.catalog(spark, data_dir)
-    book_cols = (FE.canonical_books(catalog)
-                 .join(FE.book_age(catalog), "isbn")
-                 .join(FE.catalog_counts(catalog), "isbn")
-                 .join(FE.review_counts(catalog, C.train(spark, data_dir)), "isbn"))
-    rows = context_rows(spark, data_dir).join(book_cols, "isbn", "left")
-    return rows.select(
-        *E.CONTEXT_COLS, *EXTRA_FIELDS, "year_of_publication_clipped", "age_of_book",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in COUNT_COLS])
+    extra = (FE.canonical_books(catalog)
+             .join(FE.book_age(catalog), "isbn")
+             .join(FE.catalog_counts(catalog), "isbn")
+             .join(FE.review_counts(catalog, C.train(spark, data_dir)), "isbn"))
+    return K.prepare_books(catalog).join(extra, "isbn")
 
 
 def feature_table(spark: SparkSession, data_dir: str, validate: bool = False):
     """(features, vocabulary): one row per training and request row_id.
 
     ``codes`` holds the codes of the twelve context fields followed by the
-    normalized title, normalized author and canonical edition.
+    normalized title, normalized author and canonical edition.  Codes are
+    computed per reader and per book and joined to the rows once per side.
     """
-    rows = feature_rows(spark, data_dir, validate).checkpoint()
-    vocab = E.build_vocab(rows, CODE_ORDER).checkpoint()
-    coded = E.label_encode(rows, vocab, CODE_ORDER, keep=["row_id", "split", "rating",
-                                                          *NUMERIC_OUT])
-    feats = coded.select("row_id", "split", "rating",
-                         F.array(*[F.col(f) for f in CODE_ORDER]).alias("codes"), *NUMERIC_OUT)
-    return feats, vocab
+    if validate:
+        for name in ["book_ratings", "rating_requests", "readers", "book_catalog"]:
+            read_table(spark, data_dir, name, validate=True)
+    facts = E.union_splits(C.train(spark, data_dir), C.requests(spark, data_dir))
+    users = K.prepare_users(C.readers(spark, data_dir))
+    book_carry = ["year_of_publication_clipped", "age_of_book", *COUNT_COLS]
+    coded, vocab = E.encode_by_dimension(
+        facts, users, book_dimension(spark, data_dir), USER_FIELDS, BOOK_FIELDS + EXTRA_FIELDS,
+        keep=["row_id", "split", "rating"], user_carry=["age"], book_carry=book_carry)
+    feats = coded.select(
+        "row_id", "split", "rating", F.array(*[F.col(f) for f in CODE_ORDER]).alias("codes"),
+        "age", "year_of_publication_clipped", "age_of_book",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in COUNT_COLS])
+    return feats.select("row_id", "split", "rating", "codes", *NUMERIC_OUT), vocab
 
 
 def context_feature_table(spark: SparkSession, data_dir: str,
