@@ -131,6 +131,17 @@ def holdout_rmse(spark: SparkSession, data_dir: str, model: str, ratio: float =
     return {"model": r["model"], "mean": r["mean"]}
 
 
+def model_holdout_report(spark: SparkSession, data_dir: str,
+                         models=("mf", "fm", "gbt_categorical", "gbt_ordinal"),
+                         ratio: float = 0.1, seed: int = 0) -> DataFrame:
+    """Hold-out RMSE of each model next to that of predicting the training mean."""
+    rows = []
+    for name in models:
+        r = holdout_rmse(spark, data_dir, name, ratio, seed)
+        rows.append((name, float(r["model"]), float(r["mean"])))
+    return spark.createDataFrame(rows, "model string, valid_rmse double, mean_rmse double")
+
+
 def train_predict_submission(spark: SparkSession, data_dir: str, model: str = "mf",
                              out_dir: str | None = None, **params) -> DataFrame:
     """Fit one model, save it, predict every request and write the submission."""

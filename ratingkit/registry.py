@@ -94,6 +94,7 @@ JOBS = {
     "feature_importance": training.feature_importance,
     "validation_curve": training.validation_curve,
     "tune_search": training.tune_search,
+    "model_holdout_report": training.model_holdout_report,
     # ingestion
     "ingest_ratings_feed": ingest.ingest_ratings_feed,
     "ingest_catalog": ingest.ingest_catalog,
