@@ -116,7 +116,13 @@ def check_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
                validate: bool = False) -> DataFrame:
-    """Read one of the project's tables with its declared schema."""
+    """Read one of the project's tables with its declared schema.
+
+    Jobs cut lineage with checkpoints, so the session's checkpoint folder is
+    resolved here, before any job starts.
+    """
+    from ..session import checkpoint_root
+    checkpoint_root(spark)
     path = table_path(data_dir, name)
     schema = SCHEMAS[name]
     if validate:
