@@ -41,6 +41,37 @@ def context_join(rows: DataFrame, users: DataFrame, books: DataFrame) -> DataFra
             .select(*CONTEXT_COLS))
 
 
+# Columns of each feature profile: the core categorical fields plus extras.
+CORE_FIELDS = ["user_id", "isbn", "location_country", "location_state", "location_city",
+               "book_title", "book_author", "publisher", "language", "category_cluster",
+               "summary_cluster", "title_cluster", "category_missing_flag"]
+PROFILES = {
+    "basic": ["user_id", "isbn"],
+    "sparse": ["user_id", "isbn"],
+    "context": CORE_FIELDS + ["age_range", "publication_range", "title_norm", "author_norm",
+                              "canonical_id"],
+    "boosted": CORE_FIELDS + ["age", "age_of_book", "year_of_publication_clipped",
+                              "publisher_book_count", "publisher_review_count",
+                              "author_book_count", "author_review_count", "title_count"],
+    "image": CORE_FIELDS + ["age_range", "publication_range", "img_vector"],
+    "text": CORE_FIELDS + ["age_range", "publication_range", "title_norm", "author_norm",
+                           "canonical_id", "user_summary_merge_vector", "book_summary_vector"],
+}
+
+
+def select_features(df: DataFrame, profile: str, with_target: bool = True,
+                    key: str = "row_id", target: str = "rating") -> DataFrame:
+    """Project one feature profile (and the key and target) out of a feature table."""
+    cols = [key] + PROFILES[profile] + ([target] if with_target else [])
+    return df.select(*[c for c in cols if c in df.columns])
+
+
+def vector_join(df: DataFrame, vectors: DataFrame, key: str, name: str) -> DataFrame:
+    """Attach the vector stored for each row's key (null when none is stored)."""
+    return df.join(vectors.select(F.col("key").alias(key), F.col("vector").alias(name)),
+                   key, "left")
+
+
 def _label(field: str, dtype: str):
     c = F.col(field)
     if field in NUMERIC_FIELDS:

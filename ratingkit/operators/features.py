@@ -64,6 +64,11 @@ def book_review_counts(train: DataFrame) -> DataFrame:
     return train.groupBy("isbn").agg(F.count(F.lit(1)).alias("review_count"))
 
 
+def review_count_join(books: DataFrame, train: DataFrame) -> DataFrame:
+    """Each book's number of training ratings; an unrated book gets null, not 0."""
+    return books.join(book_review_counts(train), "isbn", "left")
+
+
 def review_counts(catalog: DataFrame, train: DataFrame) -> DataFrame:
     """Training ratings of all books sharing the publisher and the author."""
     books = distinct_books(catalog).select("isbn", "publisher", "book_author")

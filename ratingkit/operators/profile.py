@@ -311,12 +311,20 @@ def top_keys(train: DataFrame, key: str, n: int) -> DataFrame:
             .orderBy(F.desc("c"), F.asc(key)).limit(n).select(key))
 
 
-def rating_pivot(train: DataFrame, n: int = 50) -> DataFrame:
-    """Mean rating of each (top reader, top book) pair, in long form."""
+def top_key_semi_join(train: DataFrame, n: int = 50) -> DataFrame:
+    """Ratings whose reader and book are both among the n most frequent.
+
+    The two top-n key lists have n rows each, a proven bound for the broadcast.
+    """
     users = top_keys(train, "user_id", n)
     books = top_keys(train, "isbn", n)
     return (train.join(F.broadcast(users), "user_id", "left_semi")
-            .join(F.broadcast(books), "isbn", "left_semi")
+            .join(F.broadcast(books), "isbn", "left_semi"))
+
+
+def rating_pivot(train: DataFrame, n: int = 50) -> DataFrame:
+    """Mean rating of each (top reader, top book) pair, in long form."""
+    return (top_key_semi_join(train, n)
             .groupBy("user_id", "isbn").agg(F.avg("rating").alias("mean_rating")))
 
 

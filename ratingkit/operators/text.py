@@ -57,16 +57,25 @@ def user_prompts(readers: DataFrame, train: DataFrame, books: DataFrame,
                                         body).alias("prompt")))
 
 
-def hashed_tfidf(texts: DataFrame, width: int, input_col: str = "text") -> DataFrame:
-    """Fit IDF on the distinct texts and return (text, features) with L2-normalized vectors."""
+def tfidf_model(texts: DataFrame, width: int, input_col: str = "text"):
+    """Fit hashed TF-IDF (L2-normalized) on the distinct texts.
+
+    Fitting on distinct texts keeps repeated texts from skewing the document
+    frequencies; the fitted pipeline is deterministic, so applying it to any
+    rows gives equal vectors for equal texts.
+    """
     pipe = Pipeline(stages=[
         RegexTokenizer(inputCol=input_col, outputCol="_tok", pattern=r"\W+", toLowercase=True),
         HashingTF(inputCol="_tok", outputCol="_tf", numFeatures=width),
         IDF(inputCol="_tf", outputCol="_idf"),
         Normalizer(inputCol="_idf", outputCol="features", p=2.0),
     ])
-    model = pipe.fit(texts)
-    return model.transform(texts).select(input_col, "features")
+    return pipe.fit(texts.select(input_col).where(F.col(input_col).isNotNull()).distinct())
+
+
+def hashed_tfidf(texts: DataFrame, width: int, input_col: str = "text") -> DataFrame:
+    """(text, features) for the given rows."""
+    return tfidf_model(texts, width, input_col).transform(texts).select(input_col, "features")
 
 
 def encoder_udf(encoder: Callable[[pd.Series], np.ndarray], width: int):
@@ -79,12 +88,12 @@ def encoder_udf(encoder: Callable[[pd.Series], np.ndarray], width: int):
 
 
 def embed_texts(texts: DataFrame, width: int, encoder=None) -> DataFrame:
-    """(text, vector) for each distinct text; equal texts share one vector."""
-    distinct = texts.select("text").distinct()
+    """The rows of ``texts`` with a ``vector`` column; equal texts get equal vectors."""
     if encoder is None:
-        enc = hashed_tfidf(distinct, width)
-        return enc.select("text", vector_to_array("features", "float32").alias("vector"))
-    return distinct.select("text", encoder_udf(encoder, width)(F.col("text")).alias("vector"))
+        model = tfidf_model(texts, width)
+        out = model.transform(texts)
+        return out.select(*texts.columns, vector_to_array("features", "float32").alias("vector"))
+    return texts.select("*", encoder_udf(encoder, width)(F.col("text")).alias("vector"))
 
 
 def embed_prompts(readers: DataFrame, train: DataFrame, books: DataFrame, width: int = 768,
@@ -95,36 +104,43 @@ def embed_prompts(readers: DataFrame, train: DataFrame, books: DataFrame, width:
     up = user_prompts(readers, train, books).select(
         F.lit("user").alias("kind"), F.col("user_id").cast("string").alias("key"),
         F.col("prompt").alias("text"))
-    prompts = bp.unionByName(up)
-    vectors = embed_texts(prompts, width, encoder)
-    encoded = prompts.join(vectors, "text").select("kind", "key", "vector")
+    prompts = bp.unionByName(up).checkpoint()
+    encoded = embed_texts(prompts, width, encoder).select("kind", "key", "vector")
     zeros = F.array_repeat(F.lit(0.0).cast("float"), width)
     no_history = (readers.select(F.col("user_id").cast("string").alias("key"))
-                  .join(up.select("key"), "key", "left_anti")
+                  .join(prompts.where("kind = 'user'").select("key"), "key", "left_anti")
                   .select(F.lit("user").alias("kind"), "key", zeros.alias("vector")))
     return encoded.unionByName(no_history)
 
 
 def text_clusters(books: DataFrame, k: int = 20, seed: int = 0, width: int = 1 << 12,
                   max_iter: int = 20) -> DataFrame:
-    """Cluster ids in [0, k) of category, summary and normalized title; null text gets k."""
+    """Cluster ids in [0, k) of category, summary and normalized title; null text gets k.
+
+    Each field's TF-IDF and KMeans models are fitted on its distinct texts,
+    in a fixed partitioning and order so a rerun with the same seed fits the
+    same centres, and then applied to every book; equal texts therefore land
+    in the same cluster without joining results back on the text.
+    """
     fields = {"category_cluster": F.col("category"),
               "summary_cluster": F.col("summary"),
               "title_cluster": X.normalize_name("book_title")}
-    out = books.select("isbn", *[e.alias(n) for n, e in fields.items()])
+    out = books.select("isbn", *[e.alias(n) for n, e in fields.items()]).checkpoint()
     spark = books.sparkSession
     nparts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     for name in fields:
         texts = (out.select(F.col(name).alias("text")).where("text IS NOT NULL").distinct()
                  .repartition(nparts, "text").sortWithinPartitions("text"))
-        vec = hashed_tfidf(texts, width)
+        tfidf = tfidf_model(texts, width)
         km = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
-                    predictionCol="cluster")
-        assigned = km.fit(vec).transform(vec).select(
-            F.col("text").alias(name), F.col("cluster").cast("int").alias(f"_{name}"))
-        out = (out.join(assigned, name, "left")
-               .withColumn(name, F.coalesce(F.col(f"_{name}"), F.lit(k)).cast("int"))
-               .drop(f"_{name}"))
+                    predictionCol="_cluster").fit(tfidf.transform(texts))
+        # Null texts are scored as empty text and then given the reserved id k.
+        scored = km.transform(tfidf.transform(
+            out.withColumn("text", F.coalesce(F.col(name), F.lit("")))))
+        out = scored.select(
+            *[c for c in out.columns if c != name],
+            F.when(F.col(name).isNull(), F.lit(k)).otherwise(F.col("_cluster"))
+            .cast("int").alias(name))
     return out.select("isbn", *fields)
 
 

@@ -332,3 +332,31 @@ def test_merge_portions_in_any_order(spark):
 def test_deepfm_runs_on_small_tables(spark, small_dir):
     out = PN.score_deepfm(spark, small_dir, image_size=4).collect()
     assert len(out) == 80 and all(math.isfinite(r.predict) for r in out)
+
+
+def test_csv_round_trip_keeps_zeros_and_nulls(spark):
+    from ratingkit.sources import files as FI
+    from ratingkit.sources.tables import BOOK_CATALOG
+    path = os.path.join(tempfile.mkdtemp(prefix="ratingkit-csv-"), "books")
+    # Made-up catalog rows for the test, with a quoted multi-line summary.
+    rows = [("0000012345", 'A, "quoted" title', None, 1999.0, "P", "n/a", "en", "['X']",
+             "line one\nline two", "images/1.png"),
+            ("000001234X", "B", "Au", None, None, None, None, None, None, "images/2.png")]
+    df = spark.createDataFrame(rows, BOOK_CATALOG)
+    FI.csv_sink(df, path, order_by=["isbn"])
+    back = FI.csv_scan(spark, path, BOOK_CATALOG).orderBy("isbn").collect()
+    assert back[0].isbn == "0000012345" and back[0].summary == "line one\nline two"
+    assert back[0].img_url is None and back[0].year_of_publication == 1999.0
+    assert back[1].year_of_publication is None and back[1].book_author == "Au"
+
+
+def test_image_scan_reads_a_folder(spark):
+    from ratingkit.sources import files as FI
+    root = tempfile.mkdtemp(prefix="ratingkit-img-")
+    os.makedirs(os.path.join(root, "images"))
+    with open(os.path.join(root, "images", "1.png"), "wb") as fh:
+        fh.write(_png(1, 1, [[1, 2, 3]]))
+    books = spark.createDataFrame([("a", "images/1.png"), ("b", "images/2.png")],
+                                  "isbn string, img_path string")
+    got = {r.isbn: r.content for r in FI.image_scan(spark, books, root).collect()}
+    assert png.info(got["a"]) == (True, 1, 1, 3) and got["b"] is None
