@@ -131,12 +131,21 @@ def text_clusters(books: DataFrame, k: int = 20, seed: int = 0, width: int = 1 <
     for name in fields:
         texts = (out.select(F.col(name).alias("text")).where("text IS NOT NULL").distinct()
                  .repartition(nparts, "text").sortWithinPartitions("text"))
-        tfidf = tfidf_model(texts, width)
-        km = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
-                    predictionCol="_cluster").fit(tfidf.transform(texts))
-        # Null texts are scored as empty text and then given the reserved id k.
-        scored = km.transform(tfidf.transform(
-            out.withColumn("text", F.coalesce(F.col(name), F.lit("")))))
+        # Texts with the same bag of words share a vector; with fewer distinct
+        # bags than k, each bag can have its own cluster.
+        bag = F.array_join(F.array_sort(F.filter(F.split(F.lower("text"), r"\W+"),
+                                                 lambda t: t != "")), " ")
+        n_bags = texts.agg(F.count_distinct(bag)).first()[0]
+        k_fit = min(k, n_bags)
+        if k_fit < 2:
+            scored = out.withColumn("_cluster", F.lit(0))
+        else:
+            tfidf = tfidf_model(texts, width)
+            km = KMeans(k=k_fit, seed=seed, maxIter=max_iter, featuresCol="features",
+                        predictionCol="_cluster").fit(tfidf.transform(texts))
+            # Null texts are scored as empty text and then given the reserved id k.
+            scored = km.transform(tfidf.transform(
+                out.withColumn("text", F.coalesce(F.col(name), F.lit("")))))
         out = scored.select(
             *[c for c in out.columns if c != name],
             F.when(F.col(name).isNull(), F.lit(k)).otherwise(F.col("_cluster"))
