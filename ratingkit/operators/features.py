@@ -89,16 +89,50 @@ def missing_flag(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
     return df.withColumn(out or f"{col}_missing_flag", F.col(col).isNull().cast("int"))
 
 
+def derived_book_columns(books: DataFrame, train: DataFrame) -> DataFrame:
+    """Every derived column of the processed books table, from distinct books.
+
+    One grouped aggregate per key (publisher, author, normalized title,
+    title-and-author edition) computes all of that key's statistics at once,
+    each joined back on its key; the per-book review counts are aggregated
+    once and shared by the publisher and author sums.
+    """
+    b = books.select(
+        "isbn", "publisher", "book_author",
+        X.normalize_name("book_title").alias("title_norm"),
+        X.normalize_name("book_author").alias("author_norm"),
+        N.clip("year_of_publication", 1950, 2025).alias("year_of_publication_clipped"),
+        F.col("category").isNull().cast("int").alias("category_missing_flag"))
+    b = b.join(book_review_counts(train), "isbn", "left").withColumn(
+        "review_count", F.coalesce("review_count", F.lit(0)))
+    per_publisher = (b.where(F.col("publisher").isNotNull()).groupBy("publisher")
+                     .agg(F.count(F.lit(1)).alias("publisher_book_count"),
+                          F.sum("review_count").alias("publisher_review_count")))
+    per_author = (b.where(F.col("book_author").isNotNull()).groupBy("book_author")
+                  .agg(F.count(F.lit(1)).alias("author_book_count"),
+                       F.sum("review_count").alias("author_review_count")))
+    per_title = (b.where(F.col("title_norm").isNotNull()).groupBy("title_norm")
+                 .agg(F.count(F.lit(1)).alias("title_count")))
+    per_edition = (b.where(F.col("title_norm").isNotNull() & F.col("author_norm").isNotNull())
+                   .groupBy("title_norm", "author_norm").agg(F.min("isbn").alias("_canon")))
+    out = (b.join(per_publisher, "publisher", "left").join(per_author, "book_author", "left")
+           .join(per_title, "title_norm", "left")
+           .join(per_edition, ["title_norm", "author_norm"], "left"))
+    counts = ["publisher_book_count", "publisher_review_count", "author_book_count",
+              "author_review_count", "title_count"]
+    return out.select(
+        "isbn", "title_norm", "author_norm",
+        F.coalesce("_canon", "isbn").alias("canonical_id"), "category_missing_flag",
+        "year_of_publication_clipped",
+        (F.lit(2025.0) - F.col("year_of_publication_clipped")).alias("age_of_book"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+
+
 def processed_books(catalog: DataFrame, train: DataFrame,
                     clusters: DataFrame | None = None) -> DataFrame:
     """The processed books table: catalog columns plus every derived column."""
-    books = distinct_books(catalog).select(*CATALOG_COLS)
-    out = (books
-           .withColumn("category_missing_flag", F.col("category").isNull().cast("int"))
-           .join(canonical_books(catalog), "isbn")
-           .join(book_age(catalog), "isbn")
-           .join(catalog_counts(catalog), "isbn")
-           .join(review_counts(catalog, train), "isbn"))
+    books = distinct_books(catalog).select(*CATALOG_COLS).checkpoint()
+    out = books.join(derived_book_columns(books, train), "isbn")
     cols = CATALOG_COLS + [
         "title_norm", "author_norm", "canonical_id", "category_missing_flag",
         "year_of_publication_clipped", "age_of_book", "publisher_book_count",

@@ -34,10 +34,9 @@ COUNT_COLS = ["publisher_book_count", "publisher_review_count", "author_book_cou
 def book_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared book columns plus the processed-book columns the models use."""
     catalog = C.catalog(spark, data_dir)
-    extra = (FE.canonical_books(catalog)
-             .join(FE.book_age(catalog), "isbn")
-             .join(FE.catalog_counts(catalog), "isbn")
-             .join(FE.review_counts(catalog, C.train(spark, data_dir)), "isbn"))
+    books = C.books(spark, data_dir).checkpoint()
+    extra = FE.derived_book_columns(books, C.train(spark, data_dir)).drop(
+        "category_missing_flag")
     return K.prepare_books(catalog).join(extra, "isbn")
 
 

@@ -360,3 +360,20 @@ def test_image_scan_reads_a_folder(spark):
                                   "isbn string, img_path string")
     got = {r.isbn: r.content for r in FI.image_scan(spark, books, root).collect()}
     assert png.info(got["a"]) == (True, 1, 1, 3) and got["b"] is None
+
+
+def test_processed_books_agrees_with_its_parts(spark, sf_dir):
+    from ratingkit.operators import features as FE
+    from ratingkit.plans import common as C
+    catalog, train = C.catalog(spark, sf_dir), C.train(spark, sf_dir)
+    table = FE.processed_books(catalog, train)
+    parts = (FE.canonical_books(catalog).join(FE.book_age(catalog), "isbn")
+             .join(FE.catalog_counts(catalog), "isbn")
+             .join(FE.review_counts(catalog, train), "isbn")
+             .join(C.books(spark, sf_dir).select(
+                 "isbn", F.col("category").isNull().cast("int").alias("category_missing_flag")),
+                 "isbn"))
+    cols = [c for c in parts.columns]
+    a = sorted(map(tuple, table.select(*cols).collect()), key=repr)
+    b = sorted(map(tuple, parts.select(*cols).collect()), key=repr)
+    assert a == b
