@@ -114,7 +114,7 @@ def embed_prompts(readers: DataFrame, train: DataFrame, books: DataFrame, width:
 
 
 def text_clusters(books: DataFrame, k: int = 20, seed: int = 0, width: int = 1 << 12,
-                  max_iter: int = 20) -> DataFrame:
+                  max_iter: int = 10) -> DataFrame:
     """Cluster ids in [0, k) of category, summary and normalized title; null text gets k.
 
     Each field's TF-IDF and KMeans models are fitted on its distinct texts,
