@@ -16,7 +16,7 @@ from ..operators import encode as E
 from ..operators import features as FE
 from ..operators import models as M
 from ..operators import split as S
-from ..session import run_folder
+from ..session import path_exists, run_folder, touch
 from ..sources.tables import read_table
 from . import common as C
 from .ensemble import submission_name, write_submission
@@ -173,7 +173,7 @@ def kfold_oof_run(spark: SparkSession, data_dir: str, model: str = "mf", k: int
     for f in range(k):
         fold_dir = os.path.join(base, "folds", str(f))
         done = os.path.join(fold_dir, "_DONE")
-        if _exists(spark, done):
+        if path_exists(spark, done):
             continue
         fitted = M.make_estimator(model, **params).fit(data.where(F.col("fold") != f).drop("fold"))
         fitted.save(os.path.join(fold_dir, "model"))
@@ -182,7 +182,7 @@ def kfold_oof_run(spark: SparkSession, data_dir: str, model: str = "mf", k: int
             "overwrite").parquet(os.path.join(fold_dir, "oof"))
         fitted.predict(test).select("row_id", F.lit(f).alias("fold"), "predict").write.mode(
             "overwrite").parquet(os.path.join(fold_dir, "test"))
-        _touch(spark, done)
+        touch(spark, done)
     folds_glob = os.path.join(base, "folds", "*")
     oof_pred = spark.read.parquet(os.path.join(folds_glob, "oof"))
     test_pred = spark.read.parquet(os.path.join(folds_glob, "test"))
@@ -201,19 +201,6 @@ def kfold_oof_run(spark: SparkSession, data_dir: str, model: str = "mf", k: int
         "model", "fold", "row_id", "user_id", "isbn", "rating", "predict")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(p, True).close()
-
-
 def score_saved_models(spark: SparkSession, data_dir: str, model_dirs: list[str]) -> DataFrame:
     """Mean of the saved models' predictions per request, clamped; no fitting."""
     _, test = _prepared(spark, data_dir)

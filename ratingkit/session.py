@@ -76,3 +76,22 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the checkpoint folder."""
     root = checkpoint_root(spark)
     return os.path.join(root, "ratingkit", job, uuid.uuid4().hex)
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    fs, p = hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (overwriting one that exists)."""
+    fs, p = hadoop_path(spark, path)
+    fs.create(p, True).close()
+
