@@ -252,6 +252,20 @@ def user_history(readers: DataFrame, train: DataFrame) -> DataFrame:
             .select("user_id", F.transform("_l", lambda s: s["isbn"]).alias("books_read")))
 
 
+def user_history_long(train: DataFrame) -> DataFrame:
+    """The same history in long form: (user_id, position, isbn), position from 1.
+
+    Positions come from one distributed rank over (user_id, row_id) minus the
+    rank where each reader starts, so a reader with a huge history is spread
+    over many tasks instead of being gathered into one array.
+    """
+    ranked = global_rank(train.select("user_id", "row_id", "isbn"),
+                         [F.asc("user_id"), F.asc("row_id")])
+    starts = ranked.groupBy("user_id").agg(F.min("rank").alias("_start"))
+    return ranked.join(starts, "user_id").select(
+        "user_id", (F.col("rank") - F.col("_start") + 1).alias("position"), "isbn")
+
+
 def country_age_stats(readers: DataFrame, k: int = 10) -> DataFrame:
     parsed = readers.select(X.parse_location_cols("location")[0].alias("country"), "age")
     stats = (parsed.where(F.col("country").isNotNull()).groupBy("country")

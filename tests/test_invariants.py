@@ -377,3 +377,15 @@ def test_processed_books_agrees_with_its_parts(spark, sf_dir):
     a = sorted(map(tuple, table.select(*cols).collect()), key=repr)
     b = sorted(map(tuple, parts.select(*cols).collect()), key=repr)
     assert a == b
+
+
+def test_long_history_matches_arrays(spark, small_dir):
+    from ratingkit.operators import profile as P
+    from ratingkit.plans import common as C
+    train = C.train(spark, small_dir)
+    arrays = {r.user_id: r.books_read for r in
+              P.user_history(train.select("user_id").distinct(), train).collect()}
+    long = {}
+    for r in P.user_history_long(train).orderBy("user_id", "position").collect():
+        long.setdefault(r.user_id, []).append(r.isbn)
+    assert long == arrays
