@@ -81,14 +81,14 @@ class FittedMF(FittedModel):
         return out.select(*keep, pred.cast("double").alias("predict"))
 
     def save(self, path: str) -> None:
-        self.user_bias.write.mode("overwrite").parquet(os.path.join(path, "user_bias"))
-        self.item_bias.write.mode("overwrite").parquet(os.path.join(path, "item_bias"))
+        self.user_bias.write.mode("errorifexists").parquet(os.path.join(path, "user_bias"))
+        self.item_bias.write.mode("errorifexists").parquet(os.path.join(path, "item_bias"))
         if self.als is not None:
-            self.als.write().overwrite().save(os.path.join(path, "als"))
+            self.als.write().save(os.path.join(path, "als"))
         spark = self.user_bias.sparkSession
         spark.createDataFrame([(json.dumps({"kind": self.kind, "mu": self.mu,
                                             "als": self.als is not None}),)], "meta string"
-                              ).write.mode("overwrite").json(os.path.join(path, "meta"))
+                              ).write.mode("errorifexists").json(os.path.join(path, "meta"))
 
     @classmethod
     def load(cls, spark, path: str, meta: dict) -> "FittedMF":
@@ -145,12 +145,12 @@ class FittedPipeline(FittedModel):
         return out.select(*df.columns, pred.cast("double").alias("predict"))
 
     def save(self, path: str) -> None:
-        self.model.write().overwrite().save(os.path.join(path, "pipeline"))
+        self.model.write().save(os.path.join(path, "pipeline"))
         if self.encoder:
             self.encoder.save(os.path.join(path, "encoder"))
         meta = {"kind": self.kind, "fallback": self.fallback, "offset": self.offset}
         SparkSession.getActiveSession().createDataFrame(
-            [(json.dumps(meta),)], "meta string").write.mode("overwrite").json(
+            [(json.dumps(meta),)], "meta string").write.mode("errorifexists").json(
             os.path.join(path, "meta"))
 
     @classmethod
@@ -251,11 +251,11 @@ class TargetEncoding:
         return df.join(encoded.select("row_id", *cols), "row_id", "left")
 
     def save(self, path: str) -> None:
-        self.totals.write.mode("overwrite").parquet(os.path.join(path, "totals"))
+        self.totals.write.mode("errorifexists").parquet(os.path.join(path, "totals"))
         self.totals.sparkSession.createDataFrame(
             [(json.dumps({"fields": self.fields, "folds": self.folds, "m": self.m,
                           "seed": self.seed, "prior": self.prior}),)], "meta string"
-        ).write.mode("overwrite").json(os.path.join(path, "meta"))
+        ).write.mode("errorifexists").json(os.path.join(path, "meta"))
 
     @classmethod
     def load(cls, spark, path: str) -> "TargetEncoding":

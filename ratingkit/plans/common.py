@@ -39,7 +39,7 @@ def write_parquet(df: DataFrame, path: str | None, job: str,
     """Write ``df`` (a fresh run folder unless a path is given) and read it back."""
     spark = df.sparkSession
     path = path or run_folder(spark, job)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

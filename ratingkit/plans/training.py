@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import uuid
 
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from ..operators import encode as E
 from ..operators import features as FE
 from ..operators import models as M
 from ..operators import split as S
-from ..session import path_exists, run_folder, touch
+from ..session import hadoop_path, path_exists, run_folder, touch
 from ..sources.tables import read_table
 from . import common as C
 from .ensemble import submission_name, write_submission
@@ -68,8 +69,8 @@ def context_feature_table(spark: SparkSession, data_dir: str,
     """The data-loading job: validate inputs, write the vocabulary and the feature table."""
     base = out_dir or run_folder(spark, "features")
     feats, vocab = feature_table(spark, data_dir, validate=True)
-    vocab.write.mode("overwrite").parquet(os.path.join(base, "vocabulary"))
-    feats.write.mode("overwrite").partitionBy("split").parquet(os.path.join(base, "features"))
+    vocab.write.mode("errorifexists").parquet(os.path.join(base, "vocabulary"))
+    feats.write.mode("errorifexists").partitionBy("split").parquet(os.path.join(base, "features"))
     out = spark.read.parquet(os.path.join(base, "features"))
     return out.select("row_id", "split", "rating", "codes", *NUMERIC_OUT)
 
@@ -163,44 +164,63 @@ def kfold_oof_run(spark: SparkSession, data_dir: str, model: str = "mf", k: int
     """Out-of-fold predictions for every training row and fold-averaged requests.
 
     Each fold's fitted model, held-out predictions and request predictions
-    are written under ``out_dir/folds/<f>``; a rerun with the same folder
-    skips the folds already finished, so a failed run restarts per fold.
+    are written into a fresh attempt folder under ``out_dir/folds/<f>``,
+    marked finished at the end.  A rerun with the same folder reuses the
+    finished attempts and fits only the missing folds; nothing written
+    before is rewritten or removed.
     """
     base = out_dir or run_folder(spark, "kfold")
     train, test = _prepared(spark, data_dir)
     folds = S.kfold_assign(train, k, seed)
     data = train.join(folds, "row_id").checkpoint()
+    attempts = []
     for f in range(k):
-        fold_dir = os.path.join(base, "folds", str(f))
-        done = os.path.join(fold_dir, "_DONE")
-        if path_exists(spark, done):
-            continue
-        fitted = M.make_estimator(model, **params).fit(data.where(F.col("fold") != f).drop("fold"))
-        fitted.save(os.path.join(fold_dir, "model"))
-        held = data.where(F.col("fold") == f)
-        fitted.predict(held).select("row_id", F.lit(f).alias("fold"), "predict").write.mode(
-            "overwrite").parquet(os.path.join(fold_dir, "oof"))
-        fitted.predict(test).select("row_id", F.lit(f).alias("fold"), "predict").write.mode(
-            "overwrite").parquet(os.path.join(fold_dir, "test"))
-        touch(spark, done)
-    folds_glob = os.path.join(base, "folds", "*")
-    oof_pred = spark.read.parquet(os.path.join(folds_glob, "oof"))
-    test_pred = spark.read.parquet(os.path.join(folds_glob, "test"))
+        fold_root = os.path.join(base, "folds", str(f))
+        done = finished_attempt(spark, fold_root)
+        if done is None:
+            done = os.path.join(fold_root, f"attempt-{uuid.uuid4().hex}")
+            fitted = M.make_estimator(model, **params).fit(
+                data.where(F.col("fold") != f).drop("fold"))
+            fitted.save(os.path.join(done, "model"))
+            held = data.where(F.col("fold") == f)
+            fitted.predict(held).select("row_id", F.lit(f).alias("fold"), "predict").write.mode(
+                "errorifexists").parquet(os.path.join(done, "oof"))
+            fitted.predict(test).select("row_id", F.lit(f).alias("fold"), "predict").write.mode(
+                "errorifexists").parquet(os.path.join(done, "test"))
+            touch(spark, os.path.join(done, "_DONE"))
+        attempts.append(done)
+    oof_pred = spark.read.parquet(*[os.path.join(a, "oof") for a in attempts])
+    test_pred = spark.read.parquet(*[os.path.join(a, "test") for a in attempts])
     lines = C.train(spark, data_dir).select("row_id", "user_id", "isbn", "rating")
     oof = (lines.join(oof_pred, "row_id")
            .select(F.lit(model).alias("model"), F.col("fold").cast("int"), "row_id", "user_id",
                    "isbn", "rating", "predict"))
-    oof.write.mode("overwrite").partitionBy("model").parquet(os.path.join(base, "oof"))
+    oof_dir = os.path.join(base, f"oof-{uuid.uuid4().hex}")
+    oof.write.mode("errorifexists").partitionBy("model").parquet(oof_dir)
     mean = train.agg(F.avg("rating")).first()[0]
     avg = test_pred.groupBy("row_id").agg(F.avg("predict").alias("predict"))
     sub = (C.requests(spark, data_dir).select("row_id", "user_id", "isbn")
            .join(avg, "row_id", "left")
            .select("row_id", "user_id", "isbn", _finite_clamped("predict", mean).alias("rating")))
-    write_submission(sub, base, submission_name(model, k))
-    return spark.read.parquet(os.path.join(base, "oof")).select(
+    write_submission(sub, os.path.join(base, "submissions", uuid.uuid4().hex),
+                     submission_name(model, k))
+    return spark.read.parquet(oof_dir).select(
         "model", "fold", "row_id", "user_id", "isbn", "rating", "predict")
 
 
+def finished_attempt(spark: SparkSession, fold_root: str) -> str | None:
+    """The first finished attempt folder of a fold, or None."""
+    fs, root = hadoop_path(spark, fold_root)
+    if not fs.exists(root):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(root))
+    for name in names:
+        path = os.path.join(fold_root, name)
+        if name.startswith("attempt-") and path_exists(spark, os.path.join(path, "_DONE")):
+            return path
+    return None
+
+
 def score_saved_models(spark: SparkSession, data_dir: str, model_dirs: list[str]) -> DataFrame:
     """Mean of the saved models' predictions per request, clamped; no fitting."""
     _, test = _prepared(spark, data_dir)
@@ -221,7 +241,12 @@ def score_saved_model(spark: SparkSession, data_dir: str, model: str = "mf", k:
     if run_dir is None:
         run_dir = run_folder(spark, "kfold")
         kfold_oof_run(spark, data_dir, model=model, k=k, out_dir=run_dir)
-    dirs = [os.path.join(run_dir, "folds", str(f), "model") for f in range(k)]
+    dirs = []
+    for f in range(k):
+        done = finished_attempt(spark, os.path.join(run_dir, "folds", str(f)))
+        if done is None:
+            raise FileNotFoundError(f"fold {f} of {run_dir} has no finished model")
+        dirs.append(os.path.join(done, "model"))
     return score_saved_models(spark, data_dir, dirs)
 
 

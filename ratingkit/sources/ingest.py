@@ -38,15 +38,15 @@ def ingest_feed(feed: DataFrame, out_dir: str) -> tuple[DataFrame, dict]:
     spark = feed.sparkSession
     lines = feed.dropDuplicates(["row_id"])
     clean, quarantine = split_feed(lines)
-    clean.write.mode("overwrite").parquet(os.path.join(out_dir, "ratings"))
-    quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    clean.write.mode("errorifexists").parquet(os.path.join(out_dir, "ratings"))
+    quarantine.write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
     read = feed.agg(F.count(F.lit(1)).alias("read"),
                     F.count_distinct("row_id").alias("distinct")).first()
     kept = spark.read.parquet(os.path.join(out_dir, "ratings")).count()
     quarantined = spark.read.parquet(os.path.join(out_dir, "quarantine")).count()
     counts = {"read": read["read"], "repeated": read["read"] - read["distinct"],
               "quarantined": quarantined, "kept": kept}
-    spark.createDataFrame([counts]).write.mode("overwrite").json(os.path.join(out_dir, "report"))
+    spark.createDataFrame([counts]).write.mode("errorifexists").json(os.path.join(out_dir, "report"))
     log.warning("rating feed: %s", counts)
     return spark.read.parquet(os.path.join(out_dir, "ratings")), counts
 
@@ -55,7 +55,7 @@ def ingest_catalog(catalog: DataFrame, out_dir: str) -> tuple[DataFrame, int]:
     """One row per isbn (repeated rows are copies); returns the table and the repeats."""
     spark = catalog.sparkSession
     books = catalog.dropDuplicates(["isbn"])
-    books.write.mode("overwrite").parquet(out_dir)
+    books.write.mode("errorifexists").parquet(out_dir)
     stats = catalog.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("isbn").alias("d")).first()
     repeated = stats["n"] - stats["d"]
     log.warning("catalog: %d repeated rows collapsed", repeated)
@@ -72,5 +72,5 @@ def ingest_readers(readers: DataFrame, out_dir: str) -> DataFrame:
     dup = readers.groupBy("user_id").count().where("count > 1").limit(1).collect()
     if dup:
         raise DuplicateKey(f"user_id {dup[0]['user_id']} occurs {dup[0]['count']} times")
-    readers.write.mode("overwrite").parquet(out_dir)
+    readers.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)

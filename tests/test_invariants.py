@@ -299,21 +299,27 @@ def test_readers_with_repeated_id_fail(spark):
 
 def test_stream_restart_is_exactly_once(spark):
     base = tempfile.mkdtemp(prefix="ratingkit-stream-")
-    incoming = os.path.join(base, "in")
+    staged = os.path.join(base, "staged")
     for i, part in enumerate([FEED[:3], FEED[3:6], FEED[6:]]):
-        _feed(spark, part).coalesce(1).write.mode("overwrite").parquet(os.path.join(incoming, f"p{i}"))
-    files = sorted(os.path.join(dp, f) for dp, _, fs in os.walk(incoming)
+        _feed(spark, part).coalesce(1).write.parquet(os.path.join(staged, f"p{i}"))
+    files = sorted(os.path.join(dp, f) for dp, _, fs in os.walk(staged)
                    for f in fs if f.endswith(".parquet"))
-    flat = os.path.join(base, "flat")
-    os.makedirs(flat)
-    for i, f in enumerate(files):
-        os.link(f, os.path.join(flat, f"part-{i}.parquet"))
+    incoming = os.path.join(base, "incoming")
+    os.makedirs(incoming)
     out, ckpt = os.path.join(base, "out"), os.path.join(base, "ckpt")
-    q = ST.start_ingest(spark, flat, out, ckpt, files_per_batch=1, available_now=False)
-    q.processAllAvailable()
-    q.stop()
-    q = ST.start_ingest(spark, flat, out, ckpt, files_per_batch=1)
-    q.awaitTermination()
+    # Two files arrive, the stream runs and is stopped; the last file (with a
+    # re-delivered line) arrives and the stream resumes from its checkpoint.
+    for i, f in enumerate(files[:2]):
+        os.link(f, os.path.join(incoming, f"part-{i}.parquet"))
+    for q in ST.start_ingest(spark, incoming, out, ckpt, files_per_batch=1, available_now=False):
+        q.processAllAvailable()
+        q.stop()
+    os.link(files[2], os.path.join(incoming, "part-2.parquet"))
+    for q in ST.start_ingest(spark, incoming, out, ckpt, files_per_batch=1):
+        q.awaitTermination()
+    # A third start with nothing new adds nothing.
+    for q in ST.start_ingest(spark, incoming, out, ckpt, files_per_batch=1):
+        q.awaitTermination()
     rows = sorted(r.row_id for r in ST.read_clean(spark, out).collect())
     assert rows == [1, 4, 6]
     assert sorted(r.row_id for r in ST.read_quarantine(spark, out).collect()) == [2, 3, 5]
@@ -389,3 +395,17 @@ def test_long_history_matches_arrays(spark, small_dir):
     for r in P.user_history_long(train).orderBy("user_id", "position").collect():
         long.setdefault(r.user_id, []).append(r.isbn)
     assert long == arrays
+
+
+def test_kfold_rerun_reuses_finished_folds(spark, small_dir):
+    base = os.path.join(tempfile.mkdtemp(prefix="ratingkit-kfold-"), "run")
+    first = TR.kfold_oof_run(spark, small_dir, model="mf", k=3, out_dir=base, rank=2, max_iter=2)
+    attempts = {f: TR.finished_attempt(spark, os.path.join(base, "folds", str(f))) for f in range(3)}
+    again = TR.kfold_oof_run(spark, small_dir, model="mf", k=3, out_dir=base, rank=2, max_iter=2)
+    assert {f: TR.finished_attempt(spark, os.path.join(base, "folds", str(f)))
+            for f in range(3)} == attempts
+    a = sorted(map(tuple, first.collect()))
+    assert a == sorted(map(tuple, again.collect()))
+    assert len({r[2] for r in a}) == len(a)
+    scored = TR.score_saved_model(spark, small_dir, k=3, run_dir=base).collect()
+    assert all(1.0 <= r.predict <= 10.0 for r in scored)
