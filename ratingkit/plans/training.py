@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import numeric as N
 from ..operators import clean as K
 from ..operators import encode as E
+from ..operators import evaluate as V
 from ..operators import features as FE
 from ..operators import models as M
 from ..operators import split as S
@@ -160,7 +161,8 @@ def train_predict_submission(spark: SparkSession, data_dir: str, model: str = "m
 
 
 def kfold_oof_run(spark: SparkSession, data_dir: str, model: str = "mf", k: int = 5,
-                  seed: int = 0, out_dir: str | None = None, **params) -> DataFrame:
+                  seed: int = 0, out_dir: str | None = None, prepared=None,
+                  **params) -> DataFrame:
     """Out-of-fold predictions for every training row and fold-averaged requests.
 
     Each fold's fitted model, held-out predictions and request predictions
@@ -170,7 +172,7 @@ def kfold_oof_run(spark: SparkSession, data_dir: str, model: str = "mf", k: int
     before is rewritten or removed.
     """
     base = out_dir or run_folder(spark, "kfold")
-    train, test = _prepared(spark, data_dir)
+    train, test = prepared or _prepared(spark, data_dir)
     folds = S.kfold_assign(train, k, seed)
     data = train.join(folds, "row_id").checkpoint()
     attempts = []
@@ -208,6 +210,49 @@ def kfold_oof_run(spark: SparkSession, data_dir: str, model: str = "mf", k: int
         "model", "fold", "row_id", "user_id", "isbn", "rating", "predict")
 
 
+def kfold_test_predictions(spark: SparkSession, run_dir: str, k: int) -> DataFrame:
+    """(fold, row_id, predict) of the request predictions of a finished K-fold run."""
+    paths = []
+    for f in range(k):
+        done = finished_attempt(spark, os.path.join(run_dir, "folds", str(f)))
+        if done is None:
+            raise FileNotFoundError(f"fold {f} of {run_dir} is not finished")
+        paths.append(os.path.join(done, "test"))
+    return spark.read.parquet(*paths)
+
+
+def ensemble_run(spark: SparkSession, data_dir: str,
+                 models=("mf", "fm", "gbt_categorical"), k: int = 5, seed: int = 0,
+                 out_dir: str | None = None) -> DataFrame:
+    """K-fold runs of several models, blend weights from their OOF rows, blended submission.
+
+    One row per model: its out-of-fold RMSE, its blend weight and the
+    blended out-of-fold RMSE.  The blended, clamped request predictions are
+    written as a submission next to the per-model runs.
+    """
+    base = out_dir or run_folder(spark, "ensemble")
+    prepared = _prepared(spark, data_dir)
+    oofs, tests = None, None
+    for name in models:
+        run = os.path.join(base, name)
+        o = kfold_oof_run(spark, data_dir, model=name, k=k, seed=seed, out_dir=run,
+                          prepared=prepared)
+        t = kfold_test_predictions(spark, run, k).select(F.lit(name).alias("model"), "fold",
+                                                         "row_id", "predict")
+        oofs = o if oofs is None else oofs.unionByName(o)
+        tests = t if tests is None else tests.unionByName(t)
+    names = sorted(models)
+    aligned = V.align_oof(oofs, names).checkpoint()
+    rows = V.complete_rows(aligned, names, drop_mismatch=True)
+    weights = V.blend_weights(aligned, names, drop_mismatch=True).checkpoint()
+    w = {r.model: r.weight for r in weights.collect()}
+    sub = V.weighted_blend_submission(tests, C.requests(spark, data_dir), w)
+    write_submission(sub, os.path.join(base, "submissions"), submission_name("ensemble", k))
+    return (V.model_rmse(rows, names).join(weights, "model")
+            .select("model", F.col("model_rmse").alias("oof_rmse"), "weight",
+                    F.col("rmse").alias("blend_rmse")))
+
+
 def finished_attempt(spark: SparkSession, fold_root: str) -> str | None:
     """The first finished attempt folder of a fold, or None."""
     fs, root = hadoop_path(spark, fold_root)

@@ -95,6 +95,7 @@ JOBS = {
     "validation_curve": training.validation_curve,
     "tune_search": training.tune_search,
     "model_holdout_report": training.model_holdout_report,
+    "ensemble_run": training.ensemble_run,
     # ingestion
     "ingest_ratings_feed": ingest.ingest_ratings_feed,
     "ingest_catalog": ingest.ingest_catalog,
