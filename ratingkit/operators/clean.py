@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ..functions import numeric as N
 from ..functions import text as X
+from ..session import checkpoint_root
 from ..sources.tables import distinct_books
-from .aggregates import mode_table, mode_value
+from .aggregates import mode_value
 
 LOCATION_COLS = ["location_country", "location_state", "location_city"]
 
@@ -23,6 +24,21 @@ def split_location_raw(readers: DataFrame, mode: str = "rest") -> DataFrame:
     return readers.select("user_id", *X.split_location_raw_cols("location", mode))
 
 
+def _mode_of_counts(counts: DataFrame, value: str, by: list[str], out: str) -> DataFrame:
+    """Most frequent non-null ``value`` per ``by`` group of a weighted count table.
+
+    ``counts`` holds a count ``_n`` per distinct row.  Nulls are ranked after
+    every non-null value instead of being filtered out, so all the mode
+    tables built on one count table share its plan (and its shuffle); a
+    group with only null values gets a null mode.
+    """
+    per_value = counts.groupBy(*by, value).agg(F.sum("_n").alias("_w"))
+    best = F.min_by(F.col(value), F.struct(F.col(value).isNull().alias("missing"),
+                                           (-F.col("_w")).alias("neg"),
+                                           F.col(value).alias("v")))
+    return per_value.groupBy(*by).agg(best.alias(out))
+
+
 def impute_location(parsed: DataFrame) -> DataFrame:
     """Fill a missing country or state from readers sharing the known parts.
 
@@ -31,13 +47,20 @@ def impute_location(parsed: DataFrame) -> DataFrame:
     state known, country missing -> modal country of that state;
     city and country known, state missing -> modal state of that pair;
     only the city known -> modal state and modal country of that city.
+
+    The readers are first reduced to one count per distinct (country, state,
+    city) triple, combined on the map side and checkpointed; the four mode
+    tables are small aggregates of that one table, so the raw locations are
+    parsed for it once instead of once per mode table.  Join keys that are
+    null never match, so a group keyed on a missing part is never used.
     """
     c, s, t = LOCATION_COLS[0], LOCATION_COLS[1], LOCATION_COLS[2]
-    country_by_state = mode_table(parsed, c, [s], out="_c_by_s").drop("_c_by_s_count")
-    state_by_pair = mode_table(parsed.where(F.col(c).isNotNull()), s, [t, c],
-                               out="_s_by_tc").drop("_s_by_tc_count")
-    state_by_city = mode_table(parsed, s, [t], out="_s_by_t").drop("_s_by_t_count")
-    country_by_city = mode_table(parsed, c, [t], out="_c_by_t").drop("_c_by_t_count")
+    checkpoint_root(parsed.sparkSession)
+    triples = parsed.groupBy(c, s, t).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    country_by_state = _mode_of_counts(triples, c, [s], "_c_by_s")
+    state_by_pair = _mode_of_counts(triples, s, [t, c], "_s_by_tc")
+    state_by_city = _mode_of_counts(triples, s, [t], "_s_by_t")
+    country_by_city = _mode_of_counts(triples, c, [t], "_c_by_t")
 
     case1 = F.col(s).isNotNull() & F.col(c).isNull()
     case2 = F.col(t).isNotNull() & F.col(c).isNotNull() & F.col(s).isNull()
