@@ -278,10 +278,12 @@ def score_saved_models(spark: SparkSession, data_dir: str, model_dirs: list[str]
 
 
 def score_saved_model(spark: SparkSession, data_dir: str, model: str = "mf", k: int = 5,
-                      run_dir: str | None = None) -> DataFrame:
-    """Reload the fold models of a K-fold run and score the requests.
+                      run_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Reload the fold models of a K-fold run, score the requests, write the submission.
 
     Without ``run_dir`` a K-fold run is made first so there are models to load.
+    The submission is written to ``out_dir`` (a fresh run folder by default)
+    and read back, so the returned rows are the ones on disk.
     """
     if run_dir is None:
         run_dir = run_folder(spark, "kfold")
@@ -292,7 +294,12 @@ def score_saved_model(spark: SparkSession, data_dir: str, model: str = "mf", k:
         if done is None:
             raise FileNotFoundError(f"fold {f} of {run_dir} has no finished model")
         dirs.append(os.path.join(done, "model"))
-    return score_saved_models(spark, data_dir, dirs)
+    sub = score_saved_models(spark, data_dir, dirs)
+    base = out_dir or run_folder(spark, "submissions")
+    name = submission_name(model, k)
+    write_submission(sub, base, name)
+    return spark.read.schema("row_id bigint, predict double").option("header", True).csv(
+        os.path.join(base, name))
 
 
 def feature_importance(spark: SparkSession, data_dir: str, **params) -> DataFrame:

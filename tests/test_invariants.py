@@ -409,3 +409,12 @@ def test_kfold_rerun_reuses_finished_folds(spark, small_dir):
     assert len({r[2] for r in a}) == len(a)
     scored = TR.score_saved_model(spark, small_dir, k=3, run_dir=base).collect()
     assert all(1.0 <= r.predict <= 10.0 for r in scored)
+    saved = spark.read.parquet(*[os.path.join(attempts[f], "test") for f in range(3)])
+    means = {r.row_id: min(max(r.p, 1.0), 10.0)
+             for r in saved.groupBy("row_id").agg(F.avg("predict").alias("p")).collect()}
+    got = {r.row_id: r.predict for r in scored}
+    assert got.keys() == means.keys()
+    assert all(math.isclose(got[k], means[k], abs_tol=1e-9) for k in got)
+    twice = {r.row_id: r.predict
+             for r in TR.score_saved_model(spark, small_dir, k=3, run_dir=base).collect()}
+    assert twice == got
