@@ -155,6 +155,18 @@ def test_vector_store_reloads(spark, small_dir):
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
 
 
+def test_embed_text_saves_and_reloads(spark, small_dir):
+    path = os.path.join(tempfile.mkdtemp(prefix="ratingkit-emb-"), "vectors")
+    first = sorted(map(tuple, PT.embed_text(spark, small_dir, width=8, path=path).collect()))
+    assert PT.latest_vector_version(spark, path) is not None
+
+    def refuse(texts):
+        raise AssertionError("reloading must not encode")
+
+    again = PT.embed_text(spark, small_dir, width=8, encoder=refuse, path=path, reload=True)
+    assert sorted(map(tuple, again.collect())) == first
+
+
 def test_text_cluster_laws(spark, small_dir):
     a = TX.text_clusters(PT.C.books(spark, small_dir), k=4, seed=1).collect()
     b = TX.text_clusters(PT.C.books(spark, small_dir), k=4, seed=1).collect()
