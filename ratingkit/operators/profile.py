@@ -238,10 +238,12 @@ def rating_bands(train: DataFrame) -> DataFrame:
     spark = train.sparkSession
     bands = spark.createDataFrame([("low",), ("mid",), ("high",)], "band string")
     counts = train.groupBy(_band(F.col("rating")).alias("band")).agg(_n().alias("count"))
-    total = train.agg(_n()).scalar()
+    # Three band rows: the total is a window over them, not a second pass over the ratings.
+    everything = Window.partitionBy()
     return (bands.join(counts, "band", "left")
             .select("band", F.coalesce("count", F.lit(0)).alias("count"))
-            .select("band", "count", (F.col("count") * 100.0 / total).alias("share_pct")))
+            .select("band", "count",
+                    (F.col("count") * 100.0 / F.sum("count").over(everything)).alias("share_pct")))
 
 
 def user_history(readers: DataFrame, train: DataFrame) -> DataFrame:
@@ -387,11 +389,12 @@ def ecdf(parts: list[tuple[str, DataFrame, str]]) -> DataFrame:
 
 def cumulative_coverage(train: DataFrame) -> DataFrame:
     """Share of all ratings held by the top r readers or books, for every r."""
-    total = train.agg(_n()).scalar()
     out = None
     for kind, key in [("user", F.col("user_id").cast("string")), ("book", F.col("isbn"))]:
         counts = train.groupBy(key.alias("entity")).agg(_n().alias("count"))
         ranked = global_rank(counts, [F.desc("count"), F.asc("entity")], weight="count")
+        # The running sum of the last rank is the number of ratings.
+        total = ranked.agg(F.max("cum")).scalar()
         one = ranked.select(F.lit(kind).alias("kind"), F.col("rank").cast("long"),
                             "entity", "count", (F.col("cum") * 100.0 / total).alias("cum_pct"))
         out = one if out is None else out.unionByName(one)
@@ -401,18 +404,27 @@ def cumulative_coverage(train: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- summaries
 
 def ratings_summary(train: DataFrame) -> DataFrame:
+    """One row of sizes, moments, mode, sparsity, singletons and bands.
+
+    The reader and book counts come from one grouped count per key (combined
+    on the map side), which also gives the singletons, instead of distinct
+    counts that would copy every rating once per distinct column.
+    """
     base = train.agg(
-        _n().alias("n_ratings"), F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("isbn").alias("n_books"), F.avg("rating").alias("mean"),
+        _n().alias("n_ratings"), F.avg("rating").alias("mean"),
         F.median("rating").alias("median"), F.stddev_samp("rating").alias("std"),
         F.min("rating").alias("min"), F.max("rating").alias("max"),
         F.count_if(F.col("rating") <= 5).alias("_low"),
         F.count_if(F.col("rating") >= 8).alias("_high"))
     mode = mode_table(train, "rating").select("rating").scalar()
-    singles = {}
+    entities, singles = {}, {}
     for key in ["user_id", "isbn"]:
-        singles[key] = (train.groupBy(key).agg(_n().alias("c"))
-                        .agg(F.count_if(F.col("c") == 1)).scalar())
+        per = (train.groupBy(key).agg(_n().alias("c"))
+               .agg(_n().alias("n"), F.count_if(F.col("c") == 1).alias("single")))
+        one = per.select(F.struct("n", "single").alias("s")).scalar()
+        entities[key], singles[key] = one["n"], one["single"]
+    base = base.select("*", entities["user_id"].alias("n_users"),
+                       entities["isbn"].alias("n_books"))
     d, s = _sparsity_cols(F.col("n_ratings"), F.col("n_users"), F.col("n_books"))
     n = F.col("n_ratings")
     return base.select(

@@ -30,6 +30,17 @@ def train(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_ratings(feed(spark, data_dir))
 
 
+def train_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training ratings, de-duplicated once and written as a Parquet table.
+
+    For jobs that aggregate the ratings along several keys: each aggregate
+    prunes different columns, so Spark cannot share one de-duplication among
+    them; reading the written table instead costs a columnar scan per
+    aggregate rather than a shuffle of the whole feed.
+    """
+    return write_parquet(train(spark, data_dir), None, "training_ratings")
+
+
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rating_requests")
 

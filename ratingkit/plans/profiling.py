@@ -77,11 +77,11 @@ def iqr_outliers(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFram
 
 
 def entity_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.entity_rating_stats(C.train(spark, data_dir))
+    return P.entity_rating_stats(C.train_table(spark, data_dir))
 
 
 def group_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.group_size_stats(C.train(spark, data_dir), C.books(spark, data_dir))
+    return P.group_size_stats(C.train_table(spark, data_dir), C.books(spark, data_dir))
 
 
 def matrix_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def matrix_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cold_start_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.cold_start_share(C.train(spark, data_dir))
+    return P.cold_start_share(C.train_table(spark, data_dir))
 
 
 def rating_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,11 +122,11 @@ def category_mean_year(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
 
 
 def rating_pivot(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
-    return P.rating_pivot(C.train(spark, data_dir), n)
+    return P.rating_pivot(C.train_table(spark, data_dir), n)
 
 
 def ratings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.ratings_summary(C.train(spark, data_dir))
+    return P.ratings_summary(C.train_table(spark, data_dir))
 
 
 def users_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +152,7 @@ def top_k_values(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def top_k_per_user(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return P.top_k_per_user(C.train(spark, data_dir), C.books(spark, data_dir), k)
+    return P.top_k_per_user(C.train_table(spark, data_dir), C.books(spark, data_dir), k)
 
 
 def ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +161,7 @@ def ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cumulative_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.cumulative_coverage(C.train(spark, data_dir))
+    return P.cumulative_coverage(C.train_table(spark, data_dir))
 
 
 def age_bins(spark: SparkSession, data_dir: str) -> DataFrame:
