@@ -115,22 +115,35 @@ def build_vocab(rows: DataFrame, fields: list[str] = FIELDS) -> DataFrame:
     return vocab_from_parts([(rows, fields)])
 
 
-# Vocabularies with at most this many labels are broadcast to the joins that use them.
+# A field's vocabulary is broadcast to the joins that use it only when both
+# its label count and its label bytes are known to be under these bounds.
 BROADCAST_LABELS = 1_000_000
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def field_sizes(vocab: DataFrame) -> dict[str, int]:
-    """Labels per field (one row per field reaches the driver)."""
-    return {r[0]: r[1] for r in vocab.groupBy("field").count().collect()}
+def field_sizes(vocab: DataFrame) -> dict[str, tuple[int, int]]:
+    """Labels and label bytes (UTF-8 plus a code) per field; one row per field reaches the driver."""
+    rows = vocab.groupBy("field").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.octet_length("label") + F.lit(8)).alias("b")).collect()
+    return {r["field"]: (r["n"], r["b"] or 0) for r in rows}
+
+
+def _broadcastable(size) -> bool:
+    if size is None:
+        return False
+    labels, nbytes = size
+    return labels <= BROADCAST_LABELS and nbytes <= BROADCAST_BYTES
 
 
 def label_encode(rows: DataFrame, vocab: DataFrame, fields: list[str] = FIELDS,
                  keep: list[str] = ("row_id", "split", "rating"),
-                 sizes: dict[str, int] | None = None) -> DataFrame:
+                 sizes: dict[str, tuple[int, int]] | None = None) -> DataFrame:
     """Replace each field by its code; a null value takes the code of 'unknown'.
 
-    A field's vocabulary is broadcast when its label count is known to be
-    under ``BROADCAST_LABELS``; larger ones go through a shuffle join.
+    A field's vocabulary is broadcast when its measured label count and bytes
+    are under ``BROADCAST_LABELS`` and ``BROADCAST_BYTES``; larger ones go
+    through a shuffle join.
     """
     sizes = sizes if sizes is not None else field_sizes(vocab)
     dtypes = dict(rows.dtypes)
@@ -138,7 +151,7 @@ def label_encode(rows: DataFrame, vocab: DataFrame, fields: list[str] = FIELDS,
     for f in fields:
         codes = vocab.where(F.col("field") == f).select(
             F.col("label").alias(f), F.col("idx").alias(f"_{f}"))
-        if sizes.get(f, BROADCAST_LABELS + 1) <= BROADCAST_LABELS:
+        if _broadcastable(sizes.get(f)):
             codes = F.broadcast(codes)
         out = out.join(codes, f, "left").drop(f).withColumnRenamed(f"_{f}", f)
     return out.select(*keep, *fields)
