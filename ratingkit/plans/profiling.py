@@ -139,7 +139,7 @@ def books_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_k_values(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    tr = C.train(spark, data_dir)
+    tr = C.train_table(spark, data_dir)
     bk = C.books(spark, data_dir)
     return P.top_k_values([
         ("user_id", tr, F.col("user_id")),
