@@ -129,8 +129,10 @@ def text_clusters(books: DataFrame, k: int = 20, seed: int = 0, width: int = 1 <
     spark = books.sparkSession
     nparts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     for name in fields:
+        # Checkpointed: the bag count, the IDF fit and KMeans all read these
+        # texts, in this fixed partitioning and order.
         texts = (out.select(F.col(name).alias("text")).where("text IS NOT NULL").distinct()
-                 .repartition(nparts, "text").sortWithinPartitions("text"))
+                 .repartition(nparts, "text").sortWithinPartitions("text").checkpoint())
         # Texts with the same bag of words share a vector; with fewer distinct
         # bags than k, each bag can have its own cluster.
         bag = F.array_join(F.array_sort(F.filter(F.split(F.lower("text"), r"\W+"),
