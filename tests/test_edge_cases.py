@@ -77,6 +77,30 @@ def test_impute_location_cases(spark):
     assert got[6] == (None, None, "nowhere")
 
 
+def test_impute_location_counts_ties_and_null_only_groups(spark):
+    rows = [
+        # State "wa": countries usa twice (one reader repeated), canada twice -> tie, canada.
+        (1, "usa", "wa", "a"), (2, "usa", "wa", "a"), (3, "canada", "wa", "b"),
+        (4, "canada", "wa", "c"), (5, None, "wa", None),
+        # State "zz" is known only with a missing country: no donor.
+        (6, None, "zz", "d"), (7, None, "zz", None),
+        # City "e": states x (3 readers) and y (2); countries q (3 readers) and p (2).
+        (8, "p", "x", "e"), (9, "p", "x", "e"), (10, "q", "x", "e"),
+        (11, None, "y", "e"), (12, "q", "y", "e"), (13, None, None, "e"),
+        # City "e" with country "q": states x once and y once -> tie, x.
+        (14, "q", None, "e"),
+    ]
+    df = spark.createDataFrame(rows, "user_id long, location_country string, "
+                                     "location_state string, location_city string")
+    got = {r.user_id: (r.location_country, r.location_state, r.location_city)
+           for r in K.impute_location(df).collect()}
+    assert got[5] == ("canada", "wa", None)
+    assert got[6] == (None, "zz", "d") and got[7] == (None, "zz", None)
+    assert got[13] == ("q", "x", "e")
+    assert got[14] == ("q", "x", "e")
+    assert got[1] == ("usa", "wa", "a")
+
+
 def test_mode_fill_takes_smallest_on_tie(spark):
     df = spark.createDataFrame([(1, 3.0), (2, 1.0), (3, 3.0), (4, 1.0), (5, None)],
                                "user_id long, age double")
