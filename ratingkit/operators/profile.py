@@ -457,28 +457,48 @@ def users_summary(readers: DataFrame) -> DataFrame:
         "na_locations")
 
 
+# (catalog column, distinct-count output, most-frequent-value output) of the catalog summary.
+SUMMARY_FIELDS = [("book_title", "n_titles", None),
+                  ("book_author", "n_authors", "top_author"),
+                  ("publisher", "n_publishers", "top_publisher"),
+                  ("language", "n_languages", "top_language")]
+
+
 def books_summary(books: DataFrame, covers: DataFrame) -> DataFrame:
+    """One row describing the catalog.
+
+    The distinct counts and the most frequent values of the text columns all
+    come from one count per (column, value) pair, combined on the map side
+    and folded into one row, rather than one pass over the books per column.
+    """
     with_img = books.join(covers.select("img_path").distinct(), "img_path", "left_semi")
     base = books.agg(
-        _n().alias("n_books"), F.count_distinct("book_title").alias("n_titles"),
-        F.count_distinct("book_author").alias("n_authors"),
-        F.count_distinct("publisher").alias("n_publishers"),
-        F.count_distinct("language").alias("n_languages"),
+        _n().alias("n_books"),
         F.min("year_of_publication").alias("min_year"),
         F.max("year_of_publication").alias("max_year"),
         F.count("summary").alias("_s"), F.count("category").alias("_c"))
-    tops = {c: mode_table(books, c).select(F.struct("*").alias("s")).scalar()
-            for c in ["book_author", "publisher", "language"]}
+    pairs = books.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value"))
+        for c, _, _ in SUMMARY_FIELDS])).alias("p")).select("p.*").where("value IS NOT NULL")
+    per_value = pairs.groupBy("field", "value").agg(_n().alias("c"))
+    best = F.min_by(F.struct(F.col("value").alias("v"), F.col("c").alias("n")),
+                    F.struct((-F.col("c")).alias("neg"), F.col("value").alias("v")))
+    per_field = per_value.groupBy("field").agg(_n().alias("d"), best.alias("top"))
+    wide = per_field.agg(
+        *[F.max(F.when(F.col("field") == c, F.col("d"))).alias(d) for c, d, _ in SUMMARY_FIELDS],
+        *[F.max(F.when(F.col("field") == c, F.col("top"))).alias(t)
+          for c, _, t in SUMMARY_FIELDS if t])
+    w = wide.select(F.struct("*").alias("s")).scalar()
     n_img = with_img.agg(_n()).scalar()
     n = F.col("n_books")
+    tops = []
+    for _, _, t in SUMMARY_FIELDS:
+        if t:
+            tops += [w[t]["v"].alias(t), w[t]["n"].alias(f"{t}_count")]
     return base.select(
-        "n_books", "n_titles", "n_authors", "n_publishers", "n_languages",
-        tops["book_author"]["book_author"].alias("top_author"),
-        tops["book_author"]["book_author_count"].alias("top_author_count"),
-        tops["publisher"]["publisher"].alias("top_publisher"),
-        tops["publisher"]["publisher_count"].alias("top_publisher_count"),
-        tops["language"]["language"].alias("top_language"),
-        tops["language"]["language_count"].alias("top_language_count"),
+        "n_books",
+        *[F.coalesce(w[d], F.lit(0)).cast("long").alias(d) for _, d, _ in SUMMARY_FIELDS],
+        *tops,
         "min_year", "max_year",
         (F.col("_s") * 100.0 / n).alias("summary_pct"),
         (F.col("_c") * 100.0 / n).alias("category_pct"),
