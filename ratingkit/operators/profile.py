@@ -437,6 +437,20 @@ def ratings_summary(train: DataFrame) -> DataFrame:
         (F.col("_high") * 100.0 / n).alias("high_pct"))
 
 
+def _nonnull_mode(counts: DataFrame, value: str) -> DataFrame:
+    """One struct column: the most frequent non-null ``value`` of a (value, _n) table
+    and its count (ties to the smallest; both null when every value is null).
+
+    Nulls rank last instead of being filtered out, so every use of ``counts``
+    stays the same plan and Spark runs it once.
+    """
+    best = F.min_by(F.struct(F.col(value).alias(value), F.col("_n").alias(f"{value}_count")),
+                    F.struct(F.col(value).isNull().alias("missing"),
+                             (-F.col("_n")).alias("neg"), F.col(value).alias("v")))
+    top = counts.agg(best.alias("t"))
+    return top.select(F.when(F.col(f"t.{value}").isNotNull(), F.col("t")).alias("s"))
+
+
 def users_summary(readers: DataFrame) -> DataFrame:
     age = F.col("age")
     base = readers.agg(
@@ -444,9 +458,13 @@ def users_summary(readers: DataFrame) -> DataFrame:
         F.min(age).alias("min_age"), F.max(age).alias("max_age"),
         F.avg(age).alias("mean_age"), F.median(age).alias("median_age"),
         F.count_if(F.lower(F.col("location")).contains("n/a")).alias("na_locations"))
-    countries = readers.select(X.parse_location_cols("location")[0].alias("country"))
-    top_c = mode_table(countries, "country").select(F.struct("*").alias("s")).scalar()
-    top_l = mode_table(readers, "location").select(F.struct("*").alias("s")).scalar()
+    # Both modes come from one count per distinct location: a reader's country
+    # is a function of the location, so it is parsed once per distinct value.
+    per_location = readers.groupBy("location").agg(_n().alias("_n"))
+    top_l = _nonnull_mode(per_location, "location").scalar()
+    per_country = per_location.groupBy(
+        X.parse_location_cols("location")[0].alias("country")).agg(F.sum("_n").alias("_n"))
+    top_c = _nonnull_mode(per_country, "country").scalar()
     return base.select(
         "n_users", "n_with_age",
         (F.col("n_with_age") * 100.0 / F.col("n_users")).alias("age_coverage_pct"),
