@@ -156,8 +156,7 @@ def train_predict_submission(spark: SparkSession, data_dir: str, model: str = "m
            .join(pred, "row_id", "left")
            .select("row_id", "user_id", "isbn",
                    F.coalesce("rating", N.clip(F.lit(mean), 1.0, 10.0)).alias("rating")))
-    write_submission(sub, base, submission_name(model))
-    return sub
+    return write_submission(sub, base, submission_name(model))
 
 
 def kfold_oof_run(spark: SparkSession, data_dir: str, model: str = "mf", k: int = 5,
@@ -297,9 +296,7 @@ def score_saved_model(spark: SparkSession, data_dir: str, model: str = "mf", k:
     sub = score_saved_models(spark, data_dir, dirs)
     base = out_dir or run_folder(spark, "submissions")
     name = submission_name(model, k)
-    write_submission(sub, base, name)
-    return spark.read.schema("row_id bigint, predict double").option("header", True).csv(
-        os.path.join(base, name))
+    return write_submission(sub, base, name)
 
 
 def feature_importance(spark: SparkSession, data_dir: str, **params) -> DataFrame:
