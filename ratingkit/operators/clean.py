@@ -39,7 +39,7 @@ def _mode_of_counts(counts: DataFrame, value: str, by: list[str], out: str) -> D
     return per_value.groupBy(*by).agg(best.alias(out))
 
 
-def impute_location(parsed: DataFrame) -> DataFrame:
+def impute_location(parsed: DataFrame, carry: list[str] = ()) -> DataFrame:
     """Fill a missing country or state from readers sharing the known parts.
 
     All modes come from the parsed table before any fill, so the result does
@@ -53,6 +53,7 @@ def impute_location(parsed: DataFrame) -> DataFrame:
     tables are small aggregates of that one table, so the raw locations are
     parsed for it once instead of once per mode table.  Join keys that are
     null never match, so a group keyed on a missing part is never used.
+    ``carry`` columns of ``parsed`` are passed through unchanged.
     """
     c, s, t = LOCATION_COLS[0], LOCATION_COLS[1], LOCATION_COLS[2]
     checkpoint_root(parsed.sparkSession)
@@ -77,7 +78,7 @@ def impute_location(parsed: DataFrame) -> DataFrame:
     state = (F.when(case2, F.col("_s_by_tc"))
              .when(case3, F.col("_s_by_t"))
              .otherwise(F.col(s)))
-    return joined.select("user_id", country.alias(c), state.alias(s), F.col(t))
+    return joined.select("user_id", *carry, country.alias(c), state.alias(s), F.col(t))
 
 
 def fill_mode(df: DataFrame, cols: list[str], source: DataFrame | None = None) -> DataFrame:
@@ -90,13 +91,15 @@ def fill_mode(df: DataFrame, cols: list[str], source: DataFrame | None = None) -
 
 
 def prepare_users(readers: DataFrame, age_lo: float = 19, age_hi: float = 57) -> DataFrame:
-    """Reader features: imputed and clamped age, its decade, imputed places."""
+    """Reader features: imputed and clamped age, its decade, imputed places.
+
+    The age rides along through the location imputation, so the readers are
+    not joined back to their own places.
+    """
     age = N.clip(F.coalesce(F.col("age"), mode_value(readers, "age")), age_lo, age_hi)
-    ages = readers.select("user_id", age.alias("age"))
-    ages = ages.withColumn("age_range", N.decade("age"))
-    places = impute_location(parse_location(readers))
-    return ages.join(places, "user_id", "left").select(
-        "user_id", "age", "age_range", *LOCATION_COLS)
+    parsed = readers.select("user_id", "age", *X.parse_location_cols("location"))
+    places = impute_location(parsed, carry=["age"]).withColumn("age", age)
+    return places.select("user_id", "age", N.decade("age").alias("age_range"), *LOCATION_COLS)
 
 
 def first_category(catalog: DataFrame) -> DataFrame:
