@@ -112,15 +112,24 @@ def parse_category_list(catalog: DataFrame) -> DataFrame:
         "isbn", X.category_list("category").alias("categories"))
 
 
+def book_feature_cols(books: DataFrame) -> dict:
+    """The cleaned book columns other than isbn, by name, over distinct books."""
+    return {
+        "book_title": F.col("book_title"),
+        "book_author": F.col("book_author"),
+        "publisher": F.col("publisher"),
+        "language": F.coalesce(F.col("language"), mode_value(books, "language")),
+        "category": X.first_category("category"),
+        "year_of_publication": F.col("year_of_publication"),
+        "publication_range": N.decade("year_of_publication"),
+    }
+
+
 def prepare_books(catalog: DataFrame) -> DataFrame:
     """Book features: first category, imputed language, publication decade."""
     books = distinct_books(catalog)
-    return books.select(
-        "isbn", "book_title", "book_author", "publisher",
-        F.coalesce(F.col("language"), mode_value(books, "language")).alias("language"),
-        X.first_category("category").alias("category"),
-        "year_of_publication",
-        N.decade("year_of_publication").alias("publication_range"))
+    cols = book_feature_cols(books)
+    return books.select("isbn", *[e.alias(n) for n, e in cols.items()])
 
 
 def clean_summaries(catalog: DataFrame) -> DataFrame:

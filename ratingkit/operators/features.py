@@ -89,20 +89,27 @@ def missing_flag(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
     return df.withColumn(out or f"{col}_missing_flag", F.col(col).isNull().cast("int"))
 
 
-def derived_book_columns(books: DataFrame, train: DataFrame) -> DataFrame:
+def derived_book_columns(books: DataFrame, train: DataFrame,
+                         carry: dict | None = None) -> DataFrame:
     """Every derived column of the processed books table, from distinct books.
 
     One grouped aggregate per key (publisher, author, normalized title,
     title-and-author edition) computes all of that key's statistics at once,
     each joined back on its key; the per-book review counts are aggregated
-    once and shared by the publisher and author sums.
+    once and shared by the publisher and author sums.  ``carry`` maps output
+    names to further expressions over ``books`` that ride along, so callers
+    that need them do not join the books to this result again; the names
+    ``publisher`` and ``book_author`` pass the raw columns through.
     """
+    carry = carry or {}
+    raw = {"publisher", "book_author"}
     b = books.select(
         "isbn", "publisher", "book_author",
         X.normalize_name("book_title").alias("title_norm"),
         X.normalize_name("book_author").alias("author_norm"),
         N.clip("year_of_publication", 1950, 2025).alias("year_of_publication_clipped"),
-        F.col("category").isNull().cast("int").alias("category_missing_flag"))
+        F.col("category").isNull().cast("int").alias("category_missing_flag"),
+        *[e.alias(n) for n, e in carry.items() if n not in raw])
     b = b.join(book_review_counts(train), "isbn", "left").withColumn(
         "review_count", F.coalesce("review_count", F.lit(0)))
     per_publisher = (b.where(F.col("publisher").isNotNull()).groupBy("publisher")
@@ -125,7 +132,8 @@ def derived_book_columns(books: DataFrame, train: DataFrame) -> DataFrame:
         F.coalesce("_canon", "isbn").alias("canonical_id"), "category_missing_flag",
         "year_of_publication_clipped",
         (F.lit(2025.0) - F.col("year_of_publication_clipped")).alias("age_of_book"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
+        *carry)
 
 
 def processed_books(catalog: DataFrame, train: DataFrame,

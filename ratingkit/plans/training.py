@@ -34,12 +34,15 @@ COUNT_COLS = ["publisher_book_count", "publisher_review_count", "author_book_cou
 
 
 def book_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared book columns plus the processed-book columns the models use."""
-    catalog = C.catalog(spark, data_dir)
+    """Prepared book columns plus the processed-book columns the models use.
+
+    Both come from one de-duplicated catalog: the prepared columns ride along
+    through the derived-column joins.
+    """
     books = C.books(spark, data_dir).checkpoint()
-    extra = FE.derived_book_columns(books, C.train(spark, data_dir)).drop(
+    return FE.derived_book_columns(books, C.train(spark, data_dir),
+                                   carry=K.book_feature_cols(books)).drop(
         "category_missing_flag")
-    return K.prepare_books(catalog).join(extra, "isbn")
 
 
 def feature_table(spark: SparkSession, data_dir: str, validate: bool = False):
