@@ -140,7 +140,8 @@ def processed_books(catalog: DataFrame, train: DataFrame,
                     clusters: DataFrame | None = None) -> DataFrame:
     """The processed books table: catalog columns plus every derived column."""
     books = distinct_books(catalog).select(*CATALOG_COLS).checkpoint()
-    out = books.join(derived_book_columns(books, train), "isbn")
+    out = derived_book_columns(books, train,
+                               carry={c: F.col(c) for c in CATALOG_COLS if c != "isbn"})
     cols = CATALOG_COLS + [
         "title_norm", "author_norm", "canonical_id", "category_missing_flag",
         "year_of_publication_clipped", "age_of_book", "publisher_book_count",
