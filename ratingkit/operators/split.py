@@ -26,10 +26,14 @@ def _ranked(df: DataFrame, key: str, seed: int) -> DataFrame:
 
 def holdout_split(df: DataFrame, ratio: float = 0.1, seed: int = 0,
                   key: str = "row_id") -> DataFrame:
-    """Exactly ceil(n * ratio) rows get split 'valid', the rest 'train'."""
-    n = df.count()
-    n_valid = math.ceil(n * ratio) if ratio > 0 else 0
+    """Exactly ceil(n * ratio) rows get split 'valid', the rest 'train'.
+
+    ``n`` is counted on the checkpointed ranking, not by another pass over
+    the input.
+    """
     ranked = _ranked(df, key, seed)
+    n = ranked.count()
+    n_valid = math.ceil(n * ratio) if ratio > 0 else 0
     return ranked.select(key, F.when(F.col("rank") <= n_valid, "valid")
                          .otherwise("train").alias("split"))
 
@@ -43,10 +47,9 @@ def kfold_assign(df: DataFrame, k: int = 5, seed: int = 0, key: str = "row_id")
 def sample_users(df: DataFrame, fraction: float = 0.1, seed: int = 0,
                  user: str = "user_id", key: str = "row_id") -> DataFrame:
     """All rows of floor(users * fraction) seeded-random readers become 'valid'."""
-    users = df.select(user).distinct()
-    u = users.count()
+    ranked = _ranked(df.select(user).distinct(), user, seed)
+    u = ranked.count()
     n_pick = math.floor(u * fraction)
-    picked = _ranked(users, user, seed).where(F.col("rank") <= n_pick).select(
-        user, F.lit(True).alias("_pick"))
+    picked = ranked.where(F.col("rank") <= n_pick).select(user, F.lit(True).alias("_pick"))
     return (df.select(key, user).join(picked, user, "left")
             .select(key, user, F.when(F.col("_pick"), "valid").otherwise("train").alias("split")))
