@@ -106,17 +106,37 @@ def distinct_counts(tables: list[tuple[str, DataFrame]]) -> DataFrame:
 
 
 def duplicate_keys(catalog: DataFrame, feed: DataFrame) -> DataFrame:
-    """Keys occurring more than once, with their surplus rows."""
-    def dup(df, check, key_expr):
-        return (df.groupBy(key_expr.alias("key_value")).agg(_n().alias("occurrences"))
-                .where("occurrences > 1")
-                .select(F.lit(check).alias("check_name"), "key_value", "occurrences",
+    """Keys occurring more than once, with their surplus rows.
+
+    The feed is grouped by row_id once.  That aggregate yields each row_id's
+    number of lines and one line per row_id; the repeated row_ids and every
+    line's (reader, book) pair are then counted together in one more
+    aggregate, so the feed itself is shuffled once for both of its checks.
+    """
+    def surplus(counts):
+        return (counts.where("occurrences > 1")
+                .select("check_name", "key_value", "occurrences",
                         (F.col("occurrences") - 1).alias("surplus")))
-    lines = feed.dropDuplicates(["row_id"])
-    return (dup(catalog, "catalog_isbn", F.col("isbn"))
-            .unionByName(dup(feed, "feed_row_id", F.col("row_id").cast("string")))
-            .unionByName(dup(lines, "feed_pair",
-                             F.concat_ws("|", F.col("user_id").cast("string"), F.col("isbn")))))
+
+    isbns = (catalog.groupBy(F.lit("catalog_isbn").alias("check_name"),
+                             F.col("isbn").alias("key_value"))
+             .agg(_n().alias("occurrences")))
+    # Lines sharing a row_id are copies, so any one of them stands for the row.
+    per_row = feed.groupBy("row_id").agg(
+        _n().alias("occurrences"), F.first("user_id").alias("user_id"),
+        F.first("isbn").alias("isbn"))
+    row_key = F.struct(F.lit("feed_row_id").alias("check_name"),
+                       F.col("row_id").cast("string").alias("key_value"),
+                       F.col("occurrences").alias("n"))
+    pair_key = F.struct(F.lit("feed_pair").alias("check_name"),
+                        F.concat_ws("|", F.col("user_id").cast("string"), F.col("isbn"))
+                        .alias("key_value"),
+                        F.lit(1).cast("long").alias("n"))
+    keys = per_row.select(F.explode(
+        F.when(F.col("occurrences") > 1, F.array(row_key, pair_key))
+        .otherwise(F.array(pair_key))).alias("k")).select("k.*")
+    feed_counts = keys.groupBy("check_name", "key_value").agg(F.sum("n").alias("occurrences"))
+    return surplus(isbns).unionByName(surplus(feed_counts))
 
 
 def value_distribution(parts: list[tuple[str, DataFrame, object]]) -> DataFrame:
