@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,18 +34,23 @@ def ingest_feed(feed: DataFrame, out_dir: str) -> tuple[DataFrame, dict]:
     """Keep one line per row_id, quarantine invalid lines, write both tables.
 
     Returns the clean table (read back) and the counts of lines read,
-    repeated, quarantined and kept.
+    repeated, quarantined and kept.  The de-duplicated lines are persisted
+    while both tables are written, so the feed is shuffled once; the clean
+    and quarantined tables hold one line per row_id between them, so the
+    repeated count needs no distinct count of its own.
     """
     spark = feed.sparkSession
-    lines = feed.dropDuplicates(["row_id"])
-    clean, quarantine = split_feed(lines)
-    clean.write.mode("errorifexists").parquet(os.path.join(out_dir, "ratings"))
-    quarantine.write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
-    read = feed.agg(F.count(F.lit(1)).alias("read"),
-                    F.count_distinct("row_id").alias("distinct")).first()
+    lines = feed.dropDuplicates(["row_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean, quarantine = split_feed(lines)
+        clean.write.mode("errorifexists").parquet(os.path.join(out_dir, "ratings"))
+        quarantine.write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
+    finally:
+        lines.unpersist()
+    read = feed.count()
     kept = spark.read.parquet(os.path.join(out_dir, "ratings")).count()
     quarantined = spark.read.parquet(os.path.join(out_dir, "quarantine")).count()
-    counts = {"read": read["read"], "repeated": read["read"] - read["distinct"],
+    counts = {"read": read, "repeated": read - kept - quarantined,
               "quarantined": quarantined, "kept": kept}
     spark.createDataFrame([counts]).write.mode("errorifexists").json(os.path.join(out_dir, "report"))
     log.warning("rating feed: %s", counts)
