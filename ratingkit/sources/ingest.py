@@ -58,12 +58,16 @@ def ingest_feed(feed: DataFrame, out_dir: str) -> tuple[DataFrame, dict]:
 
 
 def ingest_catalog(catalog: DataFrame, out_dir: str) -> tuple[DataFrame, int]:
-    """One row per isbn (repeated rows are copies); returns the table and the repeats."""
+    """One row per isbn (repeated rows are copies); returns the table and the repeats.
+
+    The repeats are the rows read minus the rows written, so no distinct
+    count of the catalog is needed.
+    """
     spark = catalog.sparkSession
     books = catalog.dropDuplicates(["isbn"])
     books.write.mode("errorifexists").parquet(out_dir)
-    stats = catalog.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("isbn").alias("d")).first()
-    repeated = stats["n"] - stats["d"]
+    written = spark.read.parquet(out_dir)
+    repeated = catalog.count() - written.count()
     log.warning("catalog: %d repeated rows collapsed", repeated)
     return spark.read.parquet(out_dir), repeated
 
