@@ -59,17 +59,31 @@ def score_fm(active: DataFrame, weights: DataFrame, bias: float) -> DataFrame:
 
     ``active`` holds (row_id, feature) pairs, ``weights`` (feature, weight,
     factors).  Score = bias + sum w + 1/2 sum_d ((sum_j v_jd)^2 - sum_j v_jd^2),
-    computed as one join and two grouped sums, never pairwise.
+    never pairwise.  A row's group holds only its active features (a few
+    per row), so the factor vectors are gathered per row in one shuffle and
+    summed element-wise inside the JVM; a missing factor value counts as 0,
+    and a shorter vector contributes nothing beyond its length.
     """
     j = active.join(weights, "feature", "left")
     w = F.coalesce(F.col("weight"), F.lit(0.0))
-    per_row = j.groupBy("row_id").agg(F.sum(w).alias("_lin"))
-    # Per dimension: the sum of the row's factor values and of their squares.
-    exploded = j.select("row_id", F.posexplode_outer("factors").alias("d", "v"))
-    sums = (exploded.where(F.col("d").isNotNull())
-            .groupBy("row_id", "d").agg(F.sum(F.col("v").cast("double")).alias("s"),
-                                        F.sum(F.col("v").cast("double") ** 2).alias("s2"))
-            .groupBy("row_id").agg(F.sum(F.col("s") ** 2 - F.col("s2")).alias("_pair")))
-    return (per_row.join(sums, "row_id", "left")
-            .select("row_id", (F.lit(float(bias)) + F.col("_lin")
-                               + 0.5 * F.coalesce(F.col("_pair"), F.lit(0.0))).alias("predict")))
+    per_row = j.groupBy("row_id").agg(F.sum(w).alias("_lin"),
+                                      F.collect_list("factors").alias("_f"))
+    width = F.aggregate("_f", F.lit(0), lambda acc, v: F.greatest(acc, F.size(v)))
+    zeros = F.array_repeat(F.lit(0.0), width)
+
+    def summed(square: bool):
+        def add(acc, v):
+            vals = F.transform(
+                F.sequence(F.lit(0), width - 1),
+                lambda i: F.coalesce(F.get(v, i).cast("double"), F.lit(0.0)))
+            if square:
+                vals = F.transform(vals, lambda x: x * x)
+            return F.zip_with(acc, vals, lambda a, b: a + b)
+        return F.aggregate("_f", zeros, add)
+
+    pair = F.aggregate(F.zip_with(summed(False), summed(True), lambda a, b: a * a - b),
+                       F.lit(0.0), lambda acc, x: acc + x)
+    return per_row.select(
+        "row_id", (F.lit(float(bias)) + F.col("_lin")
+                   + 0.5 * F.when(F.col("_f").isNull() | (width == 0), F.lit(0.0))
+                   .otherwise(pair)).alias("predict"))
