@@ -73,6 +73,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     best = F.min(F.struct(-F.col("chars"), F.col("id").isNull(), F.col("id"), F.col("row")))
     groups = candidates.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"),
                                               best.alias("best"))
+    # Joined from a table, not from the aggregate, so that Spark can split a text with many copies.
+    groups = write_parquet(groups, None, "text_groups")
     grouped = candidates.join(groups, "digest").select(
         F.col("id").alias(id_col), F.col("best.id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("best.row")).alias("kept"), F.col("digest").alias("text_sha256"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans.common import write_parquet
 from .corpus import SPACES, WORD, let, read_corpus
 
 SYMBOLS = "#*$%&|<>"
@@ -73,6 +74,7 @@ def host_failure_rates(judged: DataFrame, host_col: str) -> DataFrame:
     """
     hosts = judged.where(F.col(host_col).isNotNull()).groupBy(host_col).agg(
         F.count(F.lit(1)).alias("n_docs"), F.sum(F.col("base_failed").cast("long")).alias("n_failed"))
+    hosts = write_parquet(hosts, None, "host_failures")  # read three times below
     rate = F.col("n_failed") / F.col("n_docs")
     noise = F.col("mean") * (1 - F.col("mean"))
     prior = (hosts.agg((F.sum("n_failed") / F.sum("n_docs")).alias("mean"),
