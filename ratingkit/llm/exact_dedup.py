@@ -8,34 +8,19 @@ grouping by SHA-256; all other rows go straight to the result.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.common import write_parquet
+from .bloom import bitmaps, block_count, block_of, has_all_slots, slots_of
 from .corpus import SPACES, read_corpus
 
-#: Bits of one block of the filter: what ``bitmap_construct_agg`` returns (4 KB).
-BLOCK_BITS = 32_768
-
-
-def _positions(digest: Column, hashes: int) -> Column:
-    return F.array(*[F.pmod(F.xxhash64(digest, F.lit(k)), F.lit(BLOCK_BITS))
-                     for k in range(1, hashes + 1)])
-
-
-def _bit(bitmap: Column, position: Column) -> Column:
-    byte = F.substring(bitmap, (F.floor(position / 8) + 1).cast("int"), F.lit(1))
-    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (position % 8).cast("int"))
-
 
-def repeated_slots(digests: DataFrame, blocks: int, hashes: int = 2) -> DataFrame:
+def repeated_slots(digests: DataFrame, hashes: int) -> DataFrame:
     """The filter: per block, a bitmap of the slots that were hit at least twice."""
-    hits = (digests.select("block", F.explode(_positions(F.col("digest"), hashes)).alias("slot"))
+    hits = (digests.select("block", F.explode(slots_of(F.col("digest"), hashes)).alias("slot"))
             .groupBy("block", "slot").agg(F.count(F.lit(1)).alias("hits")))
-    return (hits.where("hits > 1").groupBy("block")
-            .agg(F.bitmap_construct_agg(F.col("slot")).alias("bitmap")))
+    return bitmaps(hits.where("hits > 1"))
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -60,13 +45,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.sha2(F.translate(text, SPACES, ""), 256).alias("digest"),
         F.monotonically_increasing_id().alias("row"))
     rows = write_parquet(rows, None, "text_digests")
-    blocks = min(max(1, math.ceil(16 * rows.count() / BLOCK_BITS)), max_filter_mb * 256)
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks)))
+    rows = rows.withColumn("block", block_of(F.col("digest"), block_count(rows.count(), max_filter_mb)))
 
-    probed = rows.join(F.broadcast(repeated_slots(rows, blocks, hashes)), "block", "left")
-    hit = [_bit(F.col("bitmap"), F.get(_positions(F.col("digest"), hashes), F.lit(k))) == 1
-           for k in range(hashes)]
-    repeated = F.coalesce(F.forall(F.array(*hit), lambda x: x), F.lit(False))
+    probed = rows.join(F.broadcast(repeated_slots(rows, hashes)), "block", "left")
+    repeated = has_all_slots(F.col("bitmap"), slots_of(F.col("digest"), hashes))
     candidates = probed.where(repeated).drop("bitmap")
     single = probed.where(~repeated)
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
+from .bloom import mark_possible
 from .corpus import document_key, read_corpus
 from .passages import place, repeated_digests, with_marks
 
@@ -78,6 +79,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = docs.select(key.alias("key"), F.posexplode(F.arrays_zip(
         _chunk_digests(F.col(text_col)).alias("digest"), _chunk_texts(F.col(text_col)).alias("chunk"))
     ).alias("number", "piece")).select("key", "number", "piece.*")
+    texts = mark_possible(texts.where("digest IS NOT NULL"), F.col("digest"), repeated).where("possible")
     found = texts.join(repeated, F.col("digest") == F.col("repeated"))
     firsts = found.where(place() == F.col("first")).groupBy(F.col("digest").alias("of")).agg(
         F.any_value("chunk").alias("first_chunk"))

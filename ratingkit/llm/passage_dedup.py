@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructType
 
+from .bloom import mark_possible
 from .corpus import document_key, read_corpus
 from .passages import place, repeated_digests, with_marks
 
@@ -106,8 +107,9 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     key = document_key(id_col, text_col)
     pieces = docs.select(key.alias("key"), F.posexplode(_window_digests(F.col(text_col))).alias("number", "digest")
                          ).where("digest IS NOT NULL")
-    marked = pieces.join(repeated_digests(pieces), F.col("digest") == F.col("repeated")).where(
-        place() != F.col("first"))
+    repeated = repeated_digests(pieces)
+    marked = (mark_possible(pieces, F.col("digest"), repeated).where("possible")
+              .join(repeated, F.col("digest") == F.col("repeated")).where(place() != F.col("first")))
     cut = with_marks(docs.drop("removed_spans"), key, marked.select("key", "number")).withColumn(
         "cut", _cut(min_words)(F.col(text_col), F.col("marks")))
     return cut.select(*[F.col("cut.text").alias(c) if c == text_col else F.col(c)

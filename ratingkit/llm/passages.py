@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..plans.common import write_parquet
+from .bloom import mark_possible
 
 
 def place() -> Column:
@@ -26,8 +27,14 @@ def repeated_digests(pieces: DataFrame) -> DataFrame:
 
 
 def with_marks(docs: DataFrame, key: Column, marked: DataFrame) -> DataFrame:
-    """``docs`` with ``marks``: the sorted numbers of their marked pieces, or null."""
+    """``docs`` with ``marks``: the sorted numbers of their marked pieces, or null.
+
+    Documents without marks pass a Bloom filter by and are not shuffled.
+    """
     marks = marked.groupBy(F.col("key").alias("marked_key")).agg(
         F.sort_array(F.collect_set("number")).alias("marks"))
     marks = write_parquet(marks, None, "marked_pieces")
-    return docs.join(marks, key == F.col("marked_key"), "left").drop("marked_key")
+    routed = mark_possible(docs, key, marks)
+    joined = routed.where("possible").drop("possible").join(marks, key == F.col("marked_key"), "left")
+    return joined.drop("marked_key").unionByName(
+        routed.where("NOT possible").drop("possible").withColumn("marks", F.lit(None).cast("array<int>")))
