@@ -12,9 +12,9 @@ PAD = -30.0
 
 
 def word_features(word: str) -> list[int]:
-    """Buckets of a word and of its first five and four letters, without case."""
+    """Buckets of a word and of its first seven, five and four letters, without case."""
     word = word.lower()
-    return [xxhash.xxh32_intdigest(f"{n} {word[:n]}") % BUCKETS for n in (99, 5, 4)]
+    return [xxhash.xxh32_intdigest(f"{n} {word[:n]}") % BUCKETS for n in (99, 7, 5, 4)]
 
 
 def chains(scores: np.ndarray) -> np.ndarray:
@@ -46,23 +46,24 @@ def marginals(scores: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.nda
     return both[:, :, 1] / both.sum(axis=2), pairs.sum(axis=(0, 1))
 
 
-def fit(features: np.ndarray, tags: np.ndarray, turns: int = 6, rate: float = 0.5,
+def fit(features: np.ndarray, tags: np.ndarray, rows: np.ndarray, turns: int = 6, rate: float = 0.5,
         batch: int = 512) -> tuple[np.ndarray, np.ndarray]:
     """Feature weights and step scores from tagged chains, by AdaGrad on the log-likelihood.
 
-    ``features`` is (chains, ``CHAIN``, features a word); -1 marks padding.
-    Words whose features were never seen stay at the neutral start score.
+    ``rows`` holds the chains as numbers of words; ``features`` and ``tags`` say
+    what each word is. The feature -1 marks padding. Words whose features were
+    never seen keep the neutral start score.
     """
     weights, steps = np.zeros(BUCKETS + 1), np.zeros((2, 2))
     weights[-1] = -4.0  # the bias
     seen, seen_steps = np.full(BUCKETS + 1, 1e-2), np.full((2, 2), 1.0)
     order = np.random.default_rng(0)
     for _ in range(turns):
-        for at in np.array_split(order.permutation(len(features)), -(-len(features) // batch) or 1):
-            own, y = features[at], tags[at]
+        for at in np.array_split(order.permutation(len(rows)), -(-len(rows) // batch) or 1):
+            own, y = features[rows[at]], tags[rows[at]]
             real = own[:, :, 0] >= 0
             found, moves = marginals(np.where(real, weights[own].sum(axis=2) + weights[-1], PAD), steps)
-            error = np.where(real, found - y, 0)
+            error = np.where(real, found - y, 0.0)
             slope = np.bincount(own[real].ravel(), np.repeat(error[real], own.shape[2]), BUCKETS + 1)
             slope[-1] = error.sum()
             seen += slope ** 2

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from ..plans.common import write_parquet
+from .bloom import mark_possible
 from .components import connected_components
 from .corpus import document_key, read_corpus
 from .shingles import mix, shingle_set
@@ -142,6 +143,7 @@ def candidate_groups(sets: DataFrame, max_sets: int, max_shingles: int) -> DataF
                           ).select("digest", "n_shingles", "at.*")
     fits = (F.col("n_sets") <= max_sets) & (F.col("shingles") <= max_shingles)
     shallow = write_parquet(_regions(members, "shallow"), None, "forest_regions")
+    members = mark_possible(members, F.col("shallow"), shallow).where("possible").drop("possible")
     sparse = _once(shallow.where(fits)).select("region")
     found = members.join(sparse, F.col("shallow") == F.col("region")).select(
         "digest", F.struct("region", F.lit(0).alias("i"), F.lit(0).alias("j")).alias("group"))
@@ -174,7 +176,8 @@ def _classes(docs: DataFrame, id_col: str, text_col: str, percent: int,
               .groupBy("digest").agg(F.collect_set("group").alias("groups"))
               .join(sets.select("digest", "key"), "digest"))
     groups = write_parquet(groups, None, "forest_groups")
-    texts = (docs.select(key.alias("key"), F.col(text_col).alias("text")).join(groups, "key")
+    texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
+    texts = (mark_possible(texts, F.col("key"), groups.select("key")).where("possible").join(groups, "key")
              .select("digest", "text", F.explode("groups").alias("group")))
     links = texts.groupBy("group").applyInArrow(_region_links(percent), "a binary, b binary")
 

@@ -9,7 +9,6 @@ its context; the highest one is the document's score.
 from __future__ import annotations
 
 import re
-from itertools import chain as chained
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
 from .corpus import read_corpus
-from .crf import BUCKETS, CHAIN, chains, fit, marginals, word_features
+from .crf import CHAIN, chains, fit, marginals, word_features
 
 WORD = re.compile(r"\w+")
 #: Words whose scores a task remembers.
@@ -26,39 +25,48 @@ REMEMBERED = 1_000_000
 SPAN = StructType().add("start", IntegerType()).add("end", IntegerType())
 
 
-def toxic_features(toxic: list[set[int]], clean: list[set[int]], evidence: float = 10.0) -> np.ndarray:
-    """Which features stand in toxic documents in nine of ten cases, and not by chance.
+def toxic_words(docs: list[np.ndarray], labels: list[int], vocabulary: list[str],
+                evidence: float = 30.0) -> np.ndarray:
+    """Which words stand in toxic documents in nine of ten cases, and not by chance.
 
-    ``evidence`` is the least log-likelihood ratio against an even spread.
+    A word counts once for every different word before it, since copies of a
+    document repeat its words in the same place. ``evidence`` is the least
+    log-likelihood ratio against an even spread over all documents. Words too
+    rare to tell are judged by their beginnings, without the words that have
+    already been found: ``loser`` says nothing about ``loses``.
     """
-    t, c = (np.bincount(np.fromiter(chained.from_iterable(x), np.int64), minlength=BUCKETS).astype(float)
-            for x in (toxic, clean))
-    expected = len(toxic) / max(1, len(toxic) + len(clean))
-    share = t / np.maximum(1, t + c)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        ratio = t * np.log(share / expected) + np.where(c > 0, c * np.log((1 - share) / (1 - expected)), 0)
-    return (share > 0.9) & (ratio > evidence)
+    seen = []
+    if not vocabulary:
+        return np.zeros(0, bool)
+    for label in (1, 0):
+        pairs = [d[:-1] * np.int64(len(vocabulary)) + d[1:] for d, y in zip(docs, labels) if y == label and len(d) > 1]
+        words = np.unique(np.concatenate([np.empty(0, np.int64), *pairs])) % len(vocabulary)
+        seen.append(np.bincount(words, minlength=len(vocabulary)).astype(float))
+    expected = seen[0].sum() / max(1, seen[0].sum() + seen[1].sum())
+    toxic = np.zeros(len(vocabulary), bool)
+    for letters in (None, 7, 6, 5, 4):
+        starts: dict[str, int] = {}
+        start = np.array([starts.setdefault(w.lower()[:letters], len(starts)) for w in vocabulary], np.int64)
+        t, c = (np.bincount(start[~toxic], count[~toxic], len(starts)) for count in seen)
+        share = t / np.maximum(1, t + c)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            ratio = t * np.log(share / expected) + np.where(c > 0, c * np.log((1 - share) / (1 - expected)), 0)
+        toxic |= ((share > 0.9) & (ratio > evidence))[start]
+    return toxic
 
 
 def learn(texts: list[str], labels: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """The model's weights and step scores from labelled texts."""
-    known: dict[str, list[int]] = {}
-    docs = []
-    for text in texts:
-        words = WORD.findall(text)
-        known.update((w, word_features(w)) for w in set(words) if w not in known)
-        docs.append(np.array([known[w] for w in words], np.int64).reshape(-1, 3))
-    sets = [set(np.unique(d).tolist()) for d in docs]
-    toxic = toxic_features([s for s, y in zip(sets, labels) if y], [s for s, y in zip(sets, labels) if not y])
-    rows, tags = [], []
+    known: dict[str, int] = {}
+    docs = [np.array([known.setdefault(w, len(known)) for w in WORD.findall(text)], np.int32) for text in texts]
+    features = np.array([word_features(w) for w in known] + [[-1] * 4], np.int32)
+    tags = np.append(toxic_words(docs, labels, list(known)), False)
+    rows = [np.empty((0, CHAIN), np.int32)]
     for words in docs:
-        padded = np.full((-(-len(words) // CHAIN) * CHAIN, 3), -1, np.int64)
+        padded = np.full(-(-len(words) // CHAIN) * CHAIN, len(known), np.int32)
         padded[:len(words)] = words
-        rows.append(padded.reshape(-1, CHAIN, 3))
-        tags.append((toxic[padded] & (padded >= 0)).any(axis=1).reshape(-1, CHAIN).astype(np.int8))
-    if not rows:
-        return fit(np.empty((0, CHAIN, 3), np.int64), np.empty((0, CHAIN), np.int8))
-    return fit(np.concatenate(rows), np.concatenate(tags))
+        rows.append(padded.reshape(-1, CHAIN))
+    return fit(features, tags, np.concatenate(rows))
 
 
 def tag_toxicity(spark: SparkSession, model: tuple[np.ndarray, np.ndarray]):
