@@ -26,25 +26,47 @@ def edges_into(word: str, pieces: dict[str, tuple[float, tuple[int, ...]]], long
     return edges
 
 
-def best_scores(edges: list[list[Edge]]) -> tuple[list[float], float]:
-    """The best score that reaches each position, and the second best that reaches the end."""
-    best, second = [0.0], [float("-inf")]
+def best_scores(edges: list[list[Edge]]) -> list[float]:
+    """The best score that reaches each position."""
+    best = [0.0]
     for found in edges[1:]:
-        first = other = float("-inf")
-        for start, score, _ in found:
-            reached = best[start] + score
+        best.append(max(best[start] + score for start, score, _ in found))
+    return best
+
+
+def best_cut(word: str, pieces: dict[str, tuple[float, tuple[int, ...]]], longest: int,
+             unknown) -> tuple[list[int], float, float]:
+    """Ids and score of the best cut and the score of the second best, without keeping all edges."""
+    best, second, back = [0.0], [float("-inf")], [None]
+    for end in range(1, len(word) + 1):
+        first, other, through = float("-inf"), float("-inf"), None
+        for start in range(end - longest if end > longest else 0, end):
+            piece = pieces.get(word[start:end])
+            if piece is None:
+                if start < end - 1 or word[start] in pieces:
+                    continue
+                piece = unknown(word[start])
+            reached = best[start] + piece[0]
             if reached > first:
-                first, other = reached, max(first, second[start] + score)
-            else:
-                other = max(other, reached)
+                other = first
+                first, through = reached, (start, piece[1])
+            elif reached > other:
+                other = reached
+            if second[start] + piece[0] > other:
+                other = second[start] + piece[0]
         best.append(first)
         second.append(other)
-    return best, second[-1]
+        back.append(through)
+    ids, end = [], len(word)
+    while end:
+        end, own = back[end]
+        ids.extend(reversed(own))
+    return ids[::-1], best[-1], second[-1]
 
 
 def best_cuts(edges: list[list[Edge]], n: int) -> list[tuple[float, tuple[int, ...]]]:
     """Up to ``n`` different cuts with their scores, best first."""
-    best, tie, out = best_scores(edges)[0], count(), []
+    best, tie, out = best_scores(edges), count(), []
     queue = [(0.0, len(edges) - 1, next(tie), 0.0, ())]
     while queue and len(out) < n:
         _, end, _, behind, path = heapq.heappop(queue)

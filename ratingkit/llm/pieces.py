@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from functools import cache
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructType
 
 from .corpus import read_corpus
-from .lattice import best_cuts, best_scores, edges_into
+from .lattice import best_cut, best_cuts, edges_into
 
 #: Spaces belong to the word after them.
 WORD = re.compile(r" +[^ ]*|[^ ]+")
@@ -60,19 +61,13 @@ class PieceModel:
         self.least = min(score for score, _ in self.pieces.values()) - 10
         self.known: dict[str, tuple[bytes, float, float]] = {}
 
-    def edges(self, word: str):
-        return edges_into(word, self.pieces, self.longest,
-                          lambda c: (self.least, tuple(self.bytes[b] for b in c.encode())))
+    def unknown(self, char: str) -> tuple[float, tuple[int, ...]]:
+        return self.least, tuple(self.bytes[b] for b in char.encode())
 
     def word(self, word: str) -> tuple[bytes, float, float]:
         """The ids and score of a word's best cut, and what the second best costs."""
-        edges = self.edges(word)
-        best, second = best_scores(edges)
-        ids, end = [], len(word)
-        while end:
-            end, _, own = max(edges[end], key=lambda e: best[e[0]] + e[1])
-            ids.extend(reversed(own))
-        found = np.array(ids[::-1], "<i4").tobytes(), best[-1], best[-1] - second
+        ids, best, second = best_cut(word, self.pieces, self.longest, self.unknown)
+        found = array("i", ids).tobytes(), best, best - second
         if len(word) <= LONGEST:
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
@@ -88,7 +83,7 @@ class PieceModel:
             ends = np.cumsum([len(c[0]) // 4 for c in cuts])
             for i in heapq.nsmallest(n - 1, range(len(cuts)), key=lambda i: cuts[i][2]):
                 at, length = int(ends[i]) - len(cuts[i][0]) // 4, len(cuts[i][0]) // 4
-                first, *rest = best_cuts(self.edges(words[i]), n)
+                first, *rest = best_cuts(edges_into(words[i], self.pieces, self.longest, self.unknown), n)
                 ways = [(0.0, ())] + [(first[0] - s, ((at, length, ids),)) for s, ids in rest]
                 others = heapq.nsmallest(n, ((a + b, x + y) for a, x in others for b, y in ways), key=lambda o: o[0])
         return {"ids": b"".join(c[0] for c in cuts), "score": float(score), "alternatives": [
@@ -132,7 +127,7 @@ def decode_pieces(ids: Column, model: str) -> Column:
     @F.arrow_udf(StringType())
     def decode(lists: pa.Array) -> pa.Array:
         own = model_at(model)
-        return pa.array([own.decode(x.values.to_pylist() if x.is_valid else []) for x in lists], pa.string())
+        return pa.array([own.decode(x or []) for x in lists.to_pylist()], pa.string())
     return decode(ids)
 
 

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ratingkit.llm.lattice import best_cuts, best_scores, edges_into
+from ratingkit.llm.lattice import best_cut, best_cuts, edges_into
 from ratingkit.llm.pieces import PieceModel, decode_pieces, encode_pieces
 
 
@@ -27,7 +27,9 @@ def test_best_cuts_match_all_cuts():
         got = best_cuts(edges, 6)
         assert [round(s, 9) for s, _ in got] == [round(s, 9) for s, _ in want[:6]]
         assert len({ids for _, ids in got}) == len(got) and {ids for _, ids in got} <= {ids for _, ids in want}
-        assert len(want) == 1 or abs(best_scores(edges)[1] - want[1][0]) < 1e-9
+        ids, best, second = best_cut(word, pieces, 4, None)
+        assert abs(best - want[0][0]) < 1e-9 and tuple(ids) in [i for s, i in want if abs(s - best) < 1e-9]
+        assert len(want) == 1 or abs(second - want[1][0]) < 1e-9
 
 
 @pytest.fixture(scope="module")
