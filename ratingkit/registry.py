@@ -68,7 +68,7 @@ JOBS = {
     "weighted_blend_submission": ensemble.weighted_blend_submission,
     "align_oof": ensemble.align_oof,
     "prediction_corr": ensemble.prediction_corr,
-    "blend_weights": ensemble.blend_weights,
+    "blend_weights": ensemble.blend_weights_of_agreed_rows,
     "blend_search": ensemble.blend_search,
     "smart_round": ensemble.smart_round,
     # scoring with stored weights
