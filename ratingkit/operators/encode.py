@@ -141,6 +141,8 @@ def label_encode(rows: DataFrame, vocab: DataFrame, fields: list[str] = FIELDS,
                  sizes: dict[str, tuple[int, int]] | None = None) -> DataFrame:
     """Replace each field by its code; a null value takes the code of 'unknown'.
 
+    A value that the vocabulary lacks gets the first code after the field's own.
+
     A field's vocabulary is broadcast when its measured label count and bytes
     are under ``BROADCAST_LABELS`` and ``BROADCAST_BYTES``; larger ones go
     through a shuffle join.
@@ -153,7 +155,8 @@ def label_encode(rows: DataFrame, vocab: DataFrame, fields: list[str] = FIELDS,
             F.col("label").alias(f), F.col("idx").alias(f"_{f}"))
         if _broadcastable(sizes.get(f)):
             codes = F.broadcast(codes)
-        out = out.join(codes, f, "left").drop(f).withColumnRenamed(f"_{f}", f)
+        unseen = F.lit(sizes.get(f, (0, 0))[0]).cast("long")
+        out = out.join(codes, f, "left").drop(f).withColumn(f, F.coalesce(f"_{f}", unseen)).drop(f"_{f}")
     return out.select(*keep, *fields)
 
 
@@ -180,17 +183,19 @@ def dimension_vocab(us: DataFrame, bs: DataFrame, user_fields: list[str],
 
 def encode_by_dimension(facts: DataFrame, users: DataFrame, books: DataFrame,
                         user_fields: list[str], book_fields: list[str], keep: list[str],
-                        user_carry: list[str] = (), book_carry: list[str] = ()):
+                        user_carry: list[str] = (), book_carry: list[str] = (),
+                        vocab: DataFrame | None = None):
     """Codes of reader and book fields for fact rows, with two fact-sized joins.
 
     Codes are computed on the dimension rows the facts use and joined to
     the facts once per side, instead of once per field; ``*_carry`` columns
-    of the dimensions ride along.  Returns (coded facts, vocabulary).
+    of the dimensions ride along.  A vocabulary is built unless one is given.
+    Returns (coded facts, vocabulary).
     """
     us, bs = dimension_rows(facts, users, books, [*user_fields, *user_carry],
                             [*book_fields, *book_carry])
     us, bs = us.checkpoint(), bs.checkpoint()
-    vocab = dimension_vocab(us, bs, user_fields, book_fields).checkpoint()
+    vocab = vocab if vocab is not None else dimension_vocab(us, bs, user_fields, book_fields).checkpoint()
     sizes = field_sizes(vocab)
     uc = label_encode(us.withColumn("_uk", F.col("user_id")), vocab, ["user_id", *user_fields],
                       keep=["_uk", *user_carry], sizes=sizes)

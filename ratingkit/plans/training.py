@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import random
@@ -45,9 +46,13 @@ def book_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
         "category_missing_flag")
 
 
-def feature_table(spark: SparkSession, data_dir: str, validate: bool = False):
+def feature_table(spark: SparkSession, data_dir: str, validate: bool = False,
+                  vocab: DataFrame | None = None):
     """(features, vocabulary): one row per training and request row_id.
 
+    With a saved ``vocab``, only the requests are returned, coded as they were
+    when it was built.
+
     ``codes`` holds the codes of the twelve context fields followed by the
     normalized title, normalized author and canonical edition.  Codes are
     computed per reader and per book and joined to the rows once per side.
@@ -56,11 +61,13 @@ def feature_table(spark: SparkSession, data_dir: str, validate: bool = False):
         for name in ["book_ratings", "rating_requests", "readers", "book_catalog"]:
             read_table(spark, data_dir, name, validate=True)
     facts = E.union_splits(C.train(spark, data_dir), C.requests(spark, data_dir))
+    if vocab is not None:
+        facts = facts.where("split = 'test'")
     users = K.prepare_users(C.readers(spark, data_dir))
     book_carry = ["year_of_publication_clipped", "age_of_book", *COUNT_COLS]
     coded, vocab = E.encode_by_dimension(
         facts, users, book_dimension(spark, data_dir), USER_FIELDS, BOOK_FIELDS + EXTRA_FIELDS,
-        keep=["row_id", "split", "rating"], user_carry=["age"], book_carry=book_carry)
+        keep=["row_id", "split", "rating"], user_carry=["age"], book_carry=book_carry, vocab=vocab)
     feats = coded.select(
         "row_id", "split", "rating", F.array(*[F.col(f) for f in CODE_ORDER]).alias("codes"),
         "age", "year_of_publication_clipped", "age_of_book",
@@ -79,10 +86,15 @@ def context_feature_table(spark: SparkSession, data_dir: str,
     return out.select("row_id", "split", "rating", "codes", *NUMERIC_OUT)
 
 
-def _prepared(spark: SparkSession, data_dir: str):
-    feats, _ = feature_table(spark, data_dir)
+def _prepared_run(spark: SparkSession, data_dir: str):
+    """Training rows, requests and the vocabulary of their codes."""
+    feats, vocab = feature_table(spark, data_dir)
     feats = feats.checkpoint()
-    return feats.where("split = 'train'"), feats.where("split = 'test'")
+    return feats.where("split = 'train'"), feats.where("split = 'test'"), vocab
+
+
+def _prepared(spark: SparkSession, data_dir: str):
+    return _prepared_run(spark, data_dir)[:2]
 
 
 def _finite_clamped(pred_col: str, fallback: float, lo: float = 1.0, hi: float = 10.0):
@@ -146,13 +158,29 @@ def model_holdout_report(spark: SparkSession, data_dir: str,
     return spark.createDataFrame(rows, "model string, valid_rmse double, mean_rmse double")
 
 
+def save_model(fitted: M.FittedModel, vocab: DataFrame, path: str) -> None:
+    """Save a model with the vocabulary that its inputs are coded by."""
+    fitted.save(path)
+    vocab.write.mode("errorifexists").parquet(os.path.join(path, "vocabulary"))
+
+
+def run_spec(train: DataFrame, test: DataFrame, model: str, k: int, seed: int, params: dict) -> dict:
+    """What a fold's results depend on: the settings and a fingerprint of the inputs."""
+    marks = {}
+    for name, rows in (("train", train), ("test", test)):
+        hashed = F.xxhash64(*rows.columns).cast("decimal(38,0)")
+        n, total = rows.agg(F.count(F.lit(1)), F.sum(hashed)).first()
+        marks[name] = f"{n} {total}"
+    return {"model": model, "k": k, "seed": seed, "params": {a: params[a] for a in sorted(params)}, **marks}
+
+
 def train_predict_submission(spark: SparkSession, data_dir: str, model: str = "mf",
                              out_dir: str | None = None, **params) -> DataFrame:
     """Fit one model, save it, predict every request and write the submission."""
     base = out_dir or run_folder(spark, "train_predict")
-    train, test = _prepared(spark, data_dir)
+    train, test, vocab = _prepared_run(spark, data_dir)
     fitted = M.make_estimator(model, **params).fit(train)
-    fitted.save(os.path.join(base, "model"))
+    save_model(fitted, vocab, os.path.join(base, "model"))
     mean = train.agg(F.avg("rating")).first()[0]
     pred = fitted.predict(test).select("row_id", _finite_clamped("predict", mean).alias("rating"))
     sub = (C.requests(spark, data_dir).select("row_id", "user_id", "isbn")
@@ -169,28 +197,30 @@ def kfold_oof_run(spark: SparkSession, data_dir: str, model: str = "mf", k: int
 
     Each fold's fitted model, held-out predictions and request predictions
     are written into a fresh attempt folder under ``out_dir/folds/<f>``,
-    marked finished at the end.  A rerun with the same folder reuses the
-    finished attempts and fits only the missing folds; nothing written
-    before is rewritten or removed.
+    marked finished at the end.  A rerun with the same folder, model,
+    parameters and input reuses the finished attempts and fits only the
+    missing folds; nothing written before is rewritten or removed.
     """
     base = out_dir or run_folder(spark, "kfold")
-    train, test = prepared or _prepared(spark, data_dir)
+    train, test, vocab = prepared or _prepared_run(spark, data_dir)
+    spec = run_spec(train, test, model, k, seed, params)
     folds = S.kfold_assign(train, k, seed)
     data = train.join(folds, "row_id").checkpoint()
     attempts = []
     for f in range(k):
         fold_root = os.path.join(base, "folds", str(f))
-        done = finished_attempt(spark, fold_root)
+        done = finished_attempt(spark, fold_root, spec)
         if done is None:
             done = os.path.join(fold_root, f"attempt-{uuid.uuid4().hex}")
             fitted = M.make_estimator(model, **params).fit(
                 data.where(F.col("fold") != f).drop("fold"))
-            fitted.save(os.path.join(done, "model"))
+            save_model(fitted, vocab, os.path.join(done, "model"))
             held = data.where(F.col("fold") == f)
             fitted.predict(held).select("row_id", F.lit(f).alias("fold"), "predict").write.mode(
                 "errorifexists").parquet(os.path.join(done, "oof"))
             fitted.predict(test).select("row_id", F.lit(f).alias("fold"), "predict").write.mode(
                 "errorifexists").parquet(os.path.join(done, "test"))
+            spark.createDataFrame([(json.dumps(spec),)], "value string").write.text(os.path.join(done, "spec"))
             touch(spark, os.path.join(done, "_DONE"))
         attempts.append(done)
     oof_pred = spark.read.parquet(*[os.path.join(a, "oof") for a in attempts])
@@ -212,11 +242,11 @@ def kfold_oof_run(spark: SparkSession, data_dir: str, model: str = "mf", k: int
         "model", "fold", "row_id", "user_id", "isbn", "rating", "predict")
 
 
-def kfold_test_predictions(spark: SparkSession, run_dir: str, k: int) -> DataFrame:
+def kfold_test_predictions(spark: SparkSession, run_dir: str, k: int, spec: dict | None = None) -> DataFrame:
     """(fold, row_id, predict) of the request predictions of a finished K-fold run."""
     paths = []
     for f in range(k):
-        done = finished_attempt(spark, os.path.join(run_dir, "folds", str(f)))
+        done = finished_attempt(spark, os.path.join(run_dir, "folds", str(f)), spec)
         if done is None:
             raise FileNotFoundError(f"fold {f} of {run_dir} is not finished")
         paths.append(os.path.join(done, "test"))
@@ -233,13 +263,14 @@ def ensemble_run(spark: SparkSession, data_dir: str,
     written as a submission next to the per-model runs.
     """
     base = out_dir or run_folder(spark, "ensemble")
-    prepared = _prepared(spark, data_dir)
+    prepared = _prepared_run(spark, data_dir)
     oofs, tests = None, None
     for name in models:
         run = os.path.join(base, name)
         o = kfold_oof_run(spark, data_dir, model=name, k=k, seed=seed, out_dir=run,
                           prepared=prepared)
-        t = kfold_test_predictions(spark, run, k).select(F.lit(name).alias("model"), "fold",
+        spec = run_spec(*prepared[:2], name, k, seed, {})
+        t = kfold_test_predictions(spark, run, k, spec).select(F.lit(name).alias("model"), "fold",
                                                          "row_id", "predict")
         oofs = o if oofs is None else oofs.unionByName(o)
         tests = t if tests is None else tests.unionByName(t)
@@ -255,8 +286,8 @@ def ensemble_run(spark: SparkSession, data_dir: str,
                     F.col("rmse").alias("blend_rmse")))
 
 
-def finished_attempt(spark: SparkSession, fold_root: str) -> str | None:
-    """The first finished attempt folder of a fold, or None."""
+def finished_attempt(spark: SparkSession, fold_root: str, spec: dict | None = None) -> str | None:
+    """The first finished attempt of a fold that was run with the settings in ``spec``, or None."""
     fs, root = hadoop_path(spark, fold_root)
     if not fs.exists(root):
         return None
@@ -264,13 +295,20 @@ def finished_attempt(spark: SparkSession, fold_root: str) -> str | None:
     for name in names:
         path = os.path.join(fold_root, name)
         if name.startswith("attempt-") and path_exists(spark, os.path.join(path, "_DONE")):
-            return path
+            own = json.loads(spark.read.text(os.path.join(path, "spec")).first()[0]) if spec else {}
+            if all(own.get(key) == value for key, value in (spec or {}).items()):
+                return path
     return None
 
 
 def score_saved_models(spark: SparkSession, data_dir: str, model_dirs: list[str]) -> DataFrame:
-    """Mean of the saved models' predictions per request, clamped; no fitting."""
-    _, test = _prepared(spark, data_dir)
+    """Mean of the saved models' predictions per request, clamped; no fitting.
+
+    The models must be of one run. The requests are coded by the vocabulary
+    saved with them, so new readers and books change no other prediction.
+    """
+    vocab = spark.read.parquet(os.path.join(model_dirs[0], "vocabulary"))
+    test = feature_table(spark, data_dir, vocab=vocab)[0].checkpoint()
     preds = None
     for path in model_dirs:
         p = M.load_model(spark, path).predict(test).select("row_id", "predict")
@@ -292,7 +330,7 @@ def score_saved_model(spark: SparkSession, data_dir: str, model: str = "mf", k:
         kfold_oof_run(spark, data_dir, model=model, k=k, out_dir=run_dir)
     dirs = []
     for f in range(k):
-        done = finished_attempt(spark, os.path.join(run_dir, "folds", str(f)))
+        done = finished_attempt(spark, os.path.join(run_dir, "folds", str(f)), {"model": model, "k": k})
         if done is None:
             raise FileNotFoundError(f"fold {f} of {run_dir} has no finished model")
         dirs.append(os.path.join(done, "model"))
