@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: The ASCII white space that separates words: space, tab, line feed, VT, FF, CR.
 SPACES = " \t\n\x0b\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
+#: Rows that an Arrow function turns into Python objects at a time.
+SLICE = 256
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -25,6 +29,19 @@ def document_key(id_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("hash"))
 
 
+def sliced(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """An Arrow function that works through its batch in slices.
+
+    Spark hands over thousands of texts at a time; as Python objects they would
+    take several times their size.
+    """
+    @wraps(function)
+    def in_slices(*columns: pa.Array) -> pa.Array:
+        parts = [function(*[c.slice(at, SLICE) for c in columns]) for at in range(0, len(columns[0]), SLICE)]
+        return pa.concat_arrays(parts) if parts else function(*columns)
+    return in_slices
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once per row, however often it is used."""
     return F.transform(F.array(value), body)[0]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from .bloom import mark_possible
-from .corpus import document_key, read_corpus
+from .corpus import document_key, read_corpus, sliced
 from .passages import place, repeated_digests, with_marks
 
 #: Lines that the rolling hash sees, and the mean number of lines between cuts.
@@ -41,16 +41,19 @@ def _digest(chunk: str) -> bytes | None:
 
 
 @F.arrow_udf(ArrayType(BinaryType()))
+@sliced
 def _chunk_digests(texts: pa.Array) -> pa.Array:
     return pa.array([[_digest(c) for c in line_chunks(t)] for t in texts.to_pylist()], pa.list_(pa.binary()))
 
 
 @F.arrow_udf(ArrayType(StringType()))
+@sliced
 def _chunk_texts(texts: pa.Array) -> pa.Array:
     return pa.array([line_chunks(t) for t in texts.to_pylist()], pa.list_(pa.string()))
 
 
 @F.arrow_udf(StructType().add("text", StringType()).add("removed", ArrayType(StringType())))
+@sliced
 def _cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
     out = []
     for text, marked in zip(texts.to_pylist(), marks.to_pylist()):

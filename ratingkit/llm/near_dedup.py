@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 from ..plans.common import write_parquet
 from .bloom import mark_possible
 from .components import connected_components
-from .corpus import document_key, read_corpus
+from .corpus import document_key, read_corpus, sliced
 from .shingles import mix, shingle_set
 
 #: Trees of the forest and the two depths at which regions are cut. Sets with a
@@ -60,6 +60,7 @@ def _prefixes(minhashes: np.ndarray, depth: int) -> pa.Array:
 
 
 @F.arrow_udf(SKETCH)
+@sliced
 def _sketch(texts: pa.Array) -> pa.Array:
     sets = [shingle_set(t) for t in texts.to_pylist()]
     sizes = np.array([len(s) for s in sets], np.int64)

@@ -20,12 +20,12 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from ..plans.common import write_parquet
 from .bins import pack_lengths
-from .corpus import read_corpus
+from .corpus import read_corpus, sliced
 
 #: Stands between words that are tokenised together, and is itself one token.
 MARK = b"\x01"
 #: Words whose ids a Python worker remembers, and the longest such word.
-REMEMBERED, LONGEST = 1_000_000, 64
+REMEMBERED, LONGEST = 250_000, 64
 
 
 class WordTokenizer:
@@ -79,16 +79,16 @@ def _pieces(path: str, capacity: int, with_ids: bool) -> Column:
     kind = kind.add("ids", ArrayType(IntegerType())) if with_ids else kind
 
     @F.arrow_udf(ArrayType(kind))
+    @sliced
     def pieces(texts: pa.Array) -> pa.Array:
-        tokenizer, ends, rows, data = tokenizer_at(path), [0], [], []
-        for first in range(0, len(texts), 256):
-            for ids in tokenizer.encode([t or "" for t in texts[first:first + 256].to_pylist()]):
-                ids += bytes(4)
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
-                    rows.append((piece, at // 4, len(part) // 4, zlib.crc32(part)))
-                    data += [part] * with_ids
-                ends.append(len(rows))
+        ends, rows, data = [0], [], []
+        for ids in tokenizer_at(path).encode([t or "" for t in texts.to_pylist()]):
+            ids += bytes(4)
+            for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                part = ids[at:at + 4 * capacity]
+                rows.append((piece, at // 4, len(part) // 4, zlib.crc32(part)))
+                data += [part] * with_ids
+            ends.append(len(rows))
         columns = [pa.array(x, t) for x, t in zip(
             zip(*rows) if rows else [[]] * 4, (pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
         if with_ids:

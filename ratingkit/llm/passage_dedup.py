@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructType
 
 from .bloom import mark_possible
-from .corpus import document_key, read_corpus
+from .corpus import document_key, read_corpus, sliced
 from .passages import place, repeated_digests, with_marks
 
 #: A unit ends at a line break, or at sentence marks before white space.
@@ -64,6 +64,7 @@ def repeated_passages(text: str | None, marks: list[int], min_words: int) -> lis
 
 
 @F.arrow_udf(ArrayType(BinaryType()))
+@sliced
 def _window_digests(texts: pa.Array) -> pa.Array:
     out = []
     for text in texts.to_pylist():
@@ -78,6 +79,7 @@ SPAN = StructType().add("start", IntegerType()).add("end", IntegerType())
 
 def _cut(min_words: int):
     @F.arrow_udf(StructType().add("text", StringType()).add("removed", ArrayType(SPAN)))
+    @sliced
     def cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
         out = []
         for text, marked in zip(texts.to_pylist(), marks.to_pylist()):

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructType
 
-from .corpus import read_corpus
+from .corpus import read_corpus, sliced
 from .lattice import best_cut, best_cuts, edges_into
 
 #: Spaces belong to the word after them.
@@ -108,6 +108,7 @@ def encode_pieces(text: Column, model: str, n_best: int = 4) -> Column:
     and no alternatives; short texts may have fewer than ``n_best`` - 1.
     """
     @F.arrow_udf(ENCODED)
+    @sliced
     def encode(texts: pa.Array) -> pa.Array:
         own = model_at(model)
         out = [own.encode(t or "", n_best) for t in texts.to_pylist()]
@@ -125,6 +126,7 @@ def encode_pieces(text: Column, model: str, n_best: int = 4) -> Column:
 def decode_pieces(ids: Column, model: str) -> Column:
     """The text of a list of ids; null ids give an empty text."""
     @F.arrow_udf(StringType())
+    @sliced
     def decode(lists: pa.Array) -> pa.Array:
         own = model_at(model)
         return pa.array([own.decode(x or []) for x in lists.to_pylist()], pa.string())
