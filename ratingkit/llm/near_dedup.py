@@ -87,8 +87,9 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     common = np.zeros((len(sets), len(sets)), np.float32)
-    width = max(64, 4_000_000 // len(sets))
-    for start in range(0, int(shared.sum()), width):
+    columns = int(shared.sum())
+    width = min(max(64, 4_000_000 // len(sets)), max(1, columns))
+    for start in range(0, columns, width):
         a, b = np.searchsorted(column, [start, start + width])
         part = np.zeros((len(sets), width), np.float32)
         part[owner[a:b], column[a:b] - start] = 1
