@@ -200,6 +200,13 @@ def test_impute_category_keeps_known(spark, small_dir):
             assert r.imputed and r.category in labels
 
 
+def test_ncf_job_can_leave_out_biases(spark, small_dir):
+    from ratingkit.plans import networks
+    with_bias, without = ({r.row_id: r.predict for r in networks.score_ncf(spark, small_dir, bias=b).collect()}
+                          for b in (True, False))
+    assert with_bias.keys() == without.keys() and with_bias != without
+
+
 def test_ncf_matches_numpy(spark):
     layers = NW.random_layers([4, 3, 2], seed=5)
     head = np.array([0.1, -0.2, 0.3, 0.5])
