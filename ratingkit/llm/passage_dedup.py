@@ -1,77 +1,117 @@
-"""Removal of passages that repeat across documents, found by hashing their units.
+"""Removal of passages that repeat across documents, wherever they begin and end.
 
-Lines are cut into units at sentence ends. Every unit starts a short window that
-reaches over following units until it has enough words; the normalised window is
-hashed. Units covered by windows that occurred earlier in the corpus form
-passages, and passages long enough are removed.
+A passage repeats if every stretch of ``min_words`` words in it stands earlier
+in the corpus. Comparing all stretches would take a row per word, so each one is
+first represented by its anchor: the few words in it with the least hash. Equal
+stretches have equal anchors, and neighbours mostly share one. Only stretches
+whose anchor occurs several times are then compared themselves.
 """
 
 from __future__ import annotations
 
 import re
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructType
 
+from ..plans.common import write_parquet
 from .bloom import mark_possible
 from .corpus import document_key, read_corpus, sliced
-from .passages import place, repeated_digests, with_marks
+from .passages import occurs_again, repeated_digests, with_marks
+from .shingles import mix
 
-#: A unit ends at a line break, or at sentence marks before white space.
-UNIT = re.compile(r"[^\s](?:[^.!?\n]+|[.!?]+(?!\s|$|[.!?]))*[.!?]*")
 WORDS = re.compile(r"\w+")
-#: Words that a window needs before it counts as the same text.
-WINDOW_WORDS = 6
-
-
-def text_units(text: str | None) -> list[tuple[int, int, list[str]]]:
-    """Start, end and normalised words of every unit: lower case, without punctuation."""
-    return [(m.start(), m.end(), WORDS.findall(m[0].lower())) for m in UNIT.finditer(text or "")]
-
-
-def unit_windows(units: list[tuple[int, int, list[str]]]) -> list[int]:
-    """For each unit, the end of its window, or 0 if the text ends before the window is full."""
-    ends, end, words = [], 0, 0
-    for i, (_, _, own) in enumerate(units):
-        end = max(end, i)
-        while end < len(units) and words < WINDOW_WORDS:
-            words += len(units[end][2])
-            end += 1
-        ends.append(end if words >= WINDOW_WORDS else 0)
-        words -= len(own)
-    return ends
-
-
-def repeated_passages(text: str | None, marks: list[int], min_words: int) -> list[tuple[int, int]]:
-    """Start and end of the passages to remove, given the units whose windows are repeats."""
-    units = text_units(text)
-    ends, covered = unit_windows(units), set()
-    for i in marks:
-        covered.update(range(i, ends[i]))
-    spans, i = [], 0
-    while i < len(units):
-        j, words = i, 0
-        while j in covered:
-            words += len(units[j][2])
-            j += 1
-        if words >= min_words:
-            spans.append((units[i][0], units[j][0] if j < len(units) else len(text)))
-        i = max(j, i + 1)
-    return spans
-
-
-@F.arrow_udf(ArrayType(BinaryType()))
-@sliced
-def _window_digests(texts: pa.Array) -> pa.Array:
-    out = []
-    for text in texts.to_pylist():
-        units = text_units(text)
-        out.append([xxhash.xxh3_128_digest(" ".join(w for u in units[i:end] for w in u[2])) if end else None
-                    for i, end in enumerate(unit_windows(units))])
-    return pa.array(out, pa.list_(pa.binary()))
+#: What goes with a passage's last word: the marks behind it and white space.
+TAIL = re.compile(r"\S*\s*")
+#: Words of an anchor.
+ANCHOR_WORDS = 6
+FACTOR = np.uint64(0xD6E8FEB86659FD93)
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """One hash per word, whatever its case and the punctuation around it."""
+    words = WORDS.findall(text or "")
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, " ".join(words).lower().split(" ")), np.uint64, len(words))
+
+
+def stretch_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash for every ``size`` neighbours on the last axis, put together from halves."""
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        hashes = mix(hashes[..., :-step] * FACTOR + hashes[..., step:])
+        width += step
+    return hashes
+
+
+def anchors(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchors' hashes in text order, and for every stretch the number of its anchor."""
+    if len(hashes) < min_words:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    size = min(ANCHOR_WORDS, min_words)
+    candidates = stretch_hashes(hashes, size)
+    least = np.lib.stride_tricks.sliding_window_view(candidates, min_words - size + 1).argmin(axis=1)
+    at, number = np.unique(least + np.arange(len(least)), return_inverse=True)
+    return candidates[at], number
+
+
+def stretches(text: str | None, marks: list[int], min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and 128-bit digest of the stretches whose anchors are marked.
+
+    One word said over and over is no passage.
+    """
+    hashes = word_hashes(text)
+    _, number = anchors(hashes, min_words)
+    changes = np.concatenate([[0], np.cumsum(hashes[1:] != hashes[:-1])])
+    varied = changes[min_words - 1:] != changes[:len(changes) - min_words + 1]
+    starts = np.flatnonzero(np.isin(number, marks) & varied[:len(number)])
+    digests = stretch_hashes(np.stack([hashes, mix(hashes + FACTOR)]), min_words)
+    return starts.astype(np.int32), np.ascontiguousarray(digests[:, starts].T)
+
+
+def repeated_passages(text: str, marks: list[int], min_words: int) -> list[tuple[int, int]]:
+    """Start and end of the passages to remove, given the first words of repeated stretches."""
+    words, runs = [m.span() for m in WORDS.finditer(text)], []
+    for first in marks:
+        if runs and first <= runs[-1][1]:
+            runs[-1][1] = first + min_words
+        else:
+            runs.append([first, first + min_words])
+    return [(words[a][0] if a else 0,
+             min(TAIL.match(text, words[b - 1][1]).end(), words[b][0]) if b < len(words) else len(text))
+            for a, b in runs]
+
+
+def _anchor_hashes(min_words: int):
+    @F.arrow_udf(ArrayType(LongType()))
+    @sliced
+    def find(texts: pa.Array) -> pa.Array:
+        found = [anchors(word_hashes(t), min_words)[0].view(np.int64) for t in texts.to_pylist()]
+        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int64), *found]))
+    return find
+
+
+STRETCH = StructType().add("number", IntegerType()).add("digest", BinaryType())
+
+
+def _stretches(min_words: int):
+    @F.arrow_udf(ArrayType(STRETCH))
+    @sliced
+    def find(texts: pa.Array, marks: pa.Array) -> pa.Array:
+        found = [stretches(t, m, min_words) for t, m in zip(texts.to_pylist(), marks.to_pylist())]
+        ends = np.cumsum([0, *(len(starts) for starts, _ in found)]).astype(np.int32)
+        numbers = np.concatenate([np.empty(0, np.int32), *(starts for starts, _ in found)])
+        digests = np.concatenate([np.empty((0, 2), np.uint64), *(d for _, d in found)])
+        places = np.arange(len(digests) + 1, dtype=np.int32) * 16
+        binary = pa.Array.from_buffers(pa.binary(), len(digests), [None, pa.py_buffer(places), pa.py_buffer(digests)])
+        return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([pa.array(numbers), binary],
+                                                                         ["number", "digest"]))
+    return find
 
 
 SPAN = StructType().add("start", IntegerType()).add("end", IntegerType())
@@ -92,26 +132,38 @@ def _cut(min_words: int):
     return cut
 
 
+def _compared_stretches(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
+    """``key``, ``number`` and ``digest`` of the stretches that may occur several times."""
+    key = document_key(id_col, text_col)
+    found = write_parquet(docs.select(key.alias("key"), _anchor_hashes(min_words)(F.col(text_col)).alias("anchors"))
+                          .where(F.size("anchors") > 0), None, "passage_anchors")
+    several = write_parquet(found.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count()
+                            .where("count > 1").select("anchor"), None, "repeated_anchors")
+    marked = mark_possible(found.select("key", F.posexplode("anchors").alias("number", "anchor")),
+                           F.col("anchor"), several).where("possible").select("key", "number")
+    texts = with_marks(docs.select(id_col, text_col), key, marked).where("marks IS NOT NULL")
+    return write_parquet(texts.select(key.alias("key"), _stretches(min_words)(F.col(text_col), F.col("marks"))
+                                      .alias("stretches")), None, "passage_stretches").select(
+        "key", F.inline("stretches"))
+
+
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            min_words: int = 20) -> DataFrame:
     """``docs`` without the passages of ``min_words`` words or more that stand earlier in the corpus.
 
-    Case, punctuation and spacing do not matter. The earliest occurrence, by id
-    and place, stays. Adds ``removed_spans``: start and end of each removed
-    passage, in characters of the original text; a column of that name is
-    replaced. All rows stay: a text that is removed whole becomes empty, a null
-    text stays null. Rows that repeat both id and text are one document and are
-    cut alike.
-
-    A passage is found from its first to its last whole unit. Where it begins or
-    ends in the middle of a sentence, that part of the sentence stays.
+    Case, punctuation and spacing do not matter, nor where sentences begin and
+    end: a passage is found from its first to its last word. The earliest
+    occurrence, by id and place, stays. Adds ``removed_spans``: start and end of
+    each removed passage, in characters of the original text; a column of that
+    name is replaced. All rows stay: a text that is removed whole becomes empty,
+    a null text stays null. Rows that repeat both id and text are one document
+    and are cut alike.
     """
     key = document_key(id_col, text_col)
-    pieces = docs.select(key.alias("key"), F.posexplode(_window_digests(F.col(text_col))).alias("number", "digest")
-                         ).where("digest IS NOT NULL")
+    pieces = _compared_stretches(docs, id_col, text_col, min_words)
     repeated = repeated_digests(pieces)
     marked = (mark_possible(pieces, F.col("digest"), repeated).where("possible")
-              .join(repeated, F.col("digest") == F.col("repeated")).where(place() != F.col("first")))
+              .join(repeated, F.col("digest") == F.col("repeated")).where(occurs_again(min_words)))
     cut = with_marks(docs.drop("removed_spans"), key, marked.select("key", "number")).withColumn(
         "cut", _cut(min_words)(F.col(text_col), F.col("marks")))
     return cut.select(*[F.col("cut.text").alias(c) if c == text_col else F.col(c)

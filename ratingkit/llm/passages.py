@@ -19,6 +19,11 @@ def place() -> Column:
     return F.struct(F.col("key.id").isNull().alias("no_id"), "key", "number")
 
 
+def occurs_again(size: int) -> Column:
+    """Whether a piece that reaches over ``size`` numbers stands clear of its ``first`` occurrence."""
+    return ~(F.col("key").eqNullSafe(F.col("first.key")) & (F.col("number") < F.col("first.number") + size))
+
+
 def repeated_digests(pieces: DataFrame) -> DataFrame:
     """``repeated`` and ``first`` (its earliest place) for every digest found at several places."""
     places = pieces.groupBy(F.col("digest").alias("repeated")).agg(

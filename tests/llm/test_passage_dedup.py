@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
+
 from ratingkit.llm.line_dedup import drop_repeated_lines, line_chunks
-from ratingkit.llm.passage_dedup import drop_repeated_passages, text_units, unit_windows
+from ratingkit.llm.passage_dedup import anchors, drop_repeated_passages, repeated_passages, stretches, word_hashes
 
 rng = random.Random(11)
 
@@ -41,13 +43,35 @@ def test_repeated_line_chunks_go_and_the_first_stays(spark):
             assert gone <= set(shared) | ({original.split("\n")[0], original.split("\n")[-1]} if r.doc_id is None else set())
 
 
-def test_units_and_windows():
-    units = text_units('He said: "No." v1.2 is out!! Yes\nnext... line')
+def test_words_and_spans():
     text = 'He said: "No." v1.2 is out!! Yes\nnext... line'
-    assert [text[a:b] for a, b, _ in units] == ['He said: "No." v1.2 is out!!', "Yes", "next...", "line"]
-    windows = unit_windows(units)
-    assert windows == [1, 0, 0, 0]
-    assert text_units(None) == [] and unit_windows([]) == []
+    assert len(word_hashes(text)) == 10 and len(word_hashes(None)) == len(word_hashes("")) == 0
+    assert (word_hashes("İs THIS, it?") == word_hashes("İs this it")).all()
+    cut = [text[a:b] for a, b in repeated_passages(text, [1, 2, 7], 2)]
+    assert cut == ['said: "No." v1.', "Yes\nnext... "]
+    assert repeated_passages(text, [0, 2, 4, 6, 8], 2) == [(0, len(text))]
+
+
+def test_equal_stretches_have_equal_anchors():
+    words = sentence(200).split()
+    a, b = " ".join(words), " ".join(["before", *words[50:70], "after", *words[:15]])
+    (hashes, number), (others, other) = anchors(word_hashes(a), 20), anchors(word_hashes(b), 20)
+    assert hashes[number[50]] == others[other[1]]
+    assert len(hashes) < 50 and len(number) == 181
+    starts, digests = stretches(a, [number[50]], 20)
+    _, same = stretches(b, [other[1]], 20)
+    assert 50 in starts and (digests[list(starts).index(50)] == same).all(axis=1).any()
+    assert len(np.unique(digests, axis=0)) == len(starts)
+    assert len(anchors(word_hashes("too short"), 20)[0]) == 0
+
+
+def test_passages_within_long_sentences_go_to_the_word(spark):
+    shared = [sentence(n)[:-1].lower() for n in (20, 61, 19)]
+    rows = [(10 * k + i, f"{sentence(5)[:-1]} {p} {sentence(30)}") for k, p in enumerate(shared) for i in (1, 2)]
+    got = {r.doc_id: r for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        want = text.replace(shared[i // 10] + " ", "") if i in (2, 12) else text
+        assert got[i].text == want and len(got[i].removed_spans) == (i in (2, 12))
 
 
 def test_repeated_passages_go_with_their_offsets(spark):
