@@ -1,13 +1,14 @@
-"""Removal of repeated runs of lines, cut where the lines themselves say so.
+"""Removal of runs of lines that repeat across documents.
 
-A rolling hash over the last lines decides where a chunk ends, so the same run
-of lines is cut alike wherever it stands and whatever precedes it. Chunks of
-several lines that occurred earlier in the corpus are removed once their text
-has been compared.
+Every line is looked up together with the line after it, so a run of two lines
+or more is found from its first to its last line, wherever it stands. Pairs that
+occurred earlier in the corpus are removed once their text has been compared.
 """
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -16,40 +17,48 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from .bloom import mark_possible
 from .corpus import document_key, read_corpus, sliced
-from .passages import place, repeated_digests, with_marks
+from .passages import occurs_again, place, repeated_digests, with_marks
 
-#: Lines that the rolling hash sees, and the mean number of lines between cuts.
-WINDOW, MEAN_LINES = 2, 4
+HAS_WORD = re.compile(r"\w")
 
 
 def line_chunks(text: str | None) -> list[str]:
-    """The text in chunks of whole lines; joined by line feeds they give it back."""
+    """Every line with the blank lines after it; joined by line feeds they give the text back."""
     lines = (text or "").split("\n")
-    hashes = [xxhash.xxh3_64_intdigest(x) for x in lines]
-    chunks, start = [], 0
-    for i in range(len(lines)):
-        rolling = sum(h * 31 ** k for k, h in enumerate(hashes[max(0, i + 1 - WINDOW):i + 1]))
-        if i + 1 == len(lines) or i + 1 >= WINDOW and xxhash.xxh3_64_intdigest(str(rolling)) % MEAN_LINES == 0:
-            chunks.append("\n".join(lines[start:i + 1]))
-            start = i + 1
-    return chunks
+    starts = [i for i, line in enumerate(lines) if not i or line.strip()]
+    return ["\n".join(lines[a:b]) for a, b in zip(starts, [*starts[1:], len(lines)])]
+
 
+def line_pairs(text: str | None) -> list[str | None]:
+    """Each chunk with the line after it, or null if one is blank or neither has a word."""
+    chunks = line_chunks(text)
+    pairs = [a + "\n" + b.split("\n", 1)[0] if a.strip() else None for a, b in zip(chunks, chunks[1:])]
+    return [p if p and HAS_WORD.search(p) else None for p in pairs]
 
-def _digest(chunk: str) -> bytes | None:
-    """Only chunks of several lines, with a word in them, can be repeats."""
-    return xxhash.xxh3_128_digest(chunk) if "\n" in chunk and chunk.strip() else None
+
+def without_pairs(text: str, marks: list[int]) -> tuple[str, list[str]]:
+    """The text without the marked pairs, and the runs of lines that they form."""
+    chunks, gone, runs = line_chunks(text), {i + k for i in marks for k in (0, 1)}, []
+    for i in sorted(gone):
+        if i - 1 in gone:
+            runs[-1].append(chunks[i])
+        else:
+            runs.append([chunks[i]])
+    left = "\n".join(c for i, c in enumerate(chunks) if i not in gone)
+    return left, ["\n".join(run) for run in runs]
 
 
 @F.arrow_udf(ArrayType(BinaryType()))
 @sliced
-def _chunk_digests(texts: pa.Array) -> pa.Array:
-    return pa.array([[_digest(c) for c in line_chunks(t)] for t in texts.to_pylist()], pa.list_(pa.binary()))
+def _pair_digests(texts: pa.Array) -> pa.Array:
+    return pa.array([[p and xxhash.xxh3_128_digest(p) for p in line_pairs(t)] for t in texts.to_pylist()],
+                    pa.list_(pa.binary()))
 
 
 @F.arrow_udf(ArrayType(StringType()))
 @sliced
-def _chunk_texts(texts: pa.Array) -> pa.Array:
-    return pa.array([line_chunks(t) for t in texts.to_pylist()], pa.list_(pa.string()))
+def _pair_texts(texts: pa.Array) -> pa.Array:
+    return pa.array([line_pairs(t) for t in texts.to_pylist()], pa.list_(pa.string()))
 
 
 @F.arrow_udf(StructType().add("text", StringType()).add("removed", ArrayType(StringType())))
@@ -57,37 +66,34 @@ def _chunk_texts(texts: pa.Array) -> pa.Array:
 def _cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
     out = []
     for text, marked in zip(texts.to_pylist(), marks.to_pylist()):
-        if marked:
-            chunks, marked = line_chunks(text), set(marked)
-            text = "\n".join(c for i, c in enumerate(chunks) if i not in marked)
-            out.append({"text": text, "removed": [chunks[i] for i in sorted(marked)]})
-        else:
-            out.append({"text": text, "removed": []})
+        text, removed = without_pairs(text, marked) if marked else (text, [])
+        out.append({"text": text, "removed": removed})
     return pa.array(out, pa.struct({"text": pa.string(), "removed": pa.list_(pa.string())}))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the multi-line chunks that stand earlier in the corpus.
+    """``docs`` without the runs of two lines or more that stand earlier in the corpus.
 
     The earliest occurrence, by id and place, stays. Adds ``removed_chunks``,
-    the removed texts in order; a column of that name is replaced. Chunks of a
-    single line and white space never count as repeats. All rows stay: a text
-    that is removed whole becomes empty, a null text stays null. Rows that
+    the removed runs in order; a column of that name is replaced. Blank lines
+    don't count as lines of a run, and those after it go with it. A single line
+    never counts as a repeat, nor do neighbours without a word. All rows stay: a
+    text that is removed whole becomes empty, a null text stays null. Rows that
     repeat both id and text are one document and are cut alike.
     """
     key = document_key(id_col, text_col)
-    pieces = docs.select(key.alias("key"), F.posexplode(_chunk_digests(F.col(text_col))).alias("number", "digest"))
+    pieces = docs.select(key.alias("key"), F.posexplode(_pair_digests(F.col(text_col))).alias("number", "digest"))
     repeated = repeated_digests(pieces.where("digest IS NOT NULL"))
 
     texts = docs.select(key.alias("key"), F.posexplode(F.arrays_zip(
-        _chunk_digests(F.col(text_col)).alias("digest"), _chunk_texts(F.col(text_col)).alias("chunk"))
+        _pair_digests(F.col(text_col)).alias("digest"), _pair_texts(F.col(text_col)).alias("chunk"))
     ).alias("number", "piece")).select("key", "number", "piece.*")
     texts = mark_possible(texts.where("digest IS NOT NULL"), F.col("digest"), repeated).where("possible")
     found = texts.join(repeated, F.col("digest") == F.col("repeated"))
     firsts = found.where(place() == F.col("first")).groupBy(F.col("digest").alias("of")).agg(
         F.any_value("chunk").alias("first_chunk"))
     marked = found.join(firsts, F.col("digest") == F.col("of")).where(
-        (place() != F.col("first")) & (F.col("chunk") == F.col("first_chunk")))
+        occurs_again(2) & (F.col("chunk") == F.col("first_chunk")))
 
     cut = with_marks(docs.drop("removed_chunks"), key, marked.select("key", "number")).withColumn(
         "cut", _cut(F.col(text_col), F.col("marks")))
@@ -97,5 +103,5 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without repeated line chunks, and what was removed."""
+    """Every document's text without repeated runs of lines, and what was removed."""
     return drop_repeated_lines(read_corpus(spark, data_dir)).select("doc_id", "text", "removed_chunks")

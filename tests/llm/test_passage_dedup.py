@@ -37,12 +37,25 @@ def test_repeated_line_chunks_go_and_the_first_stays(spark):
         if r.removed_chunks:
             original = next(t for i, t in texts if i == r.doc_id)
             assert sum(map(len, r.removed_chunks)) > 0.6 * len(original)
-            kept = set(r.text.split("\n"))
+            kept = set(r.text.split("\n")) if r.text else set()
             gone = {x for c in r.removed_chunks for x in c.split("\n")}
             assert kept | gone == set(original.split("\n"))
             assert gone <= set(shared) | ({original.split("\n")[0], original.split("\n")[-1]} if r.doc_id is None else set())
 
 
+def test_short_runs_of_lines_go_whole(spark):
+    runs = [[sentence() for _ in range(n)] for n in (2, 3, 5, 20)]
+    rows = [(10 * k + i, "\n".join([sentence(), *run, sentence()])) for k, run in enumerate(runs) for i in (1, 2)]
+    twice = "\n".join([sentence()] * 2)
+    rows += [(50, f"{twice}\n{twice}"), (51, f"{sentence()}\n\n}}\n}}"), (52, f"{sentence()}\n\n}}\n}}")]
+    got = {r.doc_id: r for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows[:8]:
+        lines, run = text.split("\n"), "\n".join(runs[i // 10])
+        assert got[i].text == (text if i % 10 == 1 else f"{lines[0]}\n{lines[-1]}")
+        assert got[i].removed_chunks == ([] if i % 10 == 1 else [run])
+    assert got[50].text == twice and got[51].removed_chunks == got[52].removed_chunks == []
+
+
 def test_words_and_spans():
     text = 'He said: "No." v1.2 is out!! Yes\nnext... line'
     assert len(word_hashes(text)) == 10 and len(word_hashes(None)) == len(word_hashes("")) == 0
