@@ -64,6 +64,29 @@ def best_cut(word: str, pieces: dict[str, tuple[float, tuple[int, ...]]], longes
     return ids[::-1], best[-1], second[-1]
 
 
+def merged_cut(word: str, ranks: dict[str, float]) -> list[str]:
+    """The pieces left once neighbours have been merged, lowest rank first, then from the left."""
+    ends, befores = list(range(1, len(word) + 1)), list(range(-1, len(word)))
+    queue: list[tuple[float, int, int, int]] = []
+
+    def offer(start: int) -> None:
+        middle = ends[start]
+        if middle < len(word) and (rank := ranks.get(word[start:ends[middle]])) is not None:
+            heapq.heappush(queue, (rank, start, middle, ends[middle]))
+
+    for start in range(len(word)):
+        offer(start)
+    while queue:
+        _, start, middle, end = heapq.heappop(queue)
+        if ends[start] != middle or ends[middle] != end:
+            continue
+        ends[start], ends[middle], befores[end] = end, 0, start
+        offer(start)
+        if start:
+            offer(befores[start])
+    return [word[start:end] for start, end in enumerate(ends) if end]
+
+
 def best_cuts(edges: list[list[Edge]], n: int) -> list[tuple[float, tuple[int, ...]]]:
     """Up to ``n`` different cuts with their scores, best first."""
     best, tie, out = best_scores(edges), count(), []

@@ -1,7 +1,9 @@
 """SentencePiece encoding with the N best segmentations, and decoding.
 
-Texts are cut along the pieces of a model's vocabulary so that the sum of the
-pieces' scores is highest. No piece reaches over the start of a word, so the
+Texts are cut along the pieces of a model's vocabulary. A BPE model stores the
+order in which pieces are merged, and the best segmentation is the one that the
+merges lead to. For other models it is the one with the highest sum of scores,
+which ranks the runners-up of both. No piece reaches over the start of a word, so the
 segmentations of a text are combinations of those of its words: the best one
 takes every word's best, and the runners-up differ in the few words where that
 costs least.
@@ -10,6 +12,7 @@ costs least.
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
 from array import array
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructType
 
 from .corpus import read_corpus, sliced
-from .lattice import best_cut, best_cuts, edges_into
+from .lattice import best_cut, best_cuts, edges_into, merged_cut
 
 #: Spaces belong to the word after them.
 WORD = re.compile(r" +[^ ]*|[^ ]+")
@@ -40,6 +43,11 @@ class PieceModel:
     A character without a piece of its own becomes its UTF-8 bytes, at a lower
     score than any piece. The sign that models use for a space is such a
     character where it stands in a text, so that decoding gives it back.
+
+    The scores of a BPE model are whole numbers, the negative ranks of its
+    merges, and sums of them mean nothing. Its pieces are scored by the logarithm
+    of their rank instead, as frequencies fall with it. The ranks are shifted so
+    that a piece always scores above the two pieces it can be cut into.
     """
 
     def __init__(self, path: str):
@@ -57,6 +65,11 @@ class PieceModel:
             else:
                 self.pieces[piece.replace("▁", " ")] = (model.get_score(i), (i,))
                 self.text.append(piece.replace("▁", " ").encode())
+        self.ranks: dict[str, float] = {}
+        if all(score.is_integer() for score, _ in self.pieces.values()):
+            self.ranks = {piece: -score for piece, (score, _) in self.pieces.items()}
+            shift = math.sqrt(max(self.ranks.values())) + 1
+            self.pieces = {p: (-math.log(self.ranks[p] + shift), ids) for p, (_, ids) in self.pieces.items()}
         self.longest = max(map(len, self.pieces))
         self.least = min(score for score, _ in self.pieces.values()) - 10
         self.known: dict[str, tuple[bytes, float, float]] = {}
@@ -65,9 +78,19 @@ class PieceModel:
         return self.least, tuple(self.bytes[b] for b in char.encode())
 
     def word(self, word: str) -> tuple[bytes, float, float]:
-        """The ids and score of a word's best cut, and what the second best costs."""
+        """The ids and score of a word's best cut, and what the second best costs.
+
+        Where other cuts score above the merged one, all others are lowered
+        alike until none does.
+        """
         ids, best, second = best_cut(word, self.pieces, self.longest, self.unknown)
-        found = array("i", ids).tobytes(), best, best - second
+        cost = best - second
+        if self.ranks:
+            parts = [self.pieces.get(p) or self.unknown(p) for p in merged_cut(word, self.ranks)]
+            merged = [i for _, own in parts for i in own]
+            if merged != ids:
+                ids, best, cost = merged, sum(score for score, _ in parts), 0.0
+        found = array("i", ids).tobytes(), best, cost
         if len(word) <= LONGEST:
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
@@ -83,8 +106,9 @@ class PieceModel:
             ends = np.cumsum([len(c[0]) // 4 for c in cuts])
             for i in heapq.nsmallest(n - 1, range(len(cuts)), key=lambda i: cuts[i][2]):
                 at, length = int(ends[i]) - len(cuts[i][0]) // 4, len(cuts[i][0]) // 4
-                first, *rest = best_cuts(edges_into(words[i], self.pieces, self.longest, self.unknown), n)
-                ways = [(0.0, ())] + [(first[0] - s, ((at, length, ids),)) for s, ids in rest]
+                found = best_cuts(edges_into(words[i], self.pieces, self.longest, self.unknown), n)
+                ways = [(0.0, ())] + [(found[0][0] - s, ((at, length, ids),)) for s, ids in found
+                                      if ids != tuple(array("i", cuts[i][0]))]
                 others = heapq.nsmallest(n, ((a + b, x + y) for a, x in others for b, y in ways), key=lambda o: o[0])
         return {"ids": b"".join(c[0] for c in cuts), "score": float(score), "alternatives": [
             {"score": float(score - lost), "edits": [{"at": a, "length": k, "ids": ids} for a, k, ids in sorted(edits)]}

@@ -2,6 +2,7 @@
 
 import os
 import random
+from array import array
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,16 @@ def test_texts_match_all_cuts_of_the_whole_text(path):
         assert [round(x["score"], 6) for x in (got, *got["alternatives"])] == [round(s, 6) for s, _ in want]
 
 
+def test_ids_are_those_of_sentencepiece(path):
+    from sentencepiece import SentencePieceProcessor
+
+    model, original = PieceModel(path), SentencePieceProcessor(model_file=path)
+    for text in ("the government", "The quick brown fox jumps over the lazy dog, unbelievably often.",
+                 "Internationalisierung der Straßenverkehrsordnung", "x = compute_values(data[0], 1234567)",
+                 "l'été dernier, nous étions à Besançon", "漢字 \U0001F600", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa"):
+        assert list(array("i", model.encode(text, 4)["ids"])) == original.encode(text)
+
+
 TEXTS = [None, "", " ", "Hello  world", " two\n\tlines\r\n ", "▁ under", "漢字 \U0001F600 é é", "x" * 5000, "word " * 20_000,
          "　  nul\x00"]
 
