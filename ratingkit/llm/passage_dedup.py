@@ -3,8 +3,9 @@
 A passage repeats if every stretch of ``min_words`` words in it stands earlier
 in the corpus. Comparing all stretches would take a row per word, so each one is
 first represented by its anchor: the few words in it with the least hash. Equal
-stretches have equal anchors, and neighbours mostly share one. Only stretches
-whose anchor occurs several times are then compared themselves.
+stretches have equal anchors, and neighbours mostly share one. Anchors that
+occur once are done with. Where an anchor has the same stretches around it
+wherever it occurs, these are compared as one; elsewhere one by one.
 """
 
 from __future__ import annotations
@@ -49,50 +50,76 @@ def stretch_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
 
 
 def anchors(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchors' hashes in text order, and for every stretch the number of its anchor."""
+    """The anchors in text order, and the first stretch of each; at most ``min_words`` stretches share one."""
     if len(hashes) < min_words:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     size = min(ANCHOR_WORDS, min_words)
-    candidates = stretch_hashes(hashes, size)
-    least = np.lib.stride_tricks.sliding_window_view(candidates, min_words - size + 1).argmin(axis=1)
-    at, number = np.unique(least + np.arange(len(least)), return_inverse=True)
-    return candidates[at], number
+    least, width = stretch_hashes(hashes, size), 1
+    while width < min_words - size + 1:
+        step = min(width, min_words - size + 1 - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    at = np.arange(len(least))
+    new = np.concatenate([[True], least[1:] != least[:-1]])
+    starts = np.flatnonzero((at - np.maximum.accumulate(np.where(new, at, 0))) % min_words == 0)
+    return least[starts], starts
+
+
+def anchor_groups(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchors in text order, and a hash of all stretches that share each."""
+    hashes = word_hashes(text)
+    found, starts = anchors(hashes, min_words)
+    return found, np.add.reduceat(stretch_hashes(hashes, min_words), starts) if len(starts) else found
 
 
 def stretches(text: str | None, marks: list[int], min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and 128-bit digest of the stretches whose anchors are marked.
+    """Number and 128-bit digest of what to compare around the marked anchors.
 
-    One word said over and over is no passage.
+    A mark is twice the anchor's place among the text's anchors, plus one if its
+    stretches are to be compared one by one. A number is ``min_words`` times the
+    first word, plus the stretches that follow the first. One word said over and
+    over is no passage.
     """
     hashes = word_hashes(text)
-    _, number = anchors(hashes, min_words)
+    _, starts = anchors(hashes, min_words)
+    digests = stretch_hashes(np.stack([hashes, mix(hashes + FACTOR)]), min_words)
+    lengths = np.diff(np.append(starts, digests.shape[1]))
     changes = np.concatenate([[0], np.cumsum(hashes[1:] != hashes[:-1])])
     varied = changes[min_words - 1:] != changes[:len(changes) - min_words + 1]
-    starts = np.flatnonzero(np.isin(number, marks) & varied[:len(number)])
-    digests = stretch_hashes(np.stack([hashes, mix(hashes + FACTOR)]), min_words)
-    return starts.astype(np.int32), np.ascontiguousarray(digests[:, starts].T)
+    kind = np.zeros(len(starts), np.int8)
+    kind[np.array(marks) // 2] = np.array(marks) % 2 + 1
+    kind[(kind == 1) & ~np.logical_and.reduceat(varied, starts)] = 2
+    whole, single = np.flatnonzero(kind == 1), np.flatnonzero(np.repeat(kind == 2, lengths) & varied)
+    numbers = np.concatenate([starts[whole] * min_words + lengths[whole] - 1, single * min_words])
+    found = np.concatenate([np.add.reduceat(digests, starts, axis=1)[:, whole], digests[:, single]], axis=1)
+    return numbers.astype(np.int32), np.ascontiguousarray(found.T)
 
 
 def repeated_passages(text: str, marks: list[int], min_words: int) -> list[tuple[int, int]]:
-    """Start and end of the passages to remove, given the first words of repeated stretches."""
+    """Start and end of the passages to remove, given the numbers of repeated stretches."""
     words, runs = [m.span() for m in WORDS.finditer(text)], []
-    for first in marks:
+    for first, more in (divmod(mark, min_words) for mark in marks):
         if runs and first <= runs[-1][1]:
-            runs[-1][1] = first + min_words
+            runs[-1][1] = max(runs[-1][1], first + more + min_words)
         else:
-            runs.append([first, first + min_words])
+            runs.append([first, first + more + min_words])
     return [(words[a][0] if a else 0,
              min(TAIL.match(text, words[b - 1][1]).end(), words[b][0]) if b < len(words) else len(text))
             for a, b in runs]
 
 
-def _anchor_hashes(min_words: int):
-    @F.arrow_udf(ArrayType(LongType()))
+GROUP = StructType().add("anchor", LongType()).add("around", LongType())
+
+
+def _anchor_groups(min_words: int):
+    @F.arrow_udf(ArrayType(GROUP))
     @sliced
     def find(texts: pa.Array) -> pa.Array:
-        found = [anchors(word_hashes(t), min_words)[0].view(np.int64) for t in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int64), *found]))
+        found = [anchor_groups(t, min_words) for t in texts.to_pylist()]
+        ends = np.cumsum([0, *(len(own) for own, _ in found)]).astype(np.int32)
+        columns = [pa.array(np.concatenate([np.empty(0, np.uint64), *(f[k] for f in found)]).view(np.int64))
+                   for k in (0, 1)]
+        return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(columns, ["anchor", "around"]))
     return find
 
 
@@ -135,12 +162,17 @@ def _cut(min_words: int):
 def _compared_stretches(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
     """``key``, ``number`` and ``digest`` of the stretches that may occur several times."""
     key = document_key(id_col, text_col)
-    found = write_parquet(docs.select(key.alias("key"), _anchor_hashes(min_words)(F.col(text_col)).alias("anchors"))
+    found = write_parquet(docs.select(key.alias("key"), _anchor_groups(min_words)(F.col(text_col)).alias("anchors"))
                           .where(F.size("anchors") > 0), None, "passage_anchors")
-    several = write_parquet(found.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count()
-                            .where("count > 1").select("anchor"), None, "repeated_anchors")
-    marked = mark_possible(found.select("key", F.posexplode("anchors").alias("number", "anchor")),
-                           F.col("anchor"), several).where("possible").select("key", "number")
+    several = write_parquet(
+        found.select(F.inline("anchors")).groupBy("anchor").agg(
+            F.count(F.lit(1)).alias("times"), F.min("around").alias("least"), F.max("around").alias("most"))
+        .where("times > 1").select(F.col("anchor").alias("known"), (F.col("least") != F.col("most")).alias("differs")),
+        None, "repeated_anchors")
+    places = found.select("key", F.posexplode("anchors.anchor").alias("at", "anchor"))
+    marked = (mark_possible(places, F.col("anchor"), several).where("possible")
+              .join(several, F.col("anchor") == F.col("known"))
+              .select("key", (2 * F.col("at") + F.col("differs").cast("int")).alias("number")))
     texts = with_marks(docs.select(id_col, text_col), key, marked).where("marks IS NOT NULL")
     return write_parquet(texts.select(key.alias("key"), _stretches(min_words)(F.col(text_col), F.col("marks"))
                                       .alias("stretches")), None, "passage_stretches").select(
@@ -163,7 +195,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     pieces = _compared_stretches(docs, id_col, text_col, min_words)
     repeated = repeated_digests(pieces)
     marked = (mark_possible(pieces, F.col("digest"), repeated).where("possible")
-              .join(repeated, F.col("digest") == F.col("repeated")).where(occurs_again(min_words)))
+              .join(repeated, F.col("digest") == F.col("repeated")).where(occurs_again(min_words * min_words)))
     cut = with_marks(docs.drop("removed_spans"), key, marked.select("key", "number")).withColumn(
         "cut", _cut(min_words)(F.col(text_col), F.col("marks")))
     return cut.select(*[F.col("cut.text").alias(c) if c == text_col else F.col(c)

@@ -60,21 +60,22 @@ def test_words_and_spans():
     text = 'He said: "No." v1.2 is out!! Yes\nnext... line'
     assert len(word_hashes(text)) == 10 and len(word_hashes(None)) == len(word_hashes("")) == 0
     assert (word_hashes("İs THIS, it?") == word_hashes("İs this it")).all()
-    cut = [text[a:b] for a, b in repeated_passages(text, [1, 2, 7], 2)]
+    cut = [text[a:b] for a, b in repeated_passages(text, [2, 4, 14], 2)]
     assert cut == ['said: "No." v1.', "Yes\nnext... "]
-    assert repeated_passages(text, [0, 2, 4, 6, 8], 2) == [(0, len(text))]
+    assert repeated_passages(text, [0, 5, 8, 12, 16], 2) == [(0, len(text))]
 
 
 def test_equal_stretches_have_equal_anchors():
     words = sentence(200).split()
     a, b = " ".join(words), " ".join(["before", *words[50:70], "after", *words[:15]])
-    (hashes, number), (others, other) = anchors(word_hashes(a), 20), anchors(word_hashes(b), 20)
-    assert hashes[number[50]] == others[other[1]]
-    assert len(hashes) < 50 and len(number) == 181
-    starts, digests = stretches(a, [number[50]], 20)
-    _, same = stretches(b, [other[1]], 20)
-    assert 50 in starts and (digests[list(starts).index(50)] == same).all(axis=1).any()
-    assert len(np.unique(digests, axis=0)) == len(starts)
+    (found, starts), (others, _) = anchors(word_hashes(a), 20), anchors(word_hashes(b), 20)
+    own = np.searchsorted(starts, 50, "right") - 1
+    assert found[own] in others and len(found) < 50
+    numbers, digests = stretches(a, [2 * own + 1], 20)
+    _, same = stretches(b, [2 * k + 1 for k in range(len(others))], 20)
+    assert (digests[list(numbers).index(50 * 20)] == same).all(axis=1).any()
+    together, _ = stretches(a, [2 * own], 20)
+    assert list(together) == [numbers[0] + len(numbers) - 1]
     assert len(anchors(word_hashes("too short"), 20)[0]) == 0
 
 
