@@ -54,21 +54,21 @@ def global_rank(df: DataFrame, order: list[Column], weight: str | None = None,
     """Row number over a total order across the whole table, without one task.
 
     The rows are range-partitioned by the order (Spark samples balanced
-    boundaries), numbered inside each partition, and offset by the sizes of
-    the earlier partitions.  The numbered table is checkpointed first so the
-    partition boundaries stay fixed between the two passes, even if an
-    executor is lost and a stage recomputed.  With ``weight``, also returns
+    boundaries), numbered as they stand in their sorted partition, and offset by
+    the sizes of the earlier partitions.  The numbered table is checkpointed
+    first so the partition boundaries stay fixed between the two passes, even if
+    an executor is lost and a stage recomputed.  With ``weight``, also returns
     the running sum of that column in the same order.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     nparts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     ranged = df.repartitionByRange(nparts, *order).sortWithinPartitions(*order)
-    w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id())
-    local = tagged.withColumn("_lrank", F.count(F.lit(1)).over(w))
+    # The upper bits of this number are the partition, the lower 33 the place in it.
+    local = ranged.withColumn("_at", F.monotonically_increasing_id()).withColumn("_pid", F.shiftright("_at", 33))
     if weight is not None:
+        w = Window.partitionBy("_pid").orderBy("_at").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
         local = local.withColumn("_lcum", F.sum(F.col(weight)).over(w))
     local = local.checkpoint(eager=True)
     sizes = local.groupBy("_pid").agg(
@@ -82,7 +82,7 @@ def global_rank(df: DataFrame, order: list[Column], weight: str | None = None,
         *([F.coalesce(F.sum("_psum").over(wp), F.lit(0)).alias("_soff")]
           if weight is not None else []))
     res = local.join(F.broadcast(offsets), "_pid")
-    res = res.withColumn(rank_col, F.col("_off") + F.col("_lrank"))
+    res = res.withColumn(rank_col, F.col("_off") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + 1)
     if weight is not None:
         res = res.withColumn(cum_col, F.col("_soff") + F.col("_lcum"))
-    return res.drop("_pid", "_lrank", "_lcum", "_off", "_soff")
+    return res.drop("_pid", "_at", "_lcum", "_off", "_soff")
