@@ -10,6 +10,9 @@ Every model takes the model-ready feature table (``row_id``, ``rating``,
   fields plus numeric columns, fed to gradient-boosted trees.
 * ``gbt_ordinal``: gradient-boosted trees on field codes read as numbers.
 
+Both boosted models add trees until an inner tenth of the training rows has not
+improved for 100 rounds, and keep those up to the best round.
+
 Fitted models save to and load from a folder, so fold models can score new
 requests without refitting.
 """
@@ -20,20 +23,24 @@ import json
 import os
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.ml.regression import FMRegressor, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import FMRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .boosting import Boosted, boost
+from .split import holdout_split
+
 # Positions of the fields inside the ``codes`` array of the feature table.
 CODE_FIELDS = ["user_id", "isbn", "age_range", "publication_range", "location_country",
                "location_state", "location_city", "book_title", "book_author", "publisher",
-               "language", "category", "title_norm", "author_norm", "canonical_id"]
+               "language", "category", "title_norm", "author_norm", "canonical_id",
+               "category_cluster", "summary_cluster", "title_cluster", "category_missing_flag"]
 CONTEXT_FIELDS = CODE_FIELDS[:12]
 BOOSTED_CATEGORICAL = ["user_id", "isbn", "location_country", "location_state",
                        "location_city", "book_title", "book_author", "publisher", "language",
-                       "category", "title_norm", "author_norm", "canonical_id"]
+                       "category_cluster", "summary_cluster", "title_cluster", "category_missing_flag"]
 NUMERIC_COLS = ["age", "age_of_book", "year_of_publication_clipped", "publisher_book_count",
                 "publisher_review_count", "author_book_count", "author_review_count",
                 "title_count"]
@@ -132,22 +139,17 @@ class BiasedMF:
 # ------------------------------------------------------- pipeline-based models
 
 class FittedPipeline(FittedModel):
-    def __init__(self, kind: str, model: PipelineModel, fallback: float,
-                 encoder: "TargetEncoding | None" = None, offset: float = 0.0):
-        self.kind, self.model, self.fallback, self.encoder = kind, model, fallback, encoder
-        self.offset = offset
+    def __init__(self, kind: str, model: PipelineModel, fallback: float, offset: float = 0.0):
+        self.kind, self.model, self.fallback, self.offset = kind, model, fallback, offset
 
     def predict(self, df: DataFrame) -> DataFrame:
-        feats = self.encoder.apply(df) if self.encoder else df
-        out = self.model.transform(_prepare(feats, self.kind))
+        out = self.model.transform(with_codes(df, CONTEXT_FIELDS))
         raw = F.col("_pred") + F.lit(self.offset)
         pred = F.coalesce(F.nanvl(raw, F.lit(self.fallback)), F.lit(self.fallback))
         return out.select(*df.columns, pred.cast("double").alias("predict"))
 
     def save(self, path: str) -> None:
         self.model.write().save(os.path.join(path, "pipeline"))
-        if self.encoder:
-            self.encoder.save(os.path.join(path, "encoder"))
         meta = {"kind": self.kind, "fallback": self.fallback, "offset": self.offset}
         SparkSession.getActiveSession().createDataFrame(
             [(json.dumps(meta),)], "meta string").write.mode("errorifexists").json(
@@ -156,16 +158,7 @@ class FittedPipeline(FittedModel):
     @classmethod
     def load(cls, spark, path: str, meta: dict) -> "FittedPipeline":
         model = PipelineModel.load(os.path.join(path, "pipeline"))
-        enc = None
-        if meta["kind"] == "gbt_categorical":
-            enc = TargetEncoding.load(spark, os.path.join(path, "encoder"))
-        return cls(meta["kind"], model, meta["fallback"], enc, meta.get("offset", 0.0))
-
-
-def _prepare(df: DataFrame, kind: str) -> DataFrame:
-    if kind in ("fm", "gbt_ordinal"):
-        return with_codes(df, CONTEXT_FIELDS)
-    return df
+        return cls(meta["kind"], model, meta["fallback"], meta.get("offset", 0.0))
 
 
 class FactorizationMachine:
@@ -209,17 +202,17 @@ class TargetEncoding:
         self.prior = None
         self.totals = None
 
-    def _long(self, df: DataFrame) -> DataFrame:
-        return df.select("row_id", F.explode(F.array(*[
+    def _long(self, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        return df.select("row_id", *keep, F.explode(F.array(*[
             F.struct(F.lit(f).alias("field"), code(f).alias("value")) for f in self.fields]))
-            .alias("s")).select("row_id", "s.field", "s.value")
+            .alias("s")).select("row_id", *keep, "s.field", "s.value")
 
     def fit_transform(self, train: DataFrame) -> DataFrame:
         fold = F.pmod(F.xxhash64(F.lit(self.seed + 7919), F.col("row_id")), F.lit(self.folds))
         labelled = train.select("row_id", F.col("rating").cast("double").alias("y"),
                                 fold.alias("_fold"), "codes")
         self.prior = float(labelled.agg(F.avg("y")).first()[0])
-        long = self._long(labelled).join(labelled.select("row_id", "y", "_fold"), "row_id")
+        long = self._long(labelled, ("y", "_fold"))
         per_fold = long.groupBy("field", "value", "_fold").agg(
             F.sum("y").alias("s"), F.count(F.lit(1)).alias("n")).checkpoint()
         self.totals = per_fold.groupBy("field", "value").agg(
@@ -266,76 +259,92 @@ class TargetEncoding:
         return enc
 
 
+class FittedBoosting(FittedModel):
+    """Boosted trees with the encoding of their inputs."""
+
+    def __init__(self, kind: str, model: Boosted, encoder: TargetEncoding | None = None):
+        self.kind, self.model, self.encoder = kind, model, encoder
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        encoded = self.encoder.apply(df) if self.encoder else df
+        features = target_encoded_features() if self.encoder else ordinal_features()
+        return encoded.select(*df.columns, self.model.predict(features).alias("predict"))
+
+    def save(self, path: str) -> None:
+        if self.encoder:
+            self.encoder.save(os.path.join(path, "encoder"))
+        meta = {"kind": self.kind, "model": self.model.to_json()}
+        SparkSession.getActiveSession().createDataFrame(
+            [(json.dumps(meta),)], "meta string").write.mode("errorifexists").json(os.path.join(path, "meta"))
+
+    @classmethod
+    def load(cls, spark, path: str, meta: dict) -> "FittedBoosting":
+        encoder = (TargetEncoding.load(spark, os.path.join(path, "encoder"))
+                   if meta["kind"] == "gbt_categorical" else None)
+        return cls(meta["kind"], Boosted.from_json(meta["model"]), encoder)
+
+
+def target_encoded_features() -> Column:
+    """Encoded categories, then the numeric columns; a missing number counts as -1."""
+    return F.array(*[F.col(f"te_{f}") for f in BOOSTED_CATEGORICAL],
+                   *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in NUMERIC_COLS])
+
+
+def ordinal_features() -> Column:
+    return F.array(*[code(f).cast("double") for f in CONTEXT_FIELDS])
+
+
+def inner_holdout(train: DataFrame, seed: int) -> DataFrame:
+    """Training rows with ``held_out``: the tenth that decides when boosting stops."""
+    split = holdout_split(train, 0.1, seed).select("row_id", (F.col("split") == "valid").alias("held_out"))
+    return train.join(split, "row_id")
+
+
 class GBTCategorical:
-    """Boosted trees over target-encoded categories and imputed numeric columns."""
-
-    def __init__(self, max_iter: int = 30, depth: int = 6, step: float = 0.1,
-                 bins: int = 64, seed: int = 0, smoothing: float = 10.0,
-                 validation_col: str | None = None, validation_tol: float = 1e-3):
-        self.max_iter, self.depth, self.step, self.bins, self.seed = (
-            max_iter, depth, step, bins, seed)
-        self.smoothing = smoothing
-        self.validation_col, self.validation_tol = validation_col, validation_tol
-
-    def stages(self):
-        te = [f"te_{f}" for f in BOOSTED_CATEGORICAL]
-        imputed = [f"imp_{c}" for c in NUMERIC_COLS]
-        gbt = GBTRegressor(featuresCol="_x", labelCol="rating", predictionCol="_pred",
-                           maxIter=self.max_iter, maxDepth=self.depth, stepSize=self.step,
-                           maxBins=self.bins, seed=self.seed, lossType="squared")
-        if self.validation_col:
-            # Rows flagged in validation_col only decide when boosting stops.
-            gbt = gbt.setValidationIndicatorCol(self.validation_col)
-            gbt = gbt.setParams(validationTol=self.validation_tol)
-        return [
-            Imputer(inputCols=NUMERIC_COLS, outputCols=imputed, strategy="median"),
-            VectorAssembler(inputCols=te + imputed, outputCol="_x"),
-            gbt,
-        ]
+    """Boosted trees over target-encoded categories and numeric columns."""
+
+    def __init__(self, iterations: int = 5500, depth: int = 6, learning_rate: float = 0.05, bins: int = 133,
+                 seed: int = 0, smoothing: float = 10.0, patience: int = 100):
+        self.trial = {"iterations": iterations, "depth": depth, "learning_rate": learning_rate, "bins": bins}
+        self.seed, self.smoothing, self.patience = seed, smoothing, patience
 
     def feature_names(self) -> list[str]:
         return BOOSTED_CATEGORICAL + NUMERIC_COLS
 
-    def encode(self, train: DataFrame):
-        enc = TargetEncoding(BOOSTED_CATEGORICAL, smoothing=self.smoothing, seed=self.seed)
-        data = enc.fit_transform(train)
-        data = data.select("*", *[F.col(c).cast("double").alias(c + "_d") for c in NUMERIC_COLS])
-        for c in NUMERIC_COLS:
-            data = data.drop(c).withColumnRenamed(c + "_d", c)
-        return enc, data.withColumn("rating", F.col("rating").cast("double"))
+    def encode(self, train: DataFrame, valid: DataFrame) -> tuple[TargetEncoding, DataFrame]:
+        """Rows for boosting: training rows encoded without their own labels, validation rows by all of them."""
+        encoder = TargetEncoding(BOOSTED_CATEGORICAL, smoothing=self.smoothing, seed=self.seed)
+        parts = [rows.select("row_id", target_encoded_features().alias("features"), F.col("rating").alias("label"),
+                             F.lit(held).alias("held_out"))
+                 for rows, held in ((encoder.fit_transform(train), False), (encoder.apply(valid), True))]
+        return encoder, parts[0].unionByName(parts[1]).checkpoint()
 
-    def fit(self, train: DataFrame) -> FittedPipeline:
-        enc, data = self.encode(train)
-        data = data.checkpoint()
-        model = Pipeline(stages=self.stages()).fit(data)
-        mean = train.agg(F.avg("rating")).first()[0]
-        return FittedPipeline("gbt_categorical", model, float(mean), enc)
+    def boost(self, train: DataFrame, valid: DataFrame, trials: list[dict] | None = None):
+        """The encoder and one model per trial, stopped by ``valid``."""
+        encoder, rows = self.encode(train, valid)
+        return encoder, boost(rows, trials or [self.trial], self.patience)
+
+    def fit(self, train: DataFrame) -> FittedBoosting:
+        rows = inner_holdout(train, self.seed + 1).checkpoint()
+        encoder, (model,) = self.boost(rows.where("NOT held_out").drop("held_out"),
+                                       rows.where("held_out").drop("held_out"))
+        return FittedBoosting("gbt_categorical", model.best(), encoder)
 
 
 class GBTOrdinal:
     """Boosted trees on field codes read as numbers."""
 
-    def __init__(self, max_iter: int = 30, depth: int = 8, step: float = 0.05,
-                 subsample: float = 0.8, feature_subset: str = "0.8", bins: int = 64,
-                 min_leaf: int = 50, seed: int = 0):
-        self.max_iter, self.depth, self.step, self.subsample = max_iter, depth, step, subsample
-        self.feature_subset, self.bins, self.seed = feature_subset, bins, seed
-        self.min_leaf = min_leaf
+    def __init__(self, iterations: int = 5500, depth: int = 8, learning_rate: float = 0.05, row_share: float = 0.8,
+                 feature_share: float = 0.8, bins: int = 255, seed: int = 0, patience: int = 100):
+        self.trial = {"iterations": iterations, "depth": depth, "learning_rate": learning_rate, "bins": bins,
+                      "row_share": row_share, "feature_share": feature_share, "seed": seed}
+        self.seed, self.patience = seed, patience
 
-    def fit(self, train: DataFrame) -> FittedPipeline:
-        cols = [f"c_{f}" for f in CONTEXT_FIELDS]
-        stages = [
-            VectorAssembler(inputCols=cols, outputCol="_x"),
-            GBTRegressor(featuresCol="_x", labelCol="rating", predictionCol="_pred",
-                         maxIter=self.max_iter, maxDepth=self.depth, stepSize=self.step,
-                         subsamplingRate=self.subsample,
-                         featureSubsetStrategy=self.feature_subset, maxBins=self.bins,
-                         minInstancesPerNode=self.min_leaf, seed=self.seed),
-        ]
-        data = with_codes(train, CONTEXT_FIELDS).withColumn("rating", F.col("rating").cast("double"))
-        model = Pipeline(stages=stages).fit(data)
-        mean = train.agg(F.avg("rating")).first()[0]
-        return FittedPipeline("gbt_ordinal", model, float(mean))
+    def fit(self, train: DataFrame) -> FittedBoosting:
+        rows = inner_holdout(train, self.seed + 1).select(
+            "row_id", ordinal_features().alias("features"), F.col("rating").alias("label"), "held_out").checkpoint()
+        model, = boost(rows, [self.trial], self.patience)
+        return FittedBoosting("gbt_ordinal", model.best())
 
 
 ESTIMATORS = {
@@ -354,4 +363,6 @@ def load_model(spark, path: str) -> FittedModel:
     meta = json.loads(spark.read.json(os.path.join(path, "meta")).first()["meta"])
     if meta["kind"] == "mf":
         return FittedMF.load(spark, path, meta)
+    if meta["kind"].startswith("gbt"):
+        return FittedBoosting.load(spark, path, meta)
     return FittedPipeline.load(spark, path, meta)

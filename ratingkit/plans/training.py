@@ -7,8 +7,8 @@ import math
 import os
 import random
 import uuid
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +19,7 @@ from ..operators import evaluate as V
 from ..operators import features as FE
 from ..operators import models as M
 from ..operators import split as S
+from ..operators import text as TX
 from ..session import hadoop_path, path_exists, run_folder, touch
 from ..sources.tables import read_table
 from . import common as C
@@ -30,6 +31,7 @@ CODE_ORDER = ENCODED_ORDER + EXTRA_FIELDS
 NUMERIC_OUT = ["age", "year_of_publication_clipped", "age_of_book", "publisher_book_count",
                "publisher_review_count", "author_book_count", "author_review_count",
                "title_count"]
+CLUSTERS = ["category_cluster", "summary_cluster", "title_cluster", "category_missing_flag"]
 COUNT_COLS = ["publisher_book_count", "publisher_review_count", "author_book_count",
               "author_review_count", "title_count"]
 
@@ -46,16 +48,24 @@ def book_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
         "category_missing_flag")
 
 
+def book_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text clusters of each catalog book, and whether its category is missing; written once."""
+    books = C.books(spark, data_dir).checkpoint()
+    missing = books.select("isbn", F.col("category").isNull().cast("int").alias("category_missing_flag"))
+    return C.write_parquet(TX.text_clusters(books).join(missing, "isbn"), None, "book_clusters")
+
+
 def feature_table(spark: SparkSession, data_dir: str, validate: bool = False,
-                  vocab: DataFrame | None = None):
+                  vocab: DataFrame | None = None, clusters: DataFrame | None = None):
     """(features, vocabulary): one row per training and request row_id.
 
     With a saved ``vocab``, only the requests are returned, coded as they were
     when it was built.
 
     ``codes`` holds the codes of the twelve context fields followed by the
-    normalized title, normalized author and canonical edition.  Codes are
-    computed per reader and per book and joined to the rows once per side.
+    normalized title, normalized author and canonical edition, then, if given,
+    the book's ``clusters`` (-1 for a book without any).  Codes are computed per
+    reader and per book and joined to the rows once per side.
     """
     if validate:
         for name in ["book_ratings", "rating_requests", "readers", "book_catalog"]:
@@ -64,12 +74,16 @@ def feature_table(spark: SparkSession, data_dir: str, validate: bool = False,
     if vocab is not None:
         facts = facts.where("split = 'test'")
     users = K.prepare_users(C.readers(spark, data_dir))
-    book_carry = ["year_of_publication_clipped", "age_of_book", *COUNT_COLS]
+    book_carry, books = ["year_of_publication_clipped", "age_of_book", *COUNT_COLS], book_dimension(spark, data_dir)
+    if clusters is not None:
+        books, book_carry = books.join(clusters, "isbn", "left"), book_carry + CLUSTERS
     coded, vocab = E.encode_by_dimension(
-        facts, users, book_dimension(spark, data_dir), USER_FIELDS, BOOK_FIELDS + EXTRA_FIELDS,
+        facts, users, books, USER_FIELDS, BOOK_FIELDS + EXTRA_FIELDS,
         keep=["row_id", "split", "rating"], user_carry=["age"], book_carry=book_carry, vocab=vocab)
     feats = coded.select(
-        "row_id", "split", "rating", F.array(*[F.col(f) for f in CODE_ORDER]).alias("codes"),
+        "row_id", "split", "rating",
+        F.array(*[F.col(f) for f in CODE_ORDER], *[F.coalesce(F.col(c).cast("long"), F.lit(-1).cast("long"))
+                                                   for c in CLUSTERS if clusters is not None]).alias("codes"),
         "age", "year_of_publication_clipped", "age_of_book",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in COUNT_COLS])
     return feats.select("row_id", "split", "rating", "codes", *NUMERIC_OUT), vocab
@@ -86,15 +100,21 @@ def context_feature_table(spark: SparkSession, data_dir: str,
     return out.select("row_id", "split", "rating", "codes", *NUMERIC_OUT)
 
 
-def _prepared_run(spark: SparkSession, data_dir: str):
-    """Training rows, requests and the vocabulary of their codes."""
-    feats, vocab = feature_table(spark, data_dir)
-    feats = feats.checkpoint()
-    return feats.where("split = 'train'"), feats.where("split = 'test'"), vocab
+class Prepared(NamedTuple):
+    """Training rows and requests, and what their codes were made from."""
 
+    train: DataFrame
+    test: DataFrame
+    vocab: DataFrame
+    clusters: DataFrame | None
 
-def _prepared(spark: SparkSession, data_dir: str):
-    return _prepared_run(spark, data_dir)[:2]
+
+def prepare(spark: SparkSession, data_dir: str, models: tuple[str, ...] = ()) -> Prepared:
+    """The rows for the named models; only one of them needs the books' text clusters."""
+    clusters = book_clusters(spark, data_dir) if "gbt_categorical" in models else None
+    feats, vocab = feature_table(spark, data_dir, clusters=clusters)
+    feats = feats.checkpoint()
+    return Prepared(feats.where("split = 'train'"), feats.where("split = 'test'"), vocab, clusters)
 
 
 def _finite_clamped(pred_col: str, fallback: float, lo: float = 1.0, hi: float = 10.0):
@@ -104,9 +124,9 @@ def _finite_clamped(pred_col: str, fallback: float, lo: float = 1.0, hi: float =
 
 
 def fit_and_predict(spark: SparkSession, data_dir: str, model: str, **params) -> DataFrame:
-    train, test = _prepared(spark, data_dir)
-    fitted = M.make_estimator(model, **params).fit(train)
-    return fitted.predict(test).select("row_id", "predict")
+    rows = prepare(spark, data_dir, (model,))
+    fitted = M.make_estimator(model, **params).fit(rows.train)
+    return fitted.predict(rows.test).select("row_id", "predict")
 
 
 def fit_mf(spark: SparkSession, data_dir: str, rank: int = 32) -> DataFrame:
@@ -134,8 +154,7 @@ def _with_holdout(train: DataFrame, ratio: float, seed: int) -> DataFrame:
 def holdout_rmse(spark: SparkSession, data_dir: str, model: str, ratio: float = 0.1,
                  seed: int = 0, **params) -> dict:
     """RMSE of a model and of the training mean on a seeded hold-out of training rows."""
-    train, _ = _prepared(spark, data_dir)
-    data = _with_holdout(train, ratio, seed)
+    data = _with_holdout(prepare(spark, data_dir, (model,)).train, ratio, seed)
     fit_rows = data.where("_hold = 'train'").drop("_hold")
     valid = data.where("_hold = 'valid'").drop("_hold")
     fitted = M.make_estimator(model, **params).fit(fit_rows)
@@ -158,10 +177,12 @@ def model_holdout_report(spark: SparkSession, data_dir: str,
     return spark.createDataFrame(rows, "model string, valid_rmse double, mean_rmse double")
 
 
-def save_model(fitted: M.FittedModel, vocab: DataFrame, path: str) -> None:
-    """Save a model with the vocabulary that its inputs are coded by."""
+def save_model(fitted: M.FittedModel, rows: Prepared, path: str) -> None:
+    """Save a model with the vocabulary and the text clusters that its inputs are coded by."""
     fitted.save(path)
-    vocab.write.mode("errorifexists").parquet(os.path.join(path, "vocabulary"))
+    rows.vocab.write.mode("errorifexists").parquet(os.path.join(path, "vocabulary"))
+    if rows.clusters is not None:
+        rows.clusters.write.mode("errorifexists").parquet(os.path.join(path, "clusters"))
 
 
 def run_spec(train: DataFrame, test: DataFrame, model: str, k: int, seed: int, params: dict) -> dict:
@@ -178,9 +199,10 @@ def train_predict_submission(spark: SparkSession, data_dir: str, model: str = "m
                              out_dir: str | None = None, **params) -> DataFrame:
     """Fit one model, save it, predict every request and write the submission."""
     base = out_dir or run_folder(spark, "train_predict")
-    train, test, vocab = _prepared_run(spark, data_dir)
+    rows = prepare(spark, data_dir, (model,))
+    train, test = rows.train, rows.test
     fitted = M.make_estimator(model, **params).fit(train)
-    save_model(fitted, vocab, os.path.join(base, "model"))
+    save_model(fitted, rows, os.path.join(base, "model"))
     mean = train.agg(F.avg("rating")).first()[0]
     pred = fitted.predict(test).select("row_id", _finite_clamped("predict", mean).alias("rating"))
     sub = (C.requests(spark, data_dir).select("row_id", "user_id", "isbn")
@@ -202,7 +224,8 @@ def kfold_oof_run(spark: SparkSession, data_dir: str, model: str = "mf", k: int
     missing folds; nothing written before is rewritten or removed.
     """
     base = out_dir or run_folder(spark, "kfold")
-    train, test, vocab = prepared or _prepared_run(spark, data_dir)
+    rows = prepared or prepare(spark, data_dir, (model,))
+    train, test = rows.train, rows.test
     spec = run_spec(train, test, model, k, seed, params)
     folds = S.kfold_assign(train, k, seed)
     data = train.join(folds, "row_id").checkpoint()
@@ -214,7 +237,7 @@ def kfold_oof_run(spark: SparkSession, data_dir: str, model: str = "mf", k: int
             done = os.path.join(fold_root, f"attempt-{uuid.uuid4().hex}")
             fitted = M.make_estimator(model, **params).fit(
                 data.where(F.col("fold") != f).drop("fold"))
-            save_model(fitted, vocab, os.path.join(done, "model"))
+            save_model(fitted, rows, os.path.join(done, "model"))
             held = data.where(F.col("fold") == f)
             fitted.predict(held).select("row_id", F.lit(f).alias("fold"), "predict").write.mode(
                 "errorifexists").parquet(os.path.join(done, "oof"))
@@ -263,7 +286,7 @@ def ensemble_run(spark: SparkSession, data_dir: str,
     written as a submission next to the per-model runs.
     """
     base = out_dir or run_folder(spark, "ensemble")
-    prepared = _prepared_run(spark, data_dir)
+    prepared = prepare(spark, data_dir, tuple(models))
     oofs, tests = None, None
     for name in models:
         run = os.path.join(base, name)
@@ -308,7 +331,9 @@ def score_saved_models(spark: SparkSession, data_dir: str, model_dirs: list[str]
     saved with them, so new readers and books change no other prediction.
     """
     vocab = spark.read.parquet(os.path.join(model_dirs[0], "vocabulary"))
-    test = feature_table(spark, data_dir, vocab=vocab)[0].checkpoint()
+    saved = os.path.join(model_dirs[0], "clusters")
+    clusters = spark.read.parquet(saved) if path_exists(spark, saved) else None
+    test = feature_table(spark, data_dir, vocab=vocab, clusters=clusters)[0].checkpoint()
     preds = None
     for path in model_dirs:
         p = M.load_model(spark, path).predict(test).select("row_id", "predict")
@@ -342,46 +367,24 @@ def score_saved_model(spark: SparkSession, data_dir: str, model: str = "mf", k:
 
 def feature_importance(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Importance of each input of the categorical boosted model (sums to 1)."""
-    train, _ = _prepared(spark, data_dir)
     est = M.GBTCategorical(**params)
-    fitted = est.fit(train)
-    imp = fitted.model.stages[-1].featureImportances.toArray()
+    fitted = est.fit(prepare(spark, data_dir, ("gbt_categorical",)).train)
     names = est.feature_names()
-    return spark.createDataFrame([(n, float(v)) for n, v in zip(names, imp)],
+    return spark.createDataFrame(list(zip(names, fitted.model.importance(len(names)))),
                                  "feature string, importance double")
 
 
-def best_iteration(losses: list[float], patience: int) -> int:
-    """Index of the iteration early stopping keeps: the first minimum not beaten
-    strictly within ``patience`` further iterations."""
-    best, best_i, since = math.inf, 0, 0
-    for i, v in enumerate(losses):
-        if v < best:
-            best, best_i, since = v, i, 0
-        else:
-            since += 1
-            if since >= patience:
-                break
-    return best_i
-
-
-def validation_curve(spark: SparkSession, data_dir: str, patience: int = 100,
-                     iterations: int = 60, seed: int = 0) -> DataFrame:
-    """Validation RMSE of the first i trees of a boosted model, for every i."""
-    train, _ = _prepared(spark, data_dir)
-    data = _with_holdout(train, 0.1, seed)
-    est = M.GBTCategorical(max_iter=iterations, seed=seed)
-    fitted = est.fit(data.where("_hold = 'train'").drop("_hold"))
-    valid = fitted.encoder.apply(data.where("_hold = 'valid'").drop("_hold"))
-    stages = fitted.model.stages
-    prepared = valid
-    for st in stages[:-1]:
-        prepared = st.transform(prepared)
-    prepared = prepared.withColumn("rating", F.col("rating").cast("double"))
-    mse = stages[-1].evaluateEachIteration(prepared, "squared")
-    rmse = [math.sqrt(v) for v in mse]
-    best = best_iteration(rmse, patience)
-    return spark.createDataFrame([(i + 1, v, i == best) for i, v in enumerate(rmse)],
+def _boosted_on_holdout(spark: SparkSession, data_dir: str, seed: int, patience: int, trials: list[dict] | None = None):
+    """Models fitted on nine tenths of the training rows and stopped by the last tenth."""
+    data = _with_holdout(prepare(spark, data_dir, ("gbt_categorical",)).train, 0.1, seed)
+    return M.GBTCategorical(seed=seed, patience=patience).boost(
+        data.where("_hold = 'train'").drop("_hold"), data.where("_hold = 'valid'").drop("_hold"), trials)[1]
+
+
+def validation_curve(spark: SparkSession, data_dir: str, patience: int = 100, seed: int = 0) -> DataFrame:
+    """Validation RMSE of the first i trees of a boosted model, for every round until patience ends it."""
+    model, = _boosted_on_holdout(spark, data_dir, seed, patience)
+    return spark.createDataFrame([(i, v, i == model.best_round) for i, v in enumerate(model.curve, 1)],
                                  "iteration int, valid_rmse double, is_best boolean")
 
 
@@ -393,7 +396,7 @@ def draw_trials(trials: int, seed: int, space: dict = SEARCH_SPACE) -> list[dict
     rng = random.Random(seed)
     lo, hi, step = space["iterations"]
     out = []
-    for t in range(trials):
+    for t in range(1, trials + 1):
         out.append({
             "trial": t,
             "iterations": rng.randrange(lo, hi + 1, step),
@@ -405,40 +408,29 @@ def draw_trials(trials: int, seed: int, space: dict = SEARCH_SPACE) -> list[dict
     return out
 
 
-def tune_search(spark: SparkSession, data_dir: str, trials: int = 40, seed: int = 0,
-                space: dict = SEARCH_SPACE, inner_ratio: float = 0.1) -> DataFrame:
-    """Random search: each trial's parameters and its RMSE on the 10% hold-out.
+def tune_search_budget(spark: SparkSession, data_dir: str, trials: int = 40, seed: int = 0,
+                       space: dict = SEARCH_SPACE, patience: int = 100) -> DataFrame:
+    """Random search over boosting parameters, with the rounds that each trial took.
 
-    ``iterations`` is each trial's largest number of boosting rounds; a trial
-    stops earlier once an inner validation split of its training rows stops
-    improving, as the boosting libraries' early stopping does.  The hold-out
-    that scores the trial never drives the stopping.
+    Every trial adds one tree a round until its drawn ``iterations``, or until
+    ``patience`` rounds in a row bring no strict improvement on the 10% hold-out.
+    All trials are boosted side by side.
     """
-    train, _ = _prepared(spark, data_dir)
-    data = _with_holdout(train, 0.1, seed)
-    est = M.GBTCategorical(seed=seed)
-    fit_rows = data.where("_hold = 'train'").drop("_hold")
-    enc, encoded = est.encode(fit_rows)
-    inner = S.holdout_split(fit_rows, inner_ratio, seed + 1).select(
-        "row_id", (F.col("split") == "valid").alias("_inner"))
-    encoded = encoded.join(inner, "row_id").checkpoint()
-    valid = enc.apply(data.where("_hold = 'valid'").drop("_hold"))
-    valid = valid.select("*", *[F.col(c).cast("double").alias(c + "_d") for c in M.NUMERIC_COLS])
-    for c in M.NUMERIC_COLS:
-        valid = valid.drop(c).withColumnRenamed(c + "_d", c)
-    valid = valid.withColumn("rating", F.col("rating").cast("double")).checkpoint()
-    results = []
-    for t in draw_trials(trials, seed, space):
-        trial_est = M.GBTCategorical(max_iter=t["iterations"], depth=t["depth"],
-                                     step=t["learning_rate"], bins=t["bins"], seed=seed,
-                                     validation_col="_inner")
-        model = Pipeline(stages=trial_est.stages()).fit(encoded)
-        err = F.col("_pred") - F.col("rating")
-        rmse = model.transform(valid).agg(F.sqrt(F.avg(err * err))).first()[0]
-        results.append((t["trial"], t["iterations"], t["learning_rate"], t["depth"], t["bins"],
-                        float(rmse)))
-    best = min(range(len(results)), key=lambda i: (results[i][-1], results[i][0]))
+    draws = draw_trials(trials, seed, space)
+    models = _boosted_on_holdout(spark, data_dir, seed, patience, draws)
+    scores = [min(m.curve) for m in models]
+    best = scores.index(min(scores))
     return spark.createDataFrame(
-        [r + (i == best,) for i, r in enumerate(results)],
-        "trial int, iterations int, learning_rate double, depth int, bins int, "
+        [(t["trial"], t["iterations"], t["learning_rate"], t["depth"], t["bins"], m.rounds, m.best_round, score, i == best)
+         for i, (t, m, score) in enumerate(zip(draws, models, scores))],
+        "trial int, iterations int, learning_rate double, depth int, bins int, rounds int, best_round int, "
         "valid_rmse double, is_best boolean")
+
+
+def tune_search(spark: SparkSession, data_dir: str, trials: int = 40, seed: int = 0,
+                space: dict = SEARCH_SPACE) -> DataFrame:
+    """Random search: each trial's parameters and its lowest RMSE on the 10% hold-out.
+
+    ``iterations`` is the most rounds a trial may take; see ``tune_search_budget``.
+    """
+    return tune_search_budget(spark, data_dir, trials, seed, space).drop("rounds", "best_round")

@@ -94,6 +94,7 @@ JOBS = {
     "feature_importance": training.feature_importance,
     "validation_curve": training.validation_curve,
     "tune_search": training.tune_search,
+    "tune_search_budget": training.tune_search_budget,
     "model_holdout_report": training.model_holdout_report,
     "ensemble_run": training.ensemble_run,
     # ingestion

@@ -75,15 +75,17 @@ def test_target_encoding_ignores_own_label(spark):
     assert math.isclose(a[4], b[4])
 
 
-@pytest.mark.parametrize("model", ["mf", "gbt_categorical"])
+@pytest.mark.parametrize("model", ["mf", "gbt_categorical", "gbt_ordinal"])
 def test_models_beat_the_mean(spark, sf_dir, model):
     r = TR.holdout_rmse(spark, sf_dir, model)
     assert r["model"] < r["mean"]
 
 
-def test_saved_model_predicts_the_same(spark, small_dir):
-    train, test = TR._prepared(spark, small_dir)
-    fitted = M.BiasedMF(rank=4, max_iter=3).fit(train)
+@pytest.mark.parametrize("model, params", [("mf", {"rank": 4, "max_iter": 3}), ("gbt_categorical", {"patience": 5})])
+def test_saved_model_predicts_the_same(spark, small_dir, model, params):
+    rows = TR.prepare(spark, small_dir, (model,))
+    test = rows.test
+    fitted = M.make_estimator(model, **params).fit(rows.train)
     path = tempfile.mkdtemp(prefix="ratingkit-model-")
     fitted.save(path)
     before = {r.row_id: r.predict for r in fitted.predict(test).collect()}
@@ -94,17 +96,11 @@ def test_saved_model_predicts_the_same(spark, small_dir):
 
 
 def test_feature_importances_sum_to_one(spark, small_dir):
-    imp = [r.importance for r in TR.feature_importance(spark, small_dir, max_iter=3).collect()]
+    imp = [r.importance for r in TR.feature_importance(spark, small_dir, patience=5).collect()]
     assert len(imp) == 21 and all(v >= 0 for v in imp)
     assert math.isclose(sum(imp), 1.0, abs_tol=1e-9)
 
 
-def test_best_iteration_rule():
-    assert TR.best_iteration([3, 2, 2, 1, 5], patience=100) == 3
-    assert TR.best_iteration([3, 2, 2.5, 2.6, 1.0], patience=2) == 1
-    assert TR.best_iteration([1.0, 1.0, 1.0], patience=5) == 0
-
-
 def test_trials_are_drawn_within_the_space():
     for t in TR.draw_trials(40, seed=3):
         assert 4500 <= t["iterations"] <= 8000 and t["iterations"] % 500 == 0

@@ -1,7 +1,6 @@
 """Saved models, reused folds, blend weights and CSV text."""
 
 import os
-import shutil
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -17,7 +16,10 @@ def test_new_requests_change_no_saved_prediction(spark, small_dir, tmp_path):
     score = lambda folder: {r.row_id: r.predict for r in training.score_saved_model(
         spark, str(folder), k=2, run_dir=run).collect()}
     before = score(small_dir)
-    shutil.copytree(small_dir, tables, ignore=shutil.ignore_patterns("rating_requests.parquet"))
+    tables.mkdir()
+    for name in os.listdir(small_dir):
+        if name != "rating_requests.parquet":
+            os.symlink(os.path.join(small_dir, name), tables / name)
     requests = spark.read.parquet(os.path.join(small_dir, "rating_requests.parquet"))
     # A made-up reader and book that sort before all known ones.
     new = requests.limit(1).select(F.lit(-1).cast("long").alias("row_id"), F.lit(-5).cast("long").alias("user_id"),
