@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .aggregates import global_rank
@@ -72,7 +72,8 @@ def vector_join(df: DataFrame, vectors: DataFrame, key: str, name: str) -> DataF
                    key, "left")
 
 
-def _label(field: str, dtype: str):
+def label_text(field: str) -> Column:
+    """The value of a field as the vocabulary writes it."""
     c = F.col(field)
     if field in NUMERIC_FIELDS:
         return F.coalesce(c.cast("long").cast("string"), F.lit(UNKNOWN))
@@ -84,9 +85,8 @@ def _num(field: str):
 
 
 def _stacked(rows: DataFrame, fields: list[str]) -> DataFrame:
-    dtypes = dict(rows.dtypes)
     return rows.select(F.explode(F.array(*[
-        F.struct(F.lit(f).alias("field"), _label(f, dtypes[f]).alias("label"),
+        F.struct(F.lit(f).alias("field"), label_text(f).alias("label"),
                  _num(f).alias("num"))
         for f in fields])).alias("s")).select("s.*")
 
@@ -148,8 +148,7 @@ def label_encode(rows: DataFrame, vocab: DataFrame, fields: list[str] = FIELDS,
     through a shuffle join.
     """
     sizes = sizes if sizes is not None else field_sizes(vocab)
-    dtypes = dict(rows.dtypes)
-    out = rows.select(*keep, *[_label(f, dtypes[f]).alias(f) for f in fields])
+    out = rows.select(*keep, *[label_text(f).alias(f) for f in fields])
     for f in fields:
         codes = vocab.where(F.col("field") == f).select(
             F.col("label").alias(f), F.col("idx").alias(f"_{f}"))

@@ -74,6 +74,8 @@ JOBS = {
     # scoring with stored weights
     "score_gmf": scoring.score_gmf,
     "score_fm": scoring.score_fm,
+    "recommend_books": scoring.recommend_books,
+    "cold_start_errors": scoring.cold_start_errors,
     # text features
     "book_prompt": text.book_prompt,
     "user_prompt": text.user_prompt,
@@ -109,4 +111,7 @@ JOBS = {
     "score_deepfm": networks.score_deepfm,
     "score_vae": networks.score_vae,
     "vae_loss": networks.vae_loss,
+    "score_ncf_weights": networks.score_ncf_weights,
+    "score_deepfm_weights": networks.score_deepfm_weights,
+    "score_vae_weights": networks.score_vae_weights,
 }

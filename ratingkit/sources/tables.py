@@ -82,6 +82,41 @@ FACTOR_HEADS = T.StructType([
     T.StructField("head", T.ArrayType(T.FloatType())),
 ])
 
+FEED_DELIVERIES = T.StructType([
+    T.StructField("row_id", T.LongType()),
+    T.StructField("delivery", T.IntegerType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("isbn", T.StringType()),
+    T.StructField("rating", T.IntegerType()),
+])
+
+FIELD_EMBEDDINGS = T.StructType([
+    T.StructField("field", T.StringType()),
+    T.StructField("label", T.StringType()),
+    T.StructField("bias", T.DoubleType()),
+    T.StructField("factors", T.ArrayType(T.FloatType())),
+])
+
+COVER_VECTORS = T.StructType([
+    T.StructField("isbn", T.StringType()),
+    T.StructField("vector", T.ArrayType(T.FloatType())),
+])
+
+AUTOENCODER_BOOKS = T.StructType([
+    T.StructField("isbn", T.StringType()),
+    T.StructField("bias", T.DoubleType()),
+    T.StructField("encoder", T.ArrayType(T.FloatType())),
+    T.StructField("decoder", T.ArrayType(T.FloatType())),
+])
+
+NETWORK_LAYERS = T.StructType([
+    T.StructField("model", T.StringType()),
+    T.StructField("layer", T.StringType()),
+    T.StructField("unit", T.IntegerType()),
+    T.StructField("bias", T.DoubleType()),
+    T.StructField("weights", T.ArrayType(T.FloatType())),
+])
+
 SCHEMAS = {
     "readers": READERS,
     "book_catalog": BOOK_CATALOG,
@@ -93,6 +128,11 @@ SCHEMAS = {
     "reader_factors": READER_FACTORS,
     "book_factors": BOOK_FACTORS,
     "factor_heads": FACTOR_HEADS,
+    "feed_deliveries": FEED_DELIVERIES,
+    "field_embeddings": FIELD_EMBEDDINGS,
+    "cover_vectors": COVER_VECTORS,
+    "autoencoder_books": AUTOENCODER_BOOKS,
+    "network_layers": NETWORK_LAYERS,
 }
 
 
