@@ -109,8 +109,34 @@ class Prepared(NamedTuple):
     clusters: DataFrame | None
 
 
+ID_FIELDS = ["user_id", "isbn"]
+
+
+def id_vocabulary(train: DataFrame) -> DataFrame:
+    """Codes of the readers and books with training ratings."""
+    return E.build_vocab(train, ID_FIELDS)
+
+
+def with_id_codes(rows: DataFrame, vocab: DataFrame) -> DataFrame:
+    """The rows with ``codes`` of reader and book; those without a rating share the first free code."""
+    ids = rows.select("*", *[F.col(f).alias(f"_{f}_as_given") for f in ID_FIELDS])
+    kept = [c for c in ids.columns if c not in ID_FIELDS]
+    return E.label_encode(ids, vocab, ID_FIELDS, keep=kept).select(
+        *[F.col(f"_{f}_as_given").alias(f) if f in ID_FIELDS else F.col(f) for f in rows.columns],
+        F.array(*ID_FIELDS).alias("codes"))
+
+
 def prepare(spark: SparkSession, data_dir: str, models: tuple[str, ...] = ()) -> Prepared:
-    """The rows for the named models; only one of them needs the books' text clusters."""
+    """The rows for the named models.
+
+    Matrix factorization needs the codes of reader and book only, and only one
+    model needs the books' text clusters.
+    """
+    if models and set(models) == {"mf"}:
+        train = C.train_table(spark, data_dir)
+        vocab = id_vocabulary(train).checkpoint()
+        return Prepared(with_id_codes(train, vocab).checkpoint(),
+                        with_id_codes(C.requests(spark, data_dir), vocab), vocab, None)
     clusters = book_clusters(spark, data_dir) if "gbt_categorical" in models else None
     feats, vocab = feature_table(spark, data_dir, clusters=clusters)
     feats = feats.checkpoint()
@@ -333,7 +359,10 @@ def score_saved_models(spark: SparkSession, data_dir: str, model_dirs: list[str]
     vocab = spark.read.parquet(os.path.join(model_dirs[0], "vocabulary"))
     saved = os.path.join(model_dirs[0], "clusters")
     clusters = spark.read.parquet(saved) if path_exists(spark, saved) else None
-    test = feature_table(spark, data_dir, vocab=vocab, clusters=clusters)[0].checkpoint()
+    if {r["field"] for r in vocab.select("field").distinct().collect()} == set(ID_FIELDS):
+        test = with_id_codes(C.requests(spark, data_dir), vocab)
+    else:
+        test = feature_table(spark, data_dir, vocab=vocab, clusters=clusters)[0].checkpoint()
     preds = None
     for path in model_dirs:
         p = M.load_model(spark, path).predict(test).select("row_id", "predict")
