@@ -68,8 +68,8 @@ def select_features(df: DataFrame, profile: str, with_target: bool = True,
 
 def vector_join(df: DataFrame, vectors: DataFrame, key: str, name: str) -> DataFrame:
     """Attach the vector stored for each row's key (null when none is stored)."""
-    return df.join(vectors.select(F.col("key").alias(key), F.col("vector").alias(name)),
-                   key, "left")
+    own = vectors.select(F.col("key").cast(df.schema[key].dataType).alias(key), F.col("vector").alias(name))
+    return df.join(own, key, "left")
 
 
 def label_text(field: str) -> Column:

@@ -262,18 +262,19 @@ class TargetEncoding:
 class FittedBoosting(FittedModel):
     """Boosted trees with the encoding of their inputs."""
 
-    def __init__(self, kind: str, model: Boosted, encoder: TargetEncoding | None = None):
-        self.kind, self.model, self.encoder = kind, model, encoder
+    def __init__(self, kind: str, model: Boosted, encoder: TargetEncoding | None = None,
+                 vectors: dict[str, int] | None = None):
+        self.kind, self.model, self.encoder, self.vectors = kind, model, encoder, vectors or {}
 
     def predict(self, df: DataFrame) -> DataFrame:
         encoded = self.encoder.apply(df) if self.encoder else df
-        features = target_encoded_features() if self.encoder else ordinal_features()
+        features = target_encoded_features(self.encoder.fields, self.vectors) if self.encoder else ordinal_features()
         return encoded.select(*df.columns, self.model.predict(features).alias("predict"))
 
     def save(self, path: str) -> None:
         if self.encoder:
             self.encoder.save(os.path.join(path, "encoder"))
-        meta = {"kind": self.kind, "model": self.model.to_json()}
+        meta = {"kind": self.kind, "model": self.model.to_json(), "vectors": self.vectors}
         SparkSession.getActiveSession().createDataFrame(
             [(json.dumps(meta),)], "meta string").write.mode("errorifexists").json(os.path.join(path, "meta"))
 
@@ -281,13 +282,15 @@ class FittedBoosting(FittedModel):
     def load(cls, spark, path: str, meta: dict) -> "FittedBoosting":
         encoder = (TargetEncoding.load(spark, os.path.join(path, "encoder"))
                    if meta["kind"] == "gbt_categorical" else None)
-        return cls(meta["kind"], Boosted.from_json(meta["model"]), encoder)
+        return cls(meta["kind"], Boosted.from_json(meta["model"]), encoder, meta["vectors"])
 
 
-def target_encoded_features() -> Column:
-    """Encoded categories, then the numeric columns; a missing number counts as -1."""
-    return F.array(*[F.col(f"te_{f}") for f in BOOSTED_CATEGORICAL],
-                   *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in NUMERIC_COLS])
+def target_encoded_features(fields: list[str], vectors: dict[str, int]) -> Column:
+    """Encoded categories, numeric columns and vectors; a missing number counts as -1, a missing vector as zeros."""
+    plain = F.array(*[F.col(f"te_{f}") for f in fields],
+                    *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in NUMERIC_COLS])
+    return F.concat(plain, *[F.coalesce(F.col(name).cast("array<double>"), F.array_repeat(F.lit(0.0), width))
+                             for name, width in vectors.items()])
 
 
 def ordinal_features() -> Column:
@@ -301,20 +304,23 @@ def inner_holdout(train: DataFrame, seed: int) -> DataFrame:
 
 
 class GBTCategorical:
-    """Boosted trees over target-encoded categories and numeric columns."""
+    """Boosted trees over target-encoded categories, numeric columns and, if named, vector columns."""
 
     def __init__(self, iterations: int = 5500, depth: int = 6, learning_rate: float = 0.05, bins: int = 133,
-                 seed: int = 0, smoothing: float = 10.0, patience: int = 100):
+                 seed: int = 0, smoothing: float = 10.0, patience: int = 100,
+                 fields: list[str] = BOOSTED_CATEGORICAL, vectors: dict[str, int] | None = None):
+        self.fields, self.vectors = fields, vectors or {}
         self.trial = {"iterations": iterations, "depth": depth, "learning_rate": learning_rate, "bins": bins}
         self.seed, self.smoothing, self.patience = seed, smoothing, patience
 
     def feature_names(self) -> list[str]:
-        return BOOSTED_CATEGORICAL + NUMERIC_COLS
+        return self.fields + NUMERIC_COLS + [f"{v}_{i}" for v, width in self.vectors.items() for i in range(width)]
 
     def encode(self, train: DataFrame, valid: DataFrame) -> tuple[TargetEncoding, DataFrame]:
         """Rows for boosting: training rows encoded without their own labels, validation rows by all of them."""
-        encoder = TargetEncoding(BOOSTED_CATEGORICAL, smoothing=self.smoothing, seed=self.seed)
-        parts = [rows.select("row_id", target_encoded_features().alias("features"), F.col("rating").alias("label"),
+        encoder = TargetEncoding(self.fields, smoothing=self.smoothing, seed=self.seed)
+        features = target_encoded_features(self.fields, self.vectors)
+        parts = [rows.select("row_id", features.alias("features"), F.col("rating").alias("label"),
                              F.lit(held).alias("held_out"))
                  for rows, held in ((encoder.fit_transform(train), False), (encoder.apply(valid), True))]
         return encoder, parts[0].unionByName(parts[1]).checkpoint()
@@ -328,7 +334,7 @@ class GBTCategorical:
         rows = inner_holdout(train, self.seed + 1).checkpoint()
         encoder, (model,) = self.boost(rows.where("NOT held_out").drop("held_out"),
                                        rows.where("held_out").drop("held_out"))
-        return FittedBoosting("gbt_categorical", model.best(), encoder)
+        return FittedBoosting("gbt_categorical", model.best(), encoder, self.vectors)
 
 
 class GBTOrdinal:

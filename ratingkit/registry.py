@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .plans import (cleaning, ensemble, ingest, modeling, networks, profiling, scoring, text,
+from .plans import (cleaning, ensemble, ingest, modeling, multimodal, networks, profiling, scoring, text,
                     training)
 
 JOBS = {
@@ -99,6 +99,7 @@ JOBS = {
     "tune_search_budget": training.tune_search_budget,
     "model_holdout_report": training.model_holdout_report,
     "ensemble_run": training.ensemble_run,
+    "text_image_submission": multimodal.text_image_submission,
     # ingestion
     "ingest_ratings_feed": ingest.ingest_ratings_feed,
     "ingest_catalog": ingest.ingest_catalog,
