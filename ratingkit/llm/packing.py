@@ -10,44 +10,45 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from ..plans.common import write_parquet
 from .bins import pack_lengths
-from .corpus import read_corpus, sliced
+from .corpus import SLICE, read_corpus
 
 #: Stands between words that are tokenised together, and is itself one token.
 MARK = b"\x01"
-#: Words whose ids a Python worker remembers, and the longest such word.
-REMEMBERED, LONGEST = 250_000, 64
+#: Words of a generation whose ids a Python worker remembers, and the longest such word.
+REMEMBERED, LONGEST = 120_000, 64
+PIECE = ["id", "piece", "start", "length", "ids_crc32", "ids"]
 
 
 class WordTokenizer:
     """Token ids of texts for a tokenizer that never joins text across white space.
 
     Most words of a corpus are repeats, so each word is tokenised once and its
-    ids are remembered as bytes (little-endian, four a token).
+    ids are remembered as bytes (little-endian, four a token). When enough words
+    are known, they become the older generation; of that, only words that are
+    met again before the next change stay.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer, self.known, self.older = Tokenizer.from_file(path), {}, {}
         self.mark, = self._encode([MARK.decode()])[0]
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[bytes]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         for start in range(0, len(words), 500):
             part = words[start:start + 500]
             ids, = self._encode([(b" " + MARK + b" ").join(part).decode()])
@@ -56,9 +57,14 @@ class WordTokenizer:
             self.known.update((w, self.known[w][4:]) for w in part[1:])
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
         split = [t.encode().split() for t in texts]
         found = [list(map(self.known.get, words)) for words in split]
         missing = {w for words, ids in zip(split, found) if None in ids for w, x in zip(words, ids) if x is None}
+        again = missing.intersection(self.older)
+        self.known.update(zip(again, map(self.older.get, again)))
+        missing -= again
         odd = [w for w in missing if len(w) > LONGEST or MARK in w]
         own = dict(zip(odd, (x.tobytes() for x in self._encode([w.decode() for w in odd]))))
         self._learn(list(missing.difference(odd)))
@@ -73,29 +79,28 @@ def tokenizer_at(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def _pieces(path: str, capacity: int, with_ids: bool) -> Column:
-    kind = (StructType().add("piece", IntegerType()).add("start", LongType()).add("length", LongType())
-            .add("ids_crc32", LongType()))
-    kind = kind.add("ids", ArrayType(IntegerType())) if with_ids else kind
-
-    @F.arrow_udf(ArrayType(kind))
-    @sliced
-    def pieces(texts: pa.Array) -> pa.Array:
-        ends, rows, data = [0], [], []
-        for ids in tokenizer_at(path).encode([t or "" for t in texts.to_pylist()]):
-            ids += bytes(4)
-            for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                part = ids[at:at + 4 * capacity]
-                rows.append((piece, at // 4, len(part) // 4, zlib.crc32(part)))
-                data += [part] * with_ids
-            ends.append(len(rows))
-        columns = [pa.array(x, t) for x, t in zip(
-            zip(*rows) if rows else [[]] * 4, (pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
-        if with_ids:
-            sizes = np.cumsum([0, *(len(x) // 4 for x in data)]).astype(np.int32)
-            columns.append(pa.ListArray.from_arrays(sizes, pa.array(np.frombuffer(b"".join(data), "<i4"))))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                        pa.StructArray.from_arrays(columns, kind.fieldNames()))
+def _pieces(path: str, capacity: int, with_ids: bool):
+    """A function from batches of ids and texts to batches of their pieces.
+
+    Each slice of a batch is handed on by itself, since token ids take more room than text.
+    """
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(at, SLICE) for at in range(0, batch.num_rows, SLICE)):
+                rows, data = [], []
+                for row, ids in enumerate(tokenizer_at(path).encode([t or "" for t in part.column(1).to_pylist()])):
+                    ids += bytes(4)
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        own = ids[at:at + 4 * capacity]
+                        rows.append((row, piece, at // 4, len(own) // 4, zlib.crc32(own)))
+                        data += [own] * with_ids
+                row, *numbers = (np.array(column) for column in zip(*rows))
+                columns = [part.column(0).take(pa.array(row)), pa.array(numbers[0], pa.int32()),
+                           *[pa.array(n, pa.int64()) for n in numbers[1:]]]
+                if with_ids:
+                    ends = np.cumsum([0, *(len(x) // 4 for x in data)]).astype(np.int32)
+                    columns.append(pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(data), "<i4"))))
+                yield pa.RecordBatch.from_arrays(columns, PIECE[:len(columns)])
     return pieces
 
 
@@ -129,7 +134,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     driver, and only the slots derived from them are broadcast.
     """
     spark = docs.sparkSession
-    pieces = docs.select(F.col(id_col).alias("id"), F.inline(_pieces(tokenizer, capacity, with_ids)(F.col(text_col))))
+    kind = (f"id {docs.schema[id_col].dataType.simpleString()}, piece int, start bigint, length bigint, ids_crc32 bigint"
+            + ", ids array<int>" * with_ids)
+    pieces = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
+        _pieces(tokenizer, capacity, with_ids), kind)
     pieces = write_parquet(pieces.withColumn("row", F.monotonically_increasing_id()), None, "token_pieces")
     # The upper bits of a row number are those of the task that wrote the row.
     pieces = pieces.withColumn("part", F.shiftright("row", 33))
