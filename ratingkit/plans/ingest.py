@@ -10,7 +10,8 @@ from ..session import run_folder
 from ..sources import images as IM
 from ..sources import ingest as IN
 from ..sources import upsert as UP
-from ..sources.tables import read_table
+from ..sources.files import csv_scan
+from ..sources.tables import BOOK_CATALOG, distinct_books, read_table
 from . import common as C
 
 
@@ -26,6 +27,11 @@ def ingest_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return books
 
 
+def import_catalog_csv(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read the book catalog from headed CSV files and write it as a typed table, one row per isbn."""
+    return C.write_parquet(distinct_books(csv_scan(spark, csv_dir, BOOK_CATALOG)), out_dir, "imported_catalog")
+
+
 def ingest_readers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     readers = read_table(spark, data_dir, "readers", validate=True)
     return IN.ingest_readers(readers, out_dir or run_folder(spark, "readers"))
