@@ -116,9 +116,10 @@ def mine_hard_negatives(rows: DataFrame, is_anchor: Column, id_col: str = "vec_i
     to ``most`` percent of the positive. Ties go to the smaller id.
 
     Rows with a null id, label, vector or component, with a component that is not
-    finite, or with a vector of squared length ``TOO_LONG`` or more take no part. Of rows that share an id, the one
-    with the smallest label, then the smallest vector, counts. Shorter vectors are filled up with zeros.
-    An anchor without positives or negatives, and an empty table, give no rows.
+    finite, or with a vector of squared length ``TOO_LONG`` or more take no part. Of
+    rows that share an id, the one with the smallest label, then the smallest vector,
+    counts. Shorter vectors are filled up with zeros. An anchor without positives or
+    negatives, and an empty table, give no rows.
 
     Returns ``anchor_id``, ``positive_id``, ``rank`` (from 1), ``negative_id``,
     ``positive_score`` and ``negative_score``.
