@@ -10,6 +10,10 @@ from __future__ import annotations
 import heapq
 from itertools import count
 
+import numpy as np
+
+from .shingles import mix
+
 Edge = tuple[int, float, tuple[int, ...]]  # start, score and ids of a piece
 
 
@@ -64,6 +68,58 @@ def best_cut(word: str, pieces: dict[str, tuple[float, tuple[int, ...]]], longes
     return ids[::-1], best[-1], second[-1]
 
 
+class PieceScores:
+    """Scores of the best and second best cuts of many words at a time.
+
+    Pieces are found by a rolling hash of their characters, so that one step
+    handles all words that are long enough.
+    """
+
+    BASE = 0x9E3779B97F4A7C15
+
+    def __init__(self, pieces: dict[str, tuple[float, tuple[int, ...]]], longest: int, unknown: float):
+        self.longest, self.unknown = longest, unknown
+        self.powers = np.array([pow(self.BASE, k, 2**64) for k in range(longest + 1)], np.uint64)
+        hashes = np.array([sum(int(c) * pow(self.BASE, k, 2**64) for k, c in enumerate(self._characters(p)[::-1]))
+                           % 2**64 for p in pieces], np.uint64)
+        order = np.argsort(hashes)
+        self.hashes, self.scores = hashes[order], np.array([s for s, _ in pieces.values()])[order]
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[hashes >> np.uint64(44)] = True
+
+    @staticmethod
+    def _characters(text: str) -> np.ndarray:
+        return mix(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64) + np.uint64(1))
+
+    def _found(self, hashes: np.ndarray) -> np.ndarray:
+        """The score of the piece with each hash, or minus infinity."""
+        out = np.full(hashes.shape, -np.inf)
+        at = np.nonzero(self.maybe[hashes >> np.uint64(44)])
+        places = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
+        out[at] = np.where(self.hashes[places] == hashes[at], self.scores[places], -np.inf)
+        return out
+
+    def best_two(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Per word, the scores of its best and second best cut; words of similar length cost least."""
+        lengths = np.array(list(map(len, words)))
+        width = int(lengths.max())
+        chars = self._characters("".join(w.ljust(width) for w in words)).reshape(len(words), width).T
+        rolled = np.zeros((width + 1, len(words)), np.uint64)
+        best = np.zeros((width + 1, len(words)))
+        second = np.full((width + 1, len(words)), -np.inf)
+        for end in range(1, width + 1):
+            rolled[end] = rolled[end - 1] * self.powers[1] + chars[end - 1]
+            start = max(0, end - self.longest)
+            scores = self._found(rolled[end] - rolled[start:end] * self.powers[end - start:0:-1, None])
+            scores[-1] = np.where(np.isinf(scores[-1]), self.unknown, scores[-1])
+            reached, columns = best[start:end] + scores, np.arange(len(words))
+            first = reached.argmax(axis=0)
+            best[end] = reached[first, columns]
+            reached[first, columns] = -np.inf
+            second[end] = np.maximum(reached.max(axis=0), (second[start:end] + scores).max(axis=0))
+        return best[lengths, np.arange(len(words))], second[lengths, np.arange(len(words))]
+
+
 def merged_cut(word: str, ranks: dict[str, float]) -> list[str]:
     """The pieces left once neighbours have been merged, lowest rank first, then from the left."""
     ends, befores = list(range(1, len(word) + 1)), list(range(-1, len(word)))

@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructType
 
 from .corpus import read_corpus, sliced
-from .lattice import best_cut, best_cuts, edges_into, merged_cut
+from .lattice import PieceScores, best_cut, best_cuts, edges_into, merged_cut
 
 #: Spaces belong to the word after them.
 WORD = re.compile(r" +[^ ]*|[^ ]+")
-#: Words that a Python worker remembers, and the longest such word.
-REMEMBERED, LONGEST = 500_000, 64
+#: Words of a generation that a Python worker remembers, the longest such word, and how many are cut at a time.
+REMEMBERED, LONGEST, TOGETHER = 120_000, 64, 2048
+Cut = tuple[bytes, float, float]
 EDIT = StructType().add("at", IntegerType()).add("length", IntegerType()).add("ids", ArrayType(IntegerType()))
 OTHER = StructType().add("score", DoubleType()).add("edits", ArrayType(EDIT))
 ENCODED = (StructType().add("ids", ArrayType(IntegerType())).add("score", DoubleType())
@@ -48,12 +49,15 @@ class PieceModel:
     merges, and sums of them mean nothing. Its pieces are scored by the logarithm
     of their rank instead, as frequencies fall with it. The ranks are shifted so
     that a piece always scores above the two pieces it can be cut into.
+
+    Most words of a corpus are repeats. When enough are known, they become the
+    older generation, of which only words that are met again stay.
     """
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
 
-        model = SentencePieceProcessor(model_file=path)
+        self.model = model = SentencePieceProcessor(model_file=path)
         self.pieces, self.bytes, self.text = {}, {}, []
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
@@ -72,12 +76,20 @@ class PieceModel:
             self.pieces = {p: (-math.log(self.ranks[p] + shift), ids) for p, (_, ids) in self.pieces.items()}
         self.longest = max(map(len, self.pieces))
         self.least = min(score for score, _ in self.pieces.values()) - 10
-        self.known: dict[str, tuple[bytes, float, float]] = {}
+        self.scores = PieceScores(self.pieces, self.longest, self.least)
+        # What an id adds to the score of a cut; of a character's bytes only the first counts.
+        self.worth = np.zeros(len(self.text))
+        for score, (i,) in self.pieces.values():
+            self.worth[i] = score
+        for byte, i in self.bytes.items():
+            self.worth[i] = 0.0 if 0x80 <= byte < 0xC0 else self.least
+        self.known: dict[str, Cut] = {}
+        self.older: dict[str, Cut] = {}
 
     def unknown(self, char: str) -> tuple[float, tuple[int, ...]]:
         return self.least, tuple(self.bytes[b] for b in char.encode())
 
-    def word(self, word: str) -> tuple[bytes, float, float]:
+    def word(self, word: str) -> Cut:
         """The ids and score of a word's best cut, and what the second best costs.
 
         Where other cuts score above the merged one, all others are lowered
@@ -90,17 +102,45 @@ class PieceModel:
             merged = [i for _, own in parts for i in own]
             if merged != ids:
                 ids, best, cost = merged, sum(score for score, _ in parts), 0.0
-        found = array("i", ids).tobytes(), best, cost
-        if len(word) <= LONGEST:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[word] = found
-        return found
+        return array("i", ids).tobytes(), best, cost
+
+    def learn(self, words: list[str]) -> None:
+        """Cut many words at once, each a space and what follows it, as ``word`` does one by one."""
+        words.sort(key=len)
+        for part in (words[at:at + TOGETHER] for at in range(0, len(words), TOGETHER)):
+            best, second = self.scores.best_two(part)
+            ids = self.model.encode([w[1:] for w in part], num_threads=1)
+            ends = np.cumsum([0, *map(len, ids)])
+            flat = np.fromiter((i for own in ids for i in own), "<i4", ends[-1])
+            score = np.add.reduceat(self.worth[flat], ends[:-1])
+            cost = np.where(score < best - 1e-9, 0.0, best - second)
+            data = flat.tobytes()
+            self.known.update(zip(part, zip([data[4 * a:4 * b] for a, b in zip(ends, ends[1:])],
+                                            score.tolist(), cost.tolist())))
+
+    def _cuts(self, texts: list[list[str]]) -> list[list[Cut]]:
+        """The cuts of all words of some texts."""
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        missing = {w for words in texts for w in words if w not in self.known}
+        again = missing.intersection(self.older)
+        self.known.update((w, self.older[w]) for w in again)
+        missing -= again
+        # The library takes the sign for a space as one, and gives a lone space no id.
+        odd = {w for w in missing if len(w) > LONGEST or "▁" in w or w == " "}
+        self.learn(list(missing - odd))
+        own = {w: self.word(w) for w in odd}
+        return [[self.known.get(w) or own[w] for w in words] for words in texts]
+
+    def encode_all(self, texts: list[str], n: int) -> list[dict]:
+        """Ids and score of each text's best cut, and the ``n`` - 1 next best as edits of it."""
+        split = [WORD.findall(" " + text) if text else [] for text in texts]
+        return [self._encoded(words, cuts, n) for words, cuts in zip(split, self._cuts(split))]
 
     def encode(self, text: str, n: int) -> dict:
-        """Ids and score of the best cut, and the ``n`` - 1 next best as edits of it."""
-        words = WORD.findall(" " + text) if text else []
-        cuts = [x if x is not None else self.word(w) for w, x in zip(words, map(self.known.get, words))]
+        return self.encode_all([text], n)[0]
+
+    def _encoded(self, words: list[str], cuts: list[Cut], n: int) -> dict:
         score, others = sum(c[1] for c in cuts), [(0.0, ())]
         if n > 1 and cuts:
             ends = np.cumsum([len(c[0]) // 4 for c in cuts])
@@ -135,7 +175,7 @@ def encode_pieces(text: Column, model: str, n_best: int = 4) -> Column:
     @sliced
     def encode(texts: pa.Array) -> pa.Array:
         own = model_at(model)
-        out = [own.encode(t or "", n_best) for t in texts.to_pylist()]
+        out = own.encode_all([t or "" for t in texts.to_pylist()], n_best)
         ends = np.cumsum([0, *(len(x["ids"]) // 4 for x in out)]).astype(np.int32)
         ids = pa.array(np.frombuffer(b"".join(x["ids"] for x in out), "<i4"))
         edit = pa.struct({"at": pa.int32(), "length": pa.int32(), "ids": pa.list_(pa.int32())})

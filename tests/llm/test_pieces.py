@@ -83,3 +83,15 @@ def test_round_trips(spark, path):
 def test_empty_table(spark, path):
     docs = spark.createDataFrame([], "text string")
     assert docs.select(encode_pieces(F.col("text"), path)).count() == 0
+
+
+def test_words_cut_together_are_cut_as_one_by_one(path):
+    model, rng = PieceModel(path), random.Random(4)
+    words = {" " * rng.choice((1, 1, 1, 2, 5)) + "".join(rng.choices("theandgoé漢\tZ9", k=rng.randint(1, 30)))
+             for _ in range(500)} | {" government", "  "}
+    model.learn(list(words))
+    for word in words:
+        ids, score, cost = model.known[word]
+        alone = model.word(word)
+        assert ids == alone[0] and abs(score - alone[1]) < 1e-6
+        assert cost == alone[2] or abs(cost - alone[2]) < 1e-6
