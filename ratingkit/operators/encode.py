@@ -253,3 +253,29 @@ def sparse_user_vectors(train_codes: DataFrame, vocab: DataFrame, mask: bool = F
         norm = F.sqrt(F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v * v))
         values = F.transform(values, lambda v: v / norm)
     return out.select("user_idx", items.alias("items"), values.alias("values"))
+
+
+def split_drift(facts: DataFrame, users: DataFrame, books: DataFrame, user_cols: list[str],
+                book_cols: list[str]) -> DataFrame:
+    """Per field, how far the labels of the 'test' rows differ from those of the 'train' rows.
+
+    Rows are counted per reader and per book before the features are joined, so
+    the joins see each of them once. ``distance`` is half the sum of the absolute
+    differences between the labels' shares; a split without rows has no shares.
+    """
+    parts = []
+    for key, table, cols in (("user_id", users, user_cols), ("isbn", books, book_cols)):
+        counts = facts.groupBy(key).agg(*[F.count_if(F.col("split") == s).alias(s) for s in ("train", "test")])
+        rows = counts.join(table.select(key, *cols), key, "left")
+        parts.append(rows.select("train", "test", F.explode(F.array(*[
+            F.struct(F.lit(f).alias("field"), label_text(f).alias("label")) for f in [key, *cols]])).alias("s"))
+            .groupBy("s.field", "s.label").agg(F.sum("train").alias("train"), F.sum("test").alias("test")))
+    labels = parts[0].unionByName(parts[1])
+    rows = {s: facts.agg(F.count_if(F.col("split") == s)).scalar() for s in ("train", "test")}
+    share = lambda s: F.try_divide(F.col(s).cast("double"), rows[s])
+    unseen = (F.col("train") == 0) & (F.col("test") > 0)
+    return labels.groupBy("field").agg(
+        F.count_if(F.col("train") > 0).alias("train_labels"), F.count_if(F.col("test") > 0).alias("test_labels"),
+        F.count_if(unseen).alias("unseen_labels"),
+        F.sum(F.when(unseen, share("test")).otherwise(0.0)).alias("unseen_share"),
+        (F.sum(F.abs(share("train") - share("test"))) / 2).alias("distance"))

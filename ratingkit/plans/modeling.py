@@ -63,6 +63,11 @@ def field_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.field_offsets(vocabulary(spark, data_dir))
 
 
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the requests differ from the training ratings in each of the twelve fields."""
+    return E.split_drift(*_dimensions(spark, data_dir), USER_FIELDS, BOOK_FIELDS)
+
+
 def train_item_codes(train: DataFrame, vocab: DataFrame) -> DataFrame:
     """(user_idx, item_idx, rating) of training rows."""
     users = vocab.where(F.col("field") == "user_id").select(

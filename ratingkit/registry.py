@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .plans import (cleaning, ensemble, ingest, modeling, multimodal, networks, profiling, scoring, text,
+from .plans import (cleaning, deliveries, ensemble, ingest, modeling, multimodal, networks, profiling, scoring, text,
                     training)
 
 JOBS = {
@@ -57,6 +57,7 @@ JOBS = {
     "build_vocab": modeling.build_vocab,
     "label_encode": modeling.label_encode,
     "field_offsets": modeling.field_offsets,
+    "request_drift": modeling.request_drift,
     "sparse_user_vectors": modeling.sparse_user_vectors,
     "holdout_split": modeling.holdout_split,
     "kfold_assign": modeling.kfold_assign,
@@ -75,7 +76,11 @@ JOBS = {
     "score_gmf": scoring.score_gmf,
     "score_fm": scoring.score_fm,
     "recommend_books": scoring.recommend_books,
+    "similar_books": scoring.similar_books,
     "cold_start_errors": scoring.cold_start_errors,
+    # ratings that arrive in deliveries
+    "refresh_reader_factors": deliveries.refresh_reader_factors,
+    "rolling_backtest": deliveries.rolling_backtest,
     # text features
     "book_prompt": text.book_prompt,
     "user_prompt": text.user_prompt,
