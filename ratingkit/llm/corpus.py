@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import wraps
+from inspect import signature
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +43,27 @@ def sliced(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
     return in_slices
 
 
+def any_column_names(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator on a table take extra columns of any name.
+
+    The operator sees the columns under numbered names that none of its own can
+    clash with; its ``*_col`` arguments are translated. Columns that it adds
+    replace input columns of the same name.
+    """
+    @wraps(operator)
+    def renamed(table: DataFrame, *args, **kwargs) -> DataFrame:
+        safe = {c: f"given_{i}" for i, c in enumerate(table.columns)}
+        call = signature(operator).bind(table.toDF(*safe.values()), *args, **kwargs)
+        call.apply_defaults()
+        call.arguments.update({k: safe[v] for k, v in call.arguments.items() if k.endswith("_col")})
+        out, given = operator(*call.args, **call.kwargs), {v: k for k, v in safe.items()}
+        added = [c for c in out.columns if c not in given]
+        taken = {c.lower() for c in added}
+        return out.select(*[F.col(c).alias(given[c]) for c in out.columns
+                            if c in given and given[c].lower() not in taken], *added)
+    return renamed
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once per row, however often it is used."""
     return F.transform(F.array(value), body)[0]

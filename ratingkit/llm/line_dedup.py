@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from .bloom import mark_possible
-from .corpus import document_key, read_corpus, sliced
+from .corpus import any_column_names, document_key, read_corpus, sliced
 from .passages import occurs_again, place, repeated_digests, with_marks
 
 HAS_WORD = re.compile(r"\w")
@@ -71,6 +71,7 @@ def _cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct({"text": pa.string(), "removed": pa.list_(pa.string())}))
 
 
+@any_column_names
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the runs of two lines or more that stand earlier in the corpus.
 
@@ -79,7 +80,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     don't count as lines of a run, and those after it go with it. A single line
     never counts as a repeat, nor do neighbours without a word. All rows stay: a
     text that is removed whole becomes empty, a null text stays null. Rows that
-    repeat both id and text are one document and are cut alike.
+    repeat both id and text are one document and are cut alike. An empty table
+    gives an empty result.
     """
     key = document_key(id_col, text_col)
     pieces = docs.select(key.alias("key"), F.posexplode(_pair_digests(F.col(text_col))).alias("number", "digest"))

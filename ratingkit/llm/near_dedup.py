@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 from ..plans.common import write_parquet
 from .bloom import mark_possible
 from .components import connected_components
-from .corpus import document_key, read_corpus, sliced
+from .corpus import any_column_names, document_key, read_corpus, sliced
 from .shingles import mix, shingle_set
 
 #: Trees of the forest and the two depths at which regions are cut. Sets with a
@@ -213,9 +213,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col("key.id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+@any_column_names
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          percent: int = 80) -> DataFrame:
-    """``docs`` without the documents that are near-duplicates of one with a smaller id."""
+    """``docs`` without the documents that are near-duplicates of one with a smaller id.
+
+    Null and empty texts stay. Rows that repeat both id and text stay or go
+    together. An empty table gives an empty result.
+    """
     classes = _classes(docs, id_col, text_col, percent, 1000, 1_000_000)
     dropped = write_parquet(classes.where(~F.col("key.id").eqNullSafe(F.col("component_id")))
                             .select("key").distinct(), None, "near_duplicates")

@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, Stri
 
 from ..plans.common import write_parquet
 from .bloom import mark_possible
-from .corpus import document_key, read_corpus, sliced
+from .corpus import any_column_names, document_key, read_corpus, sliced
 from .passages import occurs_again, repeated_digests, with_marks
 from .shingles import mix
 
@@ -179,6 +179,7 @@ def _compared_stretches(docs: DataFrame, id_col: str, text_col: str, min_words:
         "key", F.inline("stretches"))
 
 
+@any_column_names
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            min_words: int = 20) -> DataFrame:
     """``docs`` without the passages of ``min_words`` words or more that stand earlier in the corpus.
@@ -189,7 +190,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     each removed passage, in characters of the original text; a column of that
     name is replaced. All rows stay: a text that is removed whole becomes empty,
     a null text stays null. Rows that repeat both id and text are one document
-    and are cut alike.
+    and are cut alike. An empty table gives an empty result.
     """
     key = document_key(id_col, text_col)
     pieces = _compared_stretches(docs, id_col, text_col, min_words)

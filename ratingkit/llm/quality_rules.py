@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.common import write_parquet
-from .corpus import SPACES, WORD, let, read_corpus
+from .corpus import SPACES, WORD, any_column_names, let, read_corpus
 
 SYMBOLS = "#*$%&|<>"
 
@@ -86,6 +86,7 @@ def host_failure_rates(judged: DataFrame, host_col: str) -> DataFrame:
                             / (F.col("n_docs") + strength))
 
 
+@any_column_names
 def judge_documents(docs: DataFrame, host_col: str = "source", text_col: str = "text",
                     max_host_failure_rate: float = 0.5) -> DataFrame:
     """All rows and columns of ``docs`` with their metrics and verdict.
@@ -94,7 +95,7 @@ def judge_documents(docs: DataFrame, host_col: str = "source", text_col: str = "
     rules), ``host_failure_rate`` and ``kept``. A document stays if it passes
     its own rules and its host's rate is at most the limit. Documents without a
     host are judged by their own rules alone. Input columns of the same names
-    are replaced.
+    are replaced. An empty table gives an empty result.
     """
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
              "base_failed", "host_failure_rate", "kept"]

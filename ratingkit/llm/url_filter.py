@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .corpus import read_corpus
+from .corpus import any_column_names, read_corpus
 
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -55,6 +55,7 @@ def _folders(path: Column, most: int) -> Column:
                            F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.lit("/"))))
 
 
+@any_column_names
 def filter_urls(urls: DataFrame, rules: DataFrame, url_col: str = "url",
                 default: str = "allow") -> DataFrame:
     """Adds ``host``, ``path``, ``rule`` and ``verdict`` to every row of ``urls``.
@@ -64,7 +65,8 @@ def filter_urls(urls: DataFrame, rules: DataFrame, url_col: str = "url",
     The longest fitting rule decides; of equally long ones the longer host,
     then ``block``. URLs that no rule fits get ``default`` and a null rule. A
     null URL or one without ``://`` has an empty host and path. Input columns
-    of the added names are replaced. Repeated URLs are looked up once.
+    of the added names are replaced. Repeated URLs are looked up once. An empty
+    table gives an empty result.
 
     URLs are expanded only as deep as the deepest rule, so long URLs cost no
     more than short ones and no rule is missed.
