@@ -55,4 +55,4 @@ def cover_image_tensors(spark: SparkSession, data_dir: str, size: int = 64,
     tensors = IM.cover_image_tensors(C.books(spark, data_dir),
                                      read_table(spark, data_dir, "cover_images"), size, preset)
     path = out_dir or os.path.join(run_folder(spark, "cover_tensors"), preset)
-    return C.write_parquet(tensors, path, "cover_tensors")
+    return C.write_parquet(tensors, path, "cover_tensors", group_rows=IM.tensors_held(size))

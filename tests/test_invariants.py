@@ -9,6 +9,7 @@ import tempfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -288,6 +289,14 @@ def test_cover_tensors_standardize(spark):
     assert info["b2"].has_file and not info["b2"].decoded
 
 
+def test_few_cover_tensors_are_held_at_a_time():
+    data = _png(2, 2, [[255, 255, 255, 0, 0, 0]] * 2)
+    files = pa.RecordBatch.from_pydict({"isbn": [str(i) for i in range(300)], "content": [data, b"x", data] * 100})
+    batches = list(IM._tensors(64, "clip")(iter([files])))
+    assert sum(b.num_rows for b in batches) == 200
+    assert all(b.nbytes < 1.1 * IM.TENSOR_BYTES for b in batches)
+
+
 def _feed(spark, rows):
     return spark.createDataFrame(rows, RATINGS)
 
