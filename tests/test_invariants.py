@@ -289,6 +289,16 @@ def test_cover_tensors_standardize(spark):
     assert info["b2"].has_file and not info["b2"].decoded
 
 
+def test_weight_vectors_are_never_broadcast(spark):
+    params, ids = NW.vae_params(6, 3, seed=2), spark.range(3)
+    history = ids.select(F.col("id").alias("user_idx"), F.col("id").alias("item_idx"), F.lit(1.0).alias("value"))
+    weights = NW.item_weight_table(history, "item_idx", 6, 1, "w_in")
+    latents = NW.vae_latents(history, history, weights, params)
+    out = weights.select("item_idx", F.col("w_in").alias("w_out"), F.lit(0.0).alias("b_out"))
+    plan = NW.vae_scores(history, latents, out)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 4 and "Broadcast" not in plan
+
+
 def test_few_cover_tensors_are_held_at_a_time():
     data = _png(2, 2, [[255, 255, 255, 0, 0, 0]] * 2)
     files = pa.RecordBatch.from_pydict({"isbn": [str(i) for i in range(300)], "content": [data, b"x", data] * 100})
