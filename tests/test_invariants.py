@@ -299,6 +299,17 @@ def test_weight_vectors_are_never_broadcast(spark):
     assert plan.count("SortMergeJoin") == 4 and "Broadcast" not in plan
 
 
+def test_history_longer_than_a_batch_is_one_sum(monkeypatch):
+    monkeypatch.setattr(NW, "CELLS", 4)
+    users, rng = [1] * 3 + [2] * 11 + [5], np.random.default_rng(0)
+    value, weights = rng.random(15), rng.random((15, 2))
+    cells = pa.RecordBatch.from_pydict({"user_idx": users, "value": value, "w_in": weights.tolist()})
+    got = pa.Table.from_batches(NW._weighted_sums(np.array([0.5, -1.0]))(iter([cells.slice(0, 6), cells.slice(6)])))
+    assert got["user_idx"].to_pylist() == [1, 2, 5]
+    want = [np.maximum((value[:, None] * weights)[np.array(users) == u].sum(0) + [0.5, -1.0], 0) for u in (1, 2, 5)]
+    assert np.allclose(got["h1"].to_pylist(), want)
+
+
 def test_few_cover_tensors_are_held_at_a_time():
     data = _png(2, 2, [[255, 255, 255, 0, 0, 0]] * 2)
     files = pa.RecordBatch.from_pydict({"isbn": [str(i) for i in range(300)], "content": [data, b"x", data] * 100})
