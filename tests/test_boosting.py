@@ -52,6 +52,15 @@ def test_ends_by_patience_and_predicts_what_it_measured(spark, monkeypatch, bloc
         assert min(model.curve) < data.where("held_out").agg(F.stddev_pop("label")).first()[0]
 
 
+def test_rounds_share_their_jobs(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "BLOCK", 300)
+    spark.sparkContext.setJobGroup("many-rounds", "one model on several blocks")
+    model, = boost(rows(spark), [trial(iterations=80)], patience=80)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("many-rounds"))
+    spark.sparkContext.setJobGroup("after", "")
+    assert model.rounds == 80 and jobs < 60
+
+
 def test_ties_and_constant_features_do_no_harm(spark):
     data = spark.createDataFrame([(i, [1.0, float(i % 2)], float(i % 2), False) for i in range(40)],
                                  "row_id long, features array<double>, label double, held_out boolean")
