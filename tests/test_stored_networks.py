@@ -84,3 +84,9 @@ def test_autoencoder(spark, small_dir):
         book = books.get(r.isbn)
         want[r.row_id] = None if book is None else book.bias + float(np.dot(book.decoder, g))
     close(networks.score_vae_weights(spark, small_dir), want)
+
+
+def test_rating_history_is_never_broadcast(spark, small_dir):
+    vocab = modeling.vocabulary(spark, small_dir).checkpoint()
+    codes = modeling.train_item_codes(training_ratings(read_table(spark, small_dir, "book_ratings")), vocab)
+    assert "Broadcast" not in codes._jdf.queryExecution().executedPlan().toString()
