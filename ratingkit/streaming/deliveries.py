@@ -10,9 +10,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..sources.ingest import rating_reason
 from ..sources.tables import FEED_DELIVERIES
@@ -21,12 +20,14 @@ COLUMNS = "row_id bigint, delivery int, user_id bigint, isbn string, rating int"
 REJECTED = "row_id bigint, delivery int, reason string"
 
 
-def _first_valid_copy(key: tuple, copies: Iterator[pd.DataFrame], written: GroupState) -> Iterator[pd.DataFrame]:
-    if written.exists:
-        return
-    lowest = pd.concat([part.nsmallest(1, "delivery") for part in copies]).nsmallest(1, "delivery")
-    written.update((True,))
-    yield lowest
+def _lowest_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The copy of the lowest delivery of each line; all copies of a line lie in one partition."""
+    parts = list(batches)
+    if parts:
+        rows = pa.Table.from_batches(parts).sort_by("delivery")
+        first = rows.select(["row_id"]).append_column("at", pa.array(range(len(rows)), pa.int64())).group_by(
+            "row_id").aggregate([("at", "min")])
+        yield from rows.take(first["at_min"]).to_batches()
 
 
 def ingest_deliveries(spark: SparkSession, input_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -38,8 +39,8 @@ def ingest_deliveries(spark: SparkSession, input_dir: str, out_dir: str, files_p
     """
     copies = (spark.readStream.schema(FEED_DELIVERIES).option("maxFilesPerTrigger", files_per_batch)
               .parquet(input_dir).withColumn("reason", rating_reason()))
-    lines = copies.where("reason IS NULL").drop("reason").groupBy("row_id").applyInPandasWithState(
-        _first_valid_copy, COLUMNS, "written boolean", "append", GroupStateTimeout.NoTimeout)
+    lines = copies.where("reason IS NULL").drop("reason").repartition("row_id").mapInArrow(
+        _lowest_copies, COLUMNS).dropDuplicates(["row_id"])
     rejected = copies.where("reason IS NOT NULL").select("row_id", "delivery", "reason")
     for name, rows in (("lines", lines), ("quarantine", rejected)):
         (rows.writeStream.format("parquet").outputMode("append").option("path", os.path.join(out_dir, name))

@@ -2,11 +2,12 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from ratingkit.plans import training
 from ratingkit.sources.tables import read_table, training_ratings
-from ratingkit.streaming.deliveries import COLUMNS, ingest_deliveries, quarantined
+from ratingkit.streaming.deliveries import COLUMNS, _lowest_copies, ingest_deliveries, quarantined
 from ratingkit.streaming.requests import save_request_model, score_requests, score_stream
 
 
@@ -39,6 +40,16 @@ def test_lines_keep_their_first_valid_copy(spark, tmp_path):
         assert sorted(map(tuple, quarantined(spark, out).collect())) == bad
 
 
+def test_copies_of_many_lines_are_compared_in_one_call():
+    """Made-up copies in several record batches, with a line without an id and one without a delivery."""
+    ids, numbers = [*range(5000), None, 7, None, 3, 5001], [*[4] * 5000, 2, 1, 1, None, None]
+    copies = pa.table({"row_id": pa.array(ids, pa.int64()), "delivery": pa.array(numbers, pa.int32())})
+    got = pa.Table.from_batches(_lowest_copies(iter(copies.to_batches(max_chunksize=900)))).to_pylist()
+    want = {**dict.fromkeys(range(5000), 4), None: 1, 7: 1, 5001: None}
+    assert len(got) == len(want) and {r["row_id"]: r["delivery"] for r in got} == want
+    assert list(_lowest_copies(iter([]))) == []
+
+
 @pytest.fixture(scope="module")
 def saved(spark, small_dir, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("model") / "mf")
