@@ -36,6 +36,28 @@ def test_first_split_is_the_best_of_all():
     assert (split[0], border[0]) == max(gains, key=gains.get)
 
 
+def test_levels_count_only_their_smaller_half(monkeypatch):
+    counted, whole = [], boosting._histograms
+
+    def histograms(bins, *more):
+        counted.append(len(bins))
+        return whole(bins, *more)
+    monkeypatch.setattr(boosting, "_histograms", histograms)
+    rng = np.random.default_rng(5)
+    bins, residual = rng.integers(0, 6, (400, 4)).astype(np.uint8), rng.normal(size=400)
+    leaf = np.zeros(400, int)
+    for split, border, gain in zip(*grow_splits(bins, residual, 5, 6, 1.0)):
+        gains = {}
+        for key in itertools.product(range(4), range(6)):
+            halves = leaf * 2 + (bins[:, key[0]] > key[1])
+            after, before = (sum(residual[x == v].sum() ** 2 / ((x == v).sum() + 1.0) for v in set(x))
+                             for x in (halves, leaf))
+            gains[key] = after - before
+        assert math.isclose(gains[split, border], max(gains.values())) and math.isclose(gain, gains[split, border])
+        leaf = leaf * 2 + (bins[:, split] > border)
+    assert len(counted) == 5 and counted[0] == 400 and max(counted[1:]) <= 200
+
+
 @pytest.mark.parametrize("block", [65_536, 200])
 def test_ends_by_patience_and_predicts_what_it_measured(spark, monkeypatch, block):
     monkeypatch.setattr(boosting, "BLOCK", block)
