@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ratingkit.operators import boosting
 from ratingkit.operators.boosting import Boosted, boost, grow_splits
+from ratingkit.operators.models import CODE_FIELDS, TargetEncoding
 from ratingkit.plans import training
 
 
@@ -105,3 +106,20 @@ def test_validation_curve_reaches_its_stopping_point(spark, small_dir):
     best, = [r for r in got if r.is_best]
     assert [r.iteration for r in got] == list(range(1, best.iteration + 16))
     assert all(r.valid_rmse >= best.valid_rmse for r in got)
+
+
+def test_new_rows_are_encoded_by_narrow_rows(spark):
+    codes = [[i % 3] * len(CODE_FIELDS) for i in range(12)]
+    train = spark.createDataFrame([(i, i % 7 + 1, c) for i, c in enumerate(codes)],
+                                  "row_id long, rating int, codes array<long>")
+    encoder = TargetEncoding(["isbn", "language"], folds=2, smoothing=2.0)
+    assert encoder.fit_transform(train).count() == 12
+    new = spark.createDataFrame([(1, [2] * len(CODE_FIELDS)), (2, [9] * len(CODE_FIELDS))],
+                                "row_id long, codes array<long>")
+    got = encoder.apply(new)
+    mean = sum(i % 7 + 1 for i in range(12)) / 12
+    known = [i % 7 + 1 for i in range(12) if i % 3 == 2]
+    want = {1: (sum(known) + 2 * mean) / (len(known) + 2), 2: mean}
+    for row in got.collect():
+        assert math.isclose(row.te_isbn, want[row.row_id]) and math.isclose(row.te_language, want[row.row_id])
+    assert "pivotfirst" not in got._jdf.queryExecution().toString().lower()
