@@ -71,3 +71,17 @@ def test_csv_keeps_text_as_it_is(spark, tmp_path):
     assert sorted(map(tuple, csv_scan(spark, str(tmp_path / "t"), df.schema).collect())) == rows
     back = ensemble.write_submission(df, str(tmp_path), "s")
     assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_holdout_report_prepares_one_table_for_models_of_the_same_inputs(spark, monkeypatch):
+    prepared = []
+
+    def prepare(spark, data_dir, models=()):
+        prepared.append(models)
+        return training.Prepared(models, None, None, None)
+    monkeypatch.setattr(training, "prepare", prepare)
+    monkeypatch.setattr(training, "_with_holdout", lambda train, ratio, seed: train)
+    monkeypatch.setattr(training, "_holdout_errors", lambda data, model: {"model": len(data), "mean": model in data})
+    got = training.model_holdout_report(spark, "").collect()
+    assert prepared == [("mf",), ("fm", "gbt_categorical", "gbt_ordinal")]
+    assert [tuple(r) for r in got] == [("mf", 1, 1), ("fm", 3, 1), ("gbt_categorical", 3, 1), ("gbt_ordinal", 3, 1)]
