@@ -64,6 +64,47 @@ def exchange_classes(pairs: np.ndarray, classes: int = 64, rounds: int = 10) ->
     return own
 
 
+def move_words(word: np.ndarray, slot: np.ndarray, times: np.ndarray, own: np.ndarray, steps: np.ndarray,
+               block: int = 8192) -> np.ndarray:
+    """The class of every word after each has moved once to where the corpus is likeliest.
+
+    ``own`` is the class of every word so far and ``steps`` how often class ``a`` stands
+    before class ``b``. ``word``, ascending, has class ``slot`` after it, or class
+    ``slot - classes`` before it, ``times`` times. All words move at once, each as if the
+    others stayed; words with nothing around them stay, and none moves to an empty class,
+    where all would meet.
+    """
+    classes, own = len(steps), own.copy()
+    # Row s: what a word with slot s adds to in each class.
+    cells = np.concatenate([steps.T, steps])
+    sums = np.stack([steps.sum(1), steps.sum(0)])
+    starts = np.flatnonzero(np.diff(word, prepend=-1))
+    ends = np.append(starts[1:], len(word))
+
+    def gain(cell: np.ndarray, n: np.ndarray, home: np.ndarray) -> np.ndarray:
+        """What each class gains by n more; the home class has them already."""
+        rows, n = np.arange(len(n)), n.astype(float)
+        more = _entropy(cell + n[:, None]) - _entropy(cell)
+        there = cell[rows, home]
+        more[rows, home] = _entropy(there) - _entropy(np.maximum(there - n, 0))
+        return more
+
+    at = 0
+    while at < len(starts):
+        # Whole words, as many as fit a block.
+        stop = max(at + 1, int(np.searchsorted(ends, starts[at] + block, "right")))
+        rows, first = slice(starts[at], ends[stop - 1]), starts[at:stop] - starts[at]
+        moved, n, after = word[starts[at:stop]], times[rows], slot[rows] < classes
+        total = np.add.reduceat(gain(cells[slot[rows]], n, own[word[rows]]), first)
+        for side, part in enumerate((after, ~after)):
+            total -= gain(np.broadcast_to(sums[side], total.shape), np.add.reduceat(n * part, first), own[moved])
+        total[:, ~sums.any(0)] = -np.inf
+        best, kept = total.argmax(1), total[np.arange(len(moved)), own[moved]]
+        own[moved] = np.where(total.max(1) > kept + 1e-9, best, own[moved])
+        at = stop
+    return own
+
+
 def class_steps(pairs: np.ndarray, own: np.ndarray, tokens: np.ndarray, words: np.ndarray,
                 prior: float = 5.0) -> np.ndarray:
     """log10 of what a word's count is multiplied by after each class, for each class of the word.

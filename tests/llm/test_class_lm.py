@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ratingkit.llm import class_lm
 from ratingkit.llm.class_lm import score_texts
 from ratingkit.llm.corpus import read_corpus
-from ratingkit.llm.word_classes import ADDED, class_steps, exchange_classes
+from ratingkit.llm.word_classes import ADDED, class_steps, exchange_classes, move_words
 
 
 def likelihood(pairs, own, classes):
@@ -42,6 +42,24 @@ def test_exchange_ends_where_no_move_helps():
             assert likelihood(pairs, moved, 3) <= best + 1e-6
 
 
+def test_a_word_moves_to_the_likeliest_class():
+    """One word at a time, against the likelihood of the whole table; blocks of any size give the same."""
+    rng = np.random.default_rng(5)
+    pairs, own = rng.integers(0, 9, (30, 30)) ** 3, rng.integers(0, 4, 30)
+    np.fill_diagonal(pairs, 0)
+    member = np.eye(4, dtype=int)[own]
+    around = np.concatenate([pairs @ member, pairs.T @ member], 1)
+    word, slot = np.nonzero(around)
+    moved = move_words(word, slot, around[word, slot], own, member.T @ pairs @ member)
+    assert (moved == move_words(word, slot, around[word, slot], own, member.T @ pairs @ member, block=9)).all()
+    better = 0
+    for unit in range(30):
+        alone = own.copy()
+        alone[unit] = moved[unit]
+        better += likelihood(pairs, alone, 4) >= likelihood(pairs, own, 4)
+    assert better >= 28 and (moved != own).any()
+
+
 def test_probabilities_add_up():
     rng = np.random.default_rng(3)
     pairs, own = rng.integers(0, 20, (6, 6)), np.array([0, 1, 2, 2, 1, 0])
@@ -68,6 +86,19 @@ def test_counts_and_odd_rows(spark, monkeypatch):
     assert all(r.score < 0 and r.perplexity > 1 for r in got)
 
 
+def test_rare_words_of_one_ending_get_classes_of_their_own(spark):
+    """Made-up words: some only follow "the", others only follow "to", and half of both kinds end alike."""
+    rows = [(i, f"the a{i % 1500}xx to b{i % 1400}xx" if i % 2 else f"the a{i % 1500}no to b{i % 1400}ve")
+            for i in range(3000)]
+    ids = [i for i in range(3000, 3100) if zlib.crc32(str(i).encode()) % 10 == 0][:2]
+    rows = [r for r in rows if zlib.crc32(str(r[0]).encode()) % 10]
+    rows += [(ids[0], "the a5xx to b5xx"), (ids[1], "the b5xx to a5xx")]
+    got = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), classes=8).collect()}
+    right, wrong = got[ids[0]], got[ids[1]]
+    assert right.n_known == wrong.n_known == 5 and math.isclose(right.base_score, wrong.base_score)
+    assert right.score > wrong.score + 2
+
+
 def test_no_rows_and_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(i, "some words") for i in range(60)], "doc_id long, text string")
     assert score_texts(docs.limit(0)).count() == 0
