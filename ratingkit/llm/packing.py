@@ -8,7 +8,9 @@ rank among the pieces of its length.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -25,7 +27,13 @@ from .corpus import SLICE, read_corpus
 #: Stands between words that are tokenised together, and is itself one token.
 MARK = b"\x01"
 #: Words of a generation whose ids a Python worker remembers, and the longest such word.
-REMEMBERED, LONGEST = 120_000, 64
+REMEMBERED, LONGEST = 60_000, 64
+#: How a common kind of tokenizer reads text: composed, in lower case, and cut by this pattern before its merges.
+NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Words of printable ASCII and Latin-1 letters, for which Python's lower case and this pattern do the same.
+PLAIN = re.compile(r"(?!.*<\|)[!-~À-ÖØ-öø-ÿ]+")
+PLAIN_PARTS = re.compile(PATTERN.replace(r"\p{L}", "a-zß-öø-ÿ").replace(r"\p{N}", "0-9"))
 PIECE = ["id", "piece", "start", "length", "ids_crc32", "ids"]
 
 
@@ -36,6 +44,9 @@ class WordTokenizer:
     ids are remembered as bytes (little-endian, four a token). When enough words
     are known, they become the older generation; of that, only words that are
     met again before the next change stay.
+
+    If the tokenizer cuts words by ``PATTERN``, new plain words are cut here and only
+    their new parts go through its merges, which costs a tenth of tokenising the word.
     """
 
     def __init__(self, path: str):
@@ -44,10 +55,38 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.known, self.older = Tokenizer.from_file(path), {}, {}
         self.mark, = self._encode([MARK.decode()])[0]
+        self.merges, self.parts, self.letters = self.tokenizer.model, {}, self._byte_letters()
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _byte_letters(self) -> dict[int, str] | None:
+        """How the merges spell each Latin-1 letter, or None if this tokenizer cuts words in another way."""
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        kind = json.loads(self.tokenizer.to_str())
+        before = (kind["normalizer"] or {}).get("normalizers", [])
+        cuts = (kind["pre_tokenizer"] or {}).get("pretokenizers", [])
+        if ([x["type"] for x in before] != NORMALIZERS or before[1]["pattern"] != {"Regex": r"\s+"}
+                or [x["type"] for x in cuts] != ["Split", "ByteLevel"] or cuts[0]["pattern"] != {"Regex": PATTERN}
+                or (cuts[0]["behavior"], cuts[0]["invert"]) != ("Removed", True)
+                or cuts[1]["add_prefix_space"] or cuts[1]["use_regex"] or kind["post_processor"]
+                or any("<|" not in x["content"] for x in kind["added_tokens"])):
+            return None
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        return {c: spell(chr(c))[0][0] for c in range(0xC0, 0x100)}
+
+    def _plain(self, word: str) -> bytes:
+        """The ids of a plain word from those of its parts."""
+        found = []
+        for part in PLAIN_PARTS.findall(word.lower()):
+            ids = self.parts.get(part)
+            if ids is None:
+                spelt = part if part.isascii() else part.translate(self.letters)
+                ids = self.parts[part] = b"".join([t.id.to_bytes(4, "little") for t in self.merges.tokenize(spelt)])
+            found.append(ids)
+        return b"".join(found)
+
     def _learn(self, words: list[bytes]) -> None:
         for start in range(0, len(words), 500):
             part = words[start:start + 500]
@@ -59,12 +98,18 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
+        if len(self.parts) > REMEMBERED:
+            self.parts = {}
         split = [t.encode().split() for t in texts]
         found = [list(map(self.known.get, words)) for words in split]
         missing = {w for words, ids in zip(split, found) if None in ids for w, x in zip(words, ids) if x is None}
         again = missing.intersection(self.older)
         self.known.update(zip(again, map(self.older.get, again)))
         missing -= again
+        if self.letters:
+            plain = [w for w in missing if len(w) <= LONGEST and PLAIN.fullmatch(w.decode())]
+            self.known.update((w, self._plain(w.decode())) for w in plain)
+            missing.difference_update(plain)
         odd = [w for w in missing if len(w) > LONGEST or MARK in w]
         own = dict(zip(odd, (x.tobytes() for x in self._encode([w.decode() for w in odd]))))
         self._learn(list(missing.difference(odd)))

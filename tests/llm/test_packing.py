@@ -67,7 +67,8 @@ def tokenizer():
 
 
 TEXTS = [None, "", " \n ", "Hello, world! it's", "a\x01b \x01 c", "é ́x  y　z \x1c q \x85",
-         "<|endoftext|> x<|startoftext|>y", "ΑΣ ς İstanbul", "word " * 5000, "x" * 9000, "don't 'll ' s 123 \U0001F600‍"]
+         "<|endoftext|> x<|startoftext|>y", "ΑΣ ς İstanbul", "word " * 5000, "x" * 9000, "don't 'll ' s 123 \U0001F600‍",
+         "IT'S \"'Tis' Naïve,Été× ÀÖØÞßÿ a÷b 1ª2 <|x ça'll-(42)Straße..."]
 
 
 def test_words_give_the_tokenizers_own_ids(tokenizer):
@@ -80,6 +81,13 @@ def test_words_give_the_tokenizers_own_ids(tokenizer):
             assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text[:50]
 
 
+def test_known_parts_of_new_words_are_not_tokenised_again(tokenizer, monkeypatch):
+    own = WordTokenizer(tokenizer)
+    ids = own.encode(["Été was (word), 42"])[0]
+    monkeypatch.setattr(own, "merges", None)
+    assert own.encode(["été WAS (WORD), 42"])[0] == ids
+
+
 def test_pieces_fill_sequences_and_join_to_documents(spark, tokenizer):
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(tokenizer)
